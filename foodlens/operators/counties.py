@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from foodlens.functions.current import current_months, current_partners, distinct_insecurity
 from foodlens.functions.numeric import ratio, round_half_up
 from foodlens.functions.ranking import competition_rank, ntile
+from foodlens.functions.sql import (CURRENT_MONTHS_SQL, CURRENT_PARTNERS_SQL, DISTINCT_INSECURITY_SQL,
+                                   sql_round)
 from foodlens.functions.scoring import RISK_WEIGHTS, risk_score
 from foodlens.operators import FOCUS_COUNTIES, REPORT_YEAR
 
@@ -259,3 +261,126 @@ def meal_gap_coverage(insecurity: DataFrame, partners: DataFrame,
                 .withColumn("coverage", F.try_divide(
                     F.col("partner_meals").cast("double"),
                     F.col("meal_gap_millions") * F.lit(1e6))))
+
+
+# DuckDB statements of what the reports above return, used by the tests.
+
+_I23 = f"(SELECT * FROM ({DISTINCT_INSECURITY_SQL}) WHERE year = 2023)"
+_C23 = "(SELECT * FROM county_census WHERE year = 2023)"
+_F23 = "(SELECT * FROM food_access WHERE year = 2023)"
+
+COUNTY_PROFILE_SQL = f"""
+WITH u AS (SELECT county_name, avg(unemployment_rate) AS latest_unemployment
+           FROM ({CURRENT_MONTHS_SQL}) WHERE year = 2023 GROUP BY county_name)
+SELECT c.county_name, c.total_pop, c.poverty_rate, c.median_income, c.snap_participation_rate,
+       f.food_desert_score, u.latest_unemployment, i.insecurity_rate AS latest_insecurity_rate,
+       i.child_insecurity_rate, i.meal_gap_millions
+FROM county_census c
+LEFT JOIN food_access f ON f.county_name = c.county_name
+LEFT JOIN u ON u.county_name = c.county_name
+LEFT JOIN {_I23} i ON i.county_name = c.county_name
+"""
+
+COUNTY_SNAPSHOT_SQL = f"""
+SELECT c.county_name, c.total_pop, c.poverty_rate, c.median_income, c.snap_participation_rate,
+       f.food_desert_score, f.grocery_stores_per_10k, i.insecurity_rate, i.child_insecurity_rate,
+       i.meal_gap_millions
+FROM {_C23} c LEFT JOIN {_F23} f ON f.county_name = c.county_name
+LEFT JOIN {_I23} i ON i.county_name = c.county_name
+"""
+
+SNAP_COVERAGE_GAP_SQL = f"""
+SELECT c.county_name, c.poverty_rate, c.snap_participation_rate,
+       {sql_round("c.poverty_rate - c.snap_participation_rate", 2)} AS snap_gap, i.insecurity_rate,
+       CASE WHEN c.poverty_rate - c.snap_participation_rate > 10 THEN 'Critical Gap'
+            WHEN c.poverty_rate - c.snap_participation_rate > 5 THEN 'Moderate Gap'
+            ELSE 'Adequate Coverage' END AS snap_coverage_status
+FROM {_C23} c JOIN {_I23} i ON i.county_name = c.county_name
+"""
+
+FOOD_DESERT_TIERS_SQL = f"""
+WITH t AS (SELECT county_name, food_desert_score,
+                  ntile(3) OVER (ORDER BY food_desert_score DESC NULLS LAST, county_name ASC)::INTEGER
+                      AS desert_tier
+           FROM {_F23})
+SELECT t.county_name, t.food_desert_score, t.desert_tier,
+       CASE t.desert_tier WHEN 1 THEN 'Severe Desert' WHEN 2 THEN 'Moderate' ELSE 'Good Access' END
+           AS access_label,
+       i.insecurity_rate, i.meal_gap_millions
+FROM t JOIN {_I23} i ON i.county_name = t.county_name
+"""
+
+UNEMPLOYMENT_INSECURITY_RATIO_SQL = f"""
+SELECT c.county_name, c.unemployment_rate_annual, i.insecurity_rate,
+       {sql_round("c.unemployment_rate_annual / NULLIF(i.insecurity_rate, 0)", 3)} AS ue_to_insecurity_ratio
+FROM {_C23} c JOIN {_I23} i ON i.county_name = c.county_name
+"""
+
+_INDEX = ("0.35e0 * c.poverty_rate + 0.25e0 * c.unemployment_rate_annual + 0.25e0 * f.food_desert_score"
+          " + 0.15e0 * (100e0 - c.snap_participation_rate)")
+
+COUNTY_RISK_INDEX_SQL = f"""
+SELECT c.county_name, {sql_round(_INDEX, 2)} AS weighted_risk_index, i.insecurity_rate,
+       rank() OVER (ORDER BY {_INDEX} DESC NULLS LAST)::BIGINT AS risk_rank
+FROM {_C23} c JOIN {_F23} f ON f.county_name = c.county_name
+JOIN {_I23} i ON i.county_name = c.county_name
+"""
+
+GROCERY_ACCESS_TIERS_SQL = f"""
+SELECT f.county_name, f.grocery_stores_per_10k, f.low_income_low_access_pct, i.insecurity_rate,
+       CASE WHEN f.grocery_stores_per_10k < 1.5 THEN 'Critically Underserved'
+            WHEN f.grocery_stores_per_10k < 2.5 THEN 'Underserved'
+            ELSE 'Adequately Served' END AS grocery_access_tier
+FROM {_F23} f JOIN {_I23} i ON i.county_name = f.county_name
+"""
+
+REGIONAL_SUMMARY_SQL = f"""
+WITH p AS (SELECT county, count(*) AS n, sum(annual_meals_delivered) AS meals
+           FROM ({CURRENT_PARTNERS_SQL}) GROUP BY county)
+SELECT i.county_name, i.insecurity_rate, i.meal_gap_millions, c.poverty_rate, c.median_income,
+       f.food_desert_score, coalesce(p.n, 0)::BIGINT AS active_partners,
+       p.meals::BIGINT AS total_partner_meals
+FROM {_I23} i JOIN {_C23} c ON c.county_name = i.county_name
+JOIN {_F23} f ON f.county_name = i.county_name
+LEFT JOIN p ON p.county = i.county_name
+WHERE i.county_name IN ('Veltmoor', 'Quellbrook', 'Carrowind', 'Delmerin', 'Ashvane')
+"""
+
+INCOME_BRACKET_SUMMARY_SQL = f"""
+SELECT CASE WHEN c.median_income < 40000 THEN 'Low Income (<$40K)'
+            WHEN c.median_income < 55000 THEN 'Lower-Middle ($40K-$55K)'
+            WHEN c.median_income < 70000 THEN 'Middle ($55K-$70K)'
+            ELSE 'Upper-Middle ($70K+)' END AS income_bracket,
+       count(*)::BIGINT AS county_count,
+       {sql_round("avg(i.insecurity_rate)", 2)} AS avg_insecurity_rate,
+       {sql_round("avg(c.poverty_rate)", 2)} AS avg_poverty_rate,
+       sum(i.meal_gap_millions) AS total_meal_gap
+FROM {_C23} c JOIN {_I23} i ON i.county_name = c.county_name
+GROUP BY 1
+"""
+
+COUNTY_KPIS_SQL = f"""
+SELECT count(*)::BIGINT AS counties_tracked, avg(latest_insecurity_rate) AS avg_insecurity_rate,
+       max(latest_insecurity_rate) AS worst_insecurity_rate,
+       coalesce(sum(meal_gap_millions), 0e0) AS total_meal_gap
+FROM ({COUNTY_PROFILE_SQL})
+"""
+
+TOP_COUNTIES_SQL = f"""
+SELECT county_name, latest_insecurity_rate,
+       CASE WHEN latest_insecurity_rate > 20 THEN 'severe'
+            WHEN latest_insecurity_rate > 16 THEN 'elevated' ELSE 'lower' END AS severity
+FROM ({COUNTY_PROFILE_SQL}) WHERE latest_insecurity_rate IS NOT NULL
+ORDER BY latest_insecurity_rate DESC, county_name ASC LIMIT 20
+"""
+
+POVERTY_VS_INSECURITY_SQL = f"""
+SELECT county_name, poverty_rate, latest_insecurity_rate, meal_gap_millions FROM ({COUNTY_PROFILE_SQL})
+"""
+
+MEAL_GAP_COVERAGE_SQL = f"""
+WITH p AS (SELECT county, sum(annual_meals_delivered) AS meals FROM ({CURRENT_PARTNERS_SQL}) GROUP BY county)
+SELECT i.county_name, i.meal_gap_millions, coalesce(p.meals, 0)::BIGINT AS partner_meals,
+       coalesce(p.meals, 0)::DOUBLE / NULLIF(i.meal_gap_millions * 1e6, 0) AS coverage
+FROM {_I23} i LEFT JOIN p ON p.county = i.county_name
+"""

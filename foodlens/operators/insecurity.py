@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from foodlens.functions.current import distinct_insecurity
 from foodlens.functions.numeric import round_half_up
 from foodlens.functions.ranking import competition_rank
+from foodlens.functions.sql import DISTINCT_INSECURITY_SQL, sql_round
 from foodlens.functions.scoring import insecure_population, meal_gap_millions
 from foodlens.operators import BASE_YEAR, FOCUS_COUNTIES, REPORT_YEAR
 
-_BY_COUNTY_YEAR = Window.partitionBy("county_name").orderBy("year")
+
+
+def _by_county_year():
+    return Window.partitionBy("county_name").orderBy("year")
 
 
 def insecurity_ranking(insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -33,7 +37,7 @@ def insecurity_rank_view(insecurity: DataFrame, year: int = REPORT_YEAR) -> Data
 def insecurity_trends(insecurity: DataFrame) -> DataFrame:
     """The trends view: each county's previous existing year's rate and the change."""
     rows = distinct_insecurity(insecurity)
-    prev = F.lag("insecurity_rate", 1).over(_BY_COUNTY_YEAR)
+    prev = F.lag("insecurity_rate", 1).over(_by_county_year())
     return (rows.select("county_name", "year", "insecurity_rate")
                 .withColumn("prev_year_rate", prev)
                 .withColumn("yoy_change",
@@ -48,7 +52,7 @@ def insecurity_yoy(insecurity: DataFrame) -> DataFrame:
 def insecurity_rolling(insecurity: DataFrame, periods: int = 5) -> DataFrame:
     """Trailing mean over ``periods`` rows and the whole-history minimum and maximum."""
     rows = distinct_insecurity(insecurity)
-    trailing = _BY_COUNTY_YEAR.rowsBetween(-(periods - 1), 0)
+    trailing = _by_county_year().rowsBetween(-(periods - 1), 0)
     history = Window.partitionBy("county_name")
     rate = F.col("insecurity_rate")
     return (rows.select(
@@ -138,3 +142,80 @@ def insecurity_measures(insecurity: DataFrame, census: DataFrame) -> DataFrame:
                 .withColumn("meal_gap_millions_est", meal_gap_millions("insecurity_count_est"))
                 .select("county_name", "year", "insecurity_rate", "total_pop",
                         "insecurity_count_est", "meal_gap_millions_est"))
+
+
+# DuckDB statements of what the reports above return, used by the tests.
+
+_I = f"({DISTINCT_INSECURITY_SQL})"
+
+INSECURITY_RANKING_SQL = f"""
+SELECT county_name, insecurity_rate, insecurity_count, meal_gap_millions,
+       rank() OVER (ORDER BY insecurity_rate DESC NULLS LAST)::BIGINT AS insecurity_rank
+FROM {_I} WHERE year = 2023
+"""
+
+INSECURITY_RANK_VIEW_SQL = f"""
+SELECT county_name, insecurity_rate,
+       rank() OVER (ORDER BY insecurity_rate DESC NULLS LAST)::BIGINT AS insecurity_rank
+FROM {_I} WHERE year = 2023
+"""
+
+INSECURITY_YOY_SQL = f"""
+SELECT county_name, year, insecurity_rate, prev_year_rate,
+       {sql_round("insecurity_rate - prev_year_rate", 2)} AS yoy_change
+FROM (SELECT county_name, year, insecurity_rate,
+             lag(insecurity_rate) OVER (PARTITION BY county_name ORDER BY year) AS prev_year_rate
+      FROM {_I})
+"""
+
+INSECURITY_ROLLING_SQL = f"""
+SELECT county_name, year, insecurity_rate,
+       {sql_round("avg(insecurity_rate) OVER (PARTITION BY county_name ORDER BY year "
+                  "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)", 3)} AS rolling_5yr_avg,
+       min(insecurity_rate) OVER (PARTITION BY county_name) AS historical_min,
+       max(insecurity_rate) OVER (PARTITION BY county_name) AS historical_max
+FROM {_I}
+"""
+
+RECOVERY_TRACKING_SQL = f"""
+SELECT b.county_name, b.insecurity_rate AS rate_2019, l.insecurity_rate AS rate_2023,
+       {sql_round("l.insecurity_rate - b.insecurity_rate", 2)} AS net_change,
+       CASE WHEN l.insecurity_rate - b.insecurity_rate > 2 THEN 'Not Recovered'
+            WHEN l.insecurity_rate - b.insecurity_rate > 0 THEN 'Partial Recovery'
+            ELSE 'Full Recovery' END AS recovery_status
+FROM {_I} b JOIN {_I} l ON b.county_name = l.county_name AND b.year = 2019 AND l.year = 2023
+"""
+
+CHILD_ADULT_GAP_SQL = f"""
+SELECT county_name, year, insecurity_rate AS adult_insecurity_rate, child_insecurity_rate,
+       {sql_round("child_insecurity_rate - insecurity_rate", 2)} AS child_adult_gap,
+       rank() OVER (ORDER BY child_insecurity_rate - insecurity_rate DESC NULLS LAST)::BIGINT AS gap_rank
+FROM {_I} WHERE year = 2023
+"""
+
+TREND_SERIES_SQL = f"""
+SELECT county_name, year, insecurity_rate FROM {_I}
+WHERE county_name IN ('Veltmoor', 'Quellbrook', 'Carrowind', 'Delmerin', 'Ashvane')
+"""
+
+INSECURITY_FORECAST_SQL = f"""
+WITH s AS (SELECT * FROM ({INSECURITY_YOY_SQL})
+           WHERE insecurity_rate IS NOT NULL AND prev_year_rate IS NOT NULL AND yoy_change IS NOT NULL),
+f AS (SELECT county_name, regr_slope(insecurity_rate, year::DOUBLE) AS slope, max(year) AS latest_year,
+             arg_max(insecurity_rate, year) AS latest_rate
+      FROM s GROUP BY county_name HAVING count(*) >= 3)
+SELECT county_name, latest_year, latest_rate, slope,
+       greatest(0e0, latest_rate + 1 * slope) AS forecast_1,
+       greatest(0e0, latest_rate + 2 * slope) AS forecast_2,
+       CASE WHEN {sql_round("slope", 6)} > 0.3 THEN 'Worsening'
+            WHEN {sql_round("slope", 6)} < -0.3 THEN 'Improving' ELSE 'Stable' END AS trajectory
+FROM f
+"""
+
+INSECURITY_MEASURES_SQL = f"""
+SELECT i.county_name, i.year, i.insecurity_rate, c.total_pop,
+       trunc(c.total_pop * i.insecurity_rate / 100e0)::BIGINT AS insecurity_count_est,
+       {sql_round("trunc(c.total_pop * i.insecurity_rate / 100e0)::BIGINT * 365e0 * 3e0 / 1e6", 3)}
+           AS meal_gap_millions_est
+FROM {_I} i LEFT JOIN county_census c ON i.county_name = c.county_name
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foodlens.functions.current import current_partners
 from foodlens.functions.numeric import ratio, round_half_up
 from foodlens.functions.ranking import competition_rank
+from foodlens.functions.sql import SCORED_PARTNERS_SQL, sql_round
 from foodlens.functions.scoring import (EFFICIENCY_TIERS, EFFICIENCY_WEIGHTS, TIER_ORDER,
                                         efficiency_score, efficiency_tier, meals_per_dollar,
                                         with_partner_scores)
@@ -21,7 +22,8 @@ SCORED_PARTNER_COLUMNS = [
     "geographic_reach_score", "composite_efficiency_score", "efficiency_tier",
     "year_established", "volunteers", "submitted_at"]
 
-_BEST_FIRST = [F.col("composite_efficiency_score").desc_nulls_last(), F.col("partner_id").asc()]
+def _best_first():
+    return [F.col("composite_efficiency_score").desc_nulls_last(), F.col("partner_id").asc()]
 
 
 def scored_partners(partners: DataFrame, weights=EFFICIENCY_WEIGHTS) -> DataFrame:
@@ -45,7 +47,7 @@ def county_partner_ranking(partners: DataFrame, county: str = "Veltmoor") -> Dat
                           "annual_meals_delivered", "annual_budget_usd", "meals_per_dollar",
                           "population_served", "composite_efficiency_score",
                           "efficiency_tier", "efficiency_rank")
-                  .orderBy(*_BEST_FIRST))
+                  .orderBy(*_best_first()))
 
 
 def partner_meals_ranking(partners: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def partners_by_tier(partners: DataFrame, tiers=TIER_ORDER) -> DataFrame:
             .where(F.col("efficiency_tier").isin(list(tiers)))
             .select(order.cast("int").alias("tier_order"), "efficiency_tier", "partner_id",
                     "partner_name", "composite_efficiency_score")
-            .orderBy("tier_order", *_BEST_FIRST))
+            .orderBy("tier_order", *_best_first()))
 
 
 def partner_leaderboard(partners: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def partner_leaderboard(partners: DataFrame) -> DataFrame:
             .select("partner_id", "partner_name", "county", "efficiency_tier",
                     "annual_meals_delivered", "meals_per_dollar", "population_served",
                     "composite_efficiency_score")
-            .orderBy(*_BEST_FIRST))
+            .orderBy(*_best_first()))
 
 
 def county_partner_rollup(partners: DataFrame) -> DataFrame:
@@ -171,3 +173,96 @@ def mpd_quantiles_by_org_type(partners: DataFrame, accuracy: int = 10000) -> Dat
                 .select("org_type", "partners",
                         *[F.col("_q")[i].alias(name)
                           for i, name in enumerate(["p25", "p50", "p75", "p90"])]))
+
+
+# DuckDB statements of what the reports above return, used by the tests.
+
+_P = f"({SCORED_PARTNERS_SQL})"
+_RATIO = "annual_meals_delivered::DOUBLE / NULLIF(annual_budget_usd, 0)::DOUBLE"
+
+SCORED_PARTNERS_QUERY_SQL = f"SELECT * FROM {_P}"
+
+PARTNER_EFFICIENCY_SQL = f"""
+SELECT partner_id, partner_name, county, org_type, annual_meals_delivered, annual_budget_usd,
+       meals_per_dollar, population_served, geographic_reach_score, composite_efficiency_score,
+       efficiency_tier
+FROM {_P}
+"""
+
+COUNTY_PARTNER_RANKING_SQL = f"""
+SELECT partner_id, partner_name, county, org_type, annual_meals_delivered, annual_budget_usd,
+       meals_per_dollar, population_served, composite_efficiency_score, efficiency_tier,
+       rank() OVER (ORDER BY composite_efficiency_score DESC NULLS LAST)::BIGINT AS efficiency_rank
+FROM {_P} WHERE county = 'Veltmoor'
+"""
+
+PARTNER_MEALS_RANKING_SQL = f"""
+SELECT partner_id, partner_name, county, org_type, annual_meals_delivered, annual_budget_usd,
+       meals_per_dollar, rank() OVER (ORDER BY {_RATIO} DESC NULLS LAST)::BIGINT AS mpd_rank,
+       efficiency_tier
+FROM {_P}
+"""
+
+ORG_TYPE_SUMMARY_SQL = f"""
+SELECT org_type, count(*)::BIGINT AS num_organizations, sum(annual_meals_delivered)::BIGINT AS total_meals,
+       {sql_round("avg(meals_per_dollar)", 3)} AS avg_meals_per_dollar,
+       {sql_round("avg(composite_efficiency_score)", 4)} AS avg_efficiency_score,
+       sum(population_served)::BIGINT AS total_population_served
+FROM {_P} GROUP BY org_type
+"""
+
+PARTNER_COST_PER_PERSON_SQL = f"""
+SELECT partner_id, partner_name, county, annual_budget_usd, population_served,
+       {sql_round("annual_budget_usd::DOUBLE / NULLIF(population_served, 0)", 2)} AS cost_per_person,
+       {sql_round("annual_meals_delivered::DOUBLE / NULLIF(population_served, 0)", 1)} AS meals_per_person,
+       efficiency_tier
+FROM {_P}
+"""
+
+VOLUNTEER_CAPACITY_SQL = f"""
+SELECT partner_id, partner_name, volunteers, population_served,
+       {sql_round("population_served::DOUBLE / NULLIF(volunteers, 0)", 1)} AS people_per_volunteer,
+       annual_meals_delivered,
+       {sql_round("annual_meals_delivered::DOUBLE / NULLIF(volunteers, 0)", 0)} AS meals_per_volunteer,
+       efficiency_tier
+FROM {_P}
+"""
+
+PARTNER_KPIS_SQL = f"""
+SELECT count(*)::BIGINT AS total_partners, coalesce(sum(annual_meals_delivered), 0)::BIGINT AS total_meals,
+       avg(meals_per_dollar) AS avg_meals_per_dollar
+FROM {_P}
+"""
+
+PARTNERS_BY_TIER_SQL = f"""
+SELECT CASE efficiency_tier WHEN 'Platinum' THEN 1 WHEN 'Gold' THEN 2 WHEN 'Silver' THEN 3
+            WHEN 'Bronze' THEN 4 END::INTEGER AS tier_order,
+       efficiency_tier, partner_id, partner_name, composite_efficiency_score
+FROM {_P}
+"""
+
+PARTNER_LEADERBOARD_SQL = f"""
+SELECT partner_id, partner_name, county, efficiency_tier, annual_meals_delivered, meals_per_dollar,
+       population_served, composite_efficiency_score
+FROM {_P}
+"""
+
+COUNTY_PARTNER_ROLLUP_SQL = f"""
+SELECT county, count(*)::BIGINT AS partners, sum(annual_meals_delivered)::BIGINT AS total_meals,
+       sum(annual_budget_usd)::BIGINT AS total_budget, sum(population_served)::BIGINT AS total_served,
+       avg(composite_efficiency_score) AS avg_efficiency_score,
+       count(*) FILTER (WHERE efficiency_tier = 'Platinum')::BIGINT AS platinum,
+       count(*) FILTER (WHERE efficiency_tier = 'Gold')::BIGINT AS gold,
+       count(*) FILTER (WHERE efficiency_tier = 'Silver')::BIGINT AS silver,
+       count(*) FILTER (WHERE efficiency_tier = 'Bronze')::BIGINT AS bronze
+FROM {_P} GROUP BY county
+"""
+
+PARTNER_SCORE_PERCENTILES_SQL = f"""
+SELECT partner_id, composite_efficiency_score,
+       CASE WHEN composite_efficiency_score IS NOT NULL THEN
+            100e0 * count(composite_efficiency_score) OVER (ORDER BY composite_efficiency_score ASC NULLS LAST
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            / count(composite_efficiency_score) OVER () END AS score_percentile
+FROM {_P}
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_partners, distinct_zips
-from foodlens.functions.numeric import round_half_up
+from foodlens.functions.sql import CURRENT_PARTNERS_SQL, SCORED_PARTNERS_SQL, SCORED_ZIPS_SQL, ZIP_RISK_SQL
 from foodlens.functions.ranking import ntile
 from foodlens.functions.scoring import (RISK_WEIGHTS, quartile_label, risk_band, risk_terms,
                                         with_partner_scores, with_risk_score)
@@ -18,7 +18,8 @@ ZIP_COLUMNS = ["zip_code", "county", "latitude", "longitude", "poverty_rate",
 # Names of the four weighted terms of the risk score, in formula order.
 RISK_FACTORS = ("Poverty Rate", "Unemployment Rate", "Food Desert Score", "SNAP Gap")
 
-_RISKIEST_FIRST = [F.col("raw_risk_score").desc_nulls_last(), F.col("zip_code").asc()]
+def _riskiest_first():
+    return [F.col("raw_risk_score").desc_nulls_last(), F.col("zip_code").asc()]
 
 
 def scored_zips(zips: DataFrame, weights=RISK_WEIGHTS) -> DataFrame:
@@ -28,7 +29,7 @@ def scored_zips(zips: DataFrame, weights=RISK_WEIGHTS) -> DataFrame:
 
 def zip_risk(zips: DataFrame, buckets: int = 4) -> DataFrame:
     """The ZIP risk view: every ZIP with its score and quartile over all ZIPs (1 riskiest)."""
-    return ntile(scored_zips(zips), buckets, _RISKIEST_FIRST, "risk_quartile")
+    return ntile(scored_zips(zips), buckets, _riskiest_first(), "risk_quartile")
 
 
 def zip_risk_quartiles(zips: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def zip_risk_quartiles(zips: DataFrame) -> DataFrame:
             .select("zip_code", "county", "raw_risk_score", "poverty_rate",
                     "unemployment_rate", "food_desert_score", "risk_quartile",
                     quartile_label("risk_quartile").alias("risk_label"))
-            .orderBy(*_RISKIEST_FIRST))
+            .orderBy(*_riskiest_first()))
 
 
 def county_zip_risk(zips: DataFrame, county: str = "Veltmoor") -> DataFrame:
@@ -47,7 +48,7 @@ def county_zip_risk(zips: DataFrame, county: str = "Veltmoor") -> DataFrame:
             .select("zip_code", "county", "raw_risk_score", "poverty_rate",
                     "unemployment_rate", "food_desert_score", "snap_participation_rate",
                     "median_income")
-            .orderBy(*_RISKIEST_FIRST))
+            .orderBy(*_riskiest_first()))
 
 
 def zip_directory(zips: DataFrame) -> DataFrame:
@@ -146,3 +147,78 @@ def top_partners_for_zip(zips: DataFrame, partners: DataFrame, k: int = 3) -> Da
                   .select("zip_code", "county", "position", "partner_id", "partner_name",
                           "efficiency_tier", "annual_meals_delivered",
                           "composite_efficiency_score"))
+
+
+# DuckDB statements of what the reports above return, used by the tests.
+
+_Z = f"({SCORED_ZIPS_SQL})"
+_ZR = f"({ZIP_RISK_SQL})"
+_COUNTY_AVG = f"(SELECT county, avg(raw_risk_score) AS county_avg FROM {_Z} WHERE county IS NOT NULL GROUP BY county)"
+
+SCORED_ZIPS_QUERY_SQL = f"SELECT * FROM {_Z}"
+
+ZIP_RISK_QUERY_SQL = f"SELECT * FROM {_ZR}"
+
+ZIP_RISK_QUARTILES_SQL = f"""
+SELECT zip_code, county, raw_risk_score, poverty_rate, unemployment_rate, food_desert_score,
+       risk_quartile,
+       CASE risk_quartile WHEN 1 THEN 'Critical' WHEN 2 THEN 'High' WHEN 3 THEN 'Moderate'
+            WHEN 4 THEN 'Low' END AS risk_label
+FROM {_ZR}
+"""
+
+COUNTY_ZIP_RISK_SQL = f"""
+SELECT zip_code, county, raw_risk_score, poverty_rate, unemployment_rate, food_desert_score,
+       snap_participation_rate, median_income
+FROM {_Z} WHERE county = 'Veltmoor'
+"""
+
+ZIP_DIRECTORY_SQL = "SELECT DISTINCT zip_code FROM zip_indicators"
+
+ZIP_VS_COUNTY_SQL = f"""
+SELECT z.zip_code, z.county, z.raw_risk_score, a.county_avg, z.raw_risk_score - a.county_avg AS delta
+FROM {_Z} z LEFT JOIN {_COUNTY_AVG} a ON a.county = z.county
+"""
+
+_BAND = """CASE WHEN raw_risk_score >= 70 THEN 'Critical' WHEN raw_risk_score >= 50 THEN 'High'
+            WHEN raw_risk_score >= 30 THEN 'Moderate' ELSE 'Low' END"""
+
+ZIP_LOOKUP_ALL_CODES_SQL = f"""
+SELECT z.zip_code, z.county, z.raw_risk_score, z.poverty_rate, z.unemployment_rate, z.food_desert_score,
+       z.snap_participation_rate, {_BAND} AS risk_band, a.county_avg,
+       z.raw_risk_score - a.county_avg AS delta
+FROM {_Z} z LEFT JOIN {_COUNTY_AVG} a ON a.county = z.county
+WHERE z.zip_code IN (SELECT zip_code FROM zip_indicators)
+"""
+
+ZIP_RISK_BAND_SQL = f"SELECT zip_code, raw_risk_score, {_BAND} AS risk_band FROM {_Z}"
+
+RISK_FACTOR_BREAKDOWN_SQL = """
+WITH z AS (SELECT DISTINCT * FROM zip_indicators)
+SELECT zip_code, 'Poverty Rate' AS factor, 0.35e0 * poverty_rate AS contribution FROM z
+UNION ALL SELECT zip_code, 'Unemployment Rate', 0.25e0 * unemployment_rate FROM z
+UNION ALL SELECT zip_code, 'Food Desert Score', 0.25e0 * food_desert_score FROM z
+UNION ALL SELECT zip_code, 'SNAP Gap', 0.15e0 * (100e0 - snap_participation_rate) FROM z
+"""
+
+ZIP_COUNTY_RISK_SUMMARY_SQL = f"""
+SELECT county, count(*)::BIGINT AS zips, avg(raw_risk_score) AS mean_score, max(raw_risk_score) AS max_score,
+       count(*) FILTER (WHERE risk_quartile = 1)::BIGINT AS critical_zips
+FROM {_ZR} GROUP BY county
+"""
+
+UNDERSERVED_HIGH_RISK_ZIPS_SQL = f"""
+SELECT zip_code, county, raw_risk_score FROM {_ZR}
+WHERE risk_quartile = 1 AND county IS NOT NULL
+  AND county NOT IN (SELECT county FROM ({CURRENT_PARTNERS_SQL}) WHERE county IS NOT NULL)
+"""
+
+TOP_PARTNERS_FOR_ZIP_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY county ORDER BY composite_efficiency_score DESC NULLS LAST,
+                                                                 partner_id ASC)::INTEGER AS position
+           FROM ({SCORED_PARTNERS_SQL}) WHERE county IS NOT NULL)
+SELECT z.zip_code, z.county, p.position, p.partner_id, p.partner_name, p.efficiency_tier,
+       p.annual_meals_delivered, p.composite_efficiency_score
+FROM (SELECT DISTINCT zip_code, county FROM zip_indicators WHERE county IS NOT NULL) z
+JOIN p ON p.county = z.county AND p.position <= 3
+"""
