@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foodlens.operators import counties, insecurity, partners, quality, unemployment, zips
+from foodlens.plans import merges, model, scorecard, store
+from foodlens.session import scratch_path
 from foodlens.sources.tables import read_inputs
+from foodlens.streaming import jobs
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -280,3 +283,106 @@ def input_profile(spark: SparkSession, root: str) -> DataFrame:
 def orphan_county_references(spark: SparkSession, root: str) -> DataFrame:
     t = _inputs(spark, root)
     return quality.orphan_county_references(t.census, t.by_table())
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every feed row; clean and quarantined rows go to a new scratch folder."""
+    out = scratch_path(spark, "quarantine")
+    return quality.quarantine_invalid_rows(_inputs(spark, root).by_table(), out, spark)
+
+
+# Scorecard ------------------------------------------------------------------
+
+def county_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = _inputs(spark, root)
+    return scorecard.county_scorecard(t.census, t.food_access, t.unemployment, t.insecurity)
+
+
+# Store refresh --------------------------------------------------------------
+
+def build_store(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new store folder from the feeds; one row per written output."""
+    return store.refresh(spark, root, scratch_path(spark, "store"))
+
+
+# Risk model -----------------------------------------------------------------
+
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    return zips.scored_zips(_inputs(spark, root).zips)
+
+
+def training_frame(spark: SparkSession, root: str) -> DataFrame:
+    return model.training_frame(_scored(spark, root))
+
+
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    rows = model.model_rows(model.training_frame(_scored(spark, root)))
+    return model.holdout_split(rows).select("zip_code", "split")
+
+
+def train_risk_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the training split; one row describing the fitted forest."""
+    split, fitted = model.fit_holdout(_scored(spark, root))
+    rf = fitted.stages[-1]
+    n_train = split.where("split = 'train'").count()
+    split.unpersist()
+    return spark.createDataFrame(
+        [("RandomForestRegressor", rf.getNumTrees, rf.totalNumNodes, n_train)],
+        "model string, n_estimators int, total_nodes int, training_samples long")
+
+
+def cross_validate_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return model.cross_validate(model.model_rows(model.training_frame(_scored(spark, root))))
+
+
+def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    split, fitted = model.fit_holdout(_scored(spark, root))
+    out = model.feature_importances(fitted, spark)
+    split.unpersist()
+    return out
+
+
+def zip_predictions(spark: SparkSession, root: str) -> DataFrame:
+    scored = _scored(spark, root)
+    split, fitted = model.fit_holdout(scored)
+    out = model.score_zips(fitted, scored)
+    split.unpersist()
+    return out
+
+
+def risk_model_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store the scored ZIPs in a new folder, then train, evaluate, score and persist."""
+    folder = scratch_path(spark, "risk-model")
+    zips_path = f"{folder}/zips.parquet"
+    _scored(spark, root).write.mode("overwrite").parquet(zips_path)
+    return model.risk_model_run(spark, zips_path, folder)
+
+
+# Upserts and streams ---------------------------------------------------------
+
+def unemployment_release_merge(spark: SparkSession, root: str) -> DataFrame:
+    feed = _inputs(spark, root).unemployment
+    return merges.unemployment_release_merge(spark, feed, scratch_path(spark, "unemployment-current"))
+
+
+def partner_current(spark: SparkSession, root: str) -> DataFrame:
+    feed = _inputs(spark, root).partners
+    return merges.partner_current(spark, feed, scratch_path(spark, "partner-current"))
+
+
+def unemployment_stream_current(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_path(spark, "unemployment-stream")
+    return jobs.unemployment_stream_current(spark, root, f"{run}/store", f"{run}/checkpoint",
+                                            "unemployment_monthly.parquet")
+
+
+def release_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_path(spark, "release-volume")
+    return jobs.release_volume_stream(spark, root, f"{run}/store", f"{run}/checkpoint",
+                                      "unemployment_monthly.parquet")
+
+
+def partner_submission_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_path(spark, "partner-stream")
+    return jobs.partner_submission_stream(spark, root, f"{run}/store", f"{run}/checkpoint",
+                                          "partner_orgs.parquet")
