@@ -7,6 +7,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Columns that identify a row; NULL in any of them fails validation first.
 KEY_COLUMNS = ("county_name", "year", "month", "released_at", "zip_code", "partner_id",
@@ -132,7 +133,7 @@ def quarantine_invalid_rows(tables: dict[str, DataFrame], out_root: str | None =
     return _union(counts)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def casefold(values: pd.Series) -> pd.Series:
     """Unicode case folding (a vectorized helper applied to distinct names only)."""
     return values.str.casefold()
