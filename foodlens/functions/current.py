@@ -1,13 +1,13 @@
 """The "current row per key" and de-duplication of the feeds.
 
-All of these are single hash aggregations: map-side partial aggregation
-collapses repeated rows (and hot keys) before the shuffle, and no sort is
-needed, unlike a ``row_number`` window.
+Each is one shuffle on the key. Repeated rows (and hot keys) are collapsed
+inside each task before the shuffle, and only the columns a report uses are
+read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MONTH_KEY = ["county_name", "year", "month"]
@@ -17,13 +17,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Per key, the whole row with the greatest ``order`` value.
 
     Rows that tie on ``keys`` and ``order`` must be copies of each other,
-    which the feeds guarantee, so the pick is deterministic.
+    which the feeds guarantee, so the pick is deterministic. Written as a
+    ``row_number() = 1`` filter, which Spark runs as a per-task top-1 before
+    the shuffle (so a key repeated in a third of all rows sends one row per
+    task) and through which unused columns are pruned down to the scan.
     """
-    others = [c for c in df.columns if c not in keys]
-    picked = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row")
-    return (df.groupBy(*keys).agg(picked)
-              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-              .select(*df.columns))
+    newest = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return (df.withColumn("_newest", F.row_number().over(newest))
+              .where(F.col("_newest") == F.lit(1))
+              .drop("_newest"))
 
 
 def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
