@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from foodlens.sources.schemas import INPUT_SCHEMAS
+
 # Columns that identify a row; NULL in any of them fails validation first.
 KEY_COLUMNS = ("county_name", "year", "month", "released_at", "zip_code", "partner_id",
                "partner_name", "submitted_at")
@@ -79,7 +81,7 @@ def validation_reason(df: DataFrame) -> Column:
     if keys:
         checks.append(("null_key", reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])))
     if "zip_code" in cols:
-        checks.append(("bad_zip", ~F.col("zip_code").rlike("^[0-9]{5}$")))
+        checks.append(("bad_zip", ~F.col("zip_code").rlike("\\A[0-9]{5}\\z")))
     if "month" in cols:
         checks.append(("bad_month", (F.col("month") < 1) | (F.col("month") > 12)))
     rates = [c for c in df.columns if c.endswith("_rate") or c.endswith("_pct")]
@@ -133,6 +135,47 @@ def quarantine_invalid_rows(tables: dict[str, DataFrame], out_root: str | None =
     return _union(counts)
 
 
+def _profile_sql(table: str, columns: list[str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows,"
+             f" count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM {table}"
+             for c in columns]
+    parts.append(f"SELECT '{table}', '*', count(*), 0, (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+                 f" FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _reason_sql(columns: list[str]) -> str:
+    def any_of(conds):
+        return " OR ".join(f"coalesce({c}, false)" for c in conds)
+    checks = []
+    keys = [c for c in KEY_COLUMNS if c in columns]
+    if keys:
+        checks.append(("null_key", [f"{k} IS NULL" for k in keys]))
+    if "zip_code" in columns:
+        checks.append(("bad_zip", ["NOT regexp_full_match(zip_code, '[0-9]{5}')"]))
+    if "month" in columns:
+        checks.append(("bad_month", ["month NOT BETWEEN 1 AND 12"]))
+    rates = [c for c in columns if c.endswith("_rate") or c.endswith("_pct")]
+    if rates:
+        checks.append(("rate_out_of_range", [f"({c} < 0 OR {c} > 100)" for c in rates]))
+    bad = [f"{c} < 0" for c in NON_NEGATIVE_COLUMNS if c in columns]
+    bad += [f"({c} < {lo} OR {c} > {hi})" for c, lo, hi in BOUNDED_COLUMNS if c in columns]
+    if bad:
+        checks.append(("bad_value", bad))
+    whens = " ".join(f"WHEN {any_of(conds)} THEN '{reason}'" for reason, conds in checks)
+    return f"CASE {whens} ELSE 'valid' END"
+
+
+# DuckDB statements of the column profile and of the validation counts over the six feeds.
+INPUT_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(name, schema.fieldNames()) for name, schema in INPUT_SCHEMAS.items())
+
+QUARANTINE_INVALID_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, reason, count(*) AS rows FROM"
+    f" (SELECT {_reason_sql(schema.fieldNames())} AS reason FROM {name}) GROUP BY reason"
+    for name, schema in INPUT_SCHEMAS.items())
+
+
 @F.pandas_udf(StringType())
 def casefold(values: pd.Series) -> pd.Series:
     """Unicode case folding (a vectorized helper applied to distinct names only)."""

@@ -11,9 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import MONTH_KEY
+from foodlens.functions.sql import CURRENT_MONTHS_SQL, CURRENT_PARTNERS_SQL
 from foodlens.sources.schemas import PARTNER_ORGS, UNEMPLOYMENT_MONTHLY
 from foodlens.sources.upsert import merge_batch, read_current
 
+# DuckDB statements of what the merged tables hold once every batch is in:
+# the newest row per key over the whole feed, repeats collapsed.
+UNEMPLOYMENT_RELEASE_MERGE_SQL = f"""
+SELECT county_name, year, month, unemployment_rate, labor_force, employed, unemployed, released_at
+FROM ({CURRENT_MONTHS_SQL})
+"""
+
+PARTNER_CURRENT_SQL = f"""
+SELECT partner_id, partner_name, county, org_type, annual_budget_usd, annual_meals_delivered,
+       population_served, geographic_reach_score, year_established, volunteers, submitted_at
+FROM ({CURRENT_PARTNERS_SQL})
+"""
+
 
 def release_batches(df: DataFrame, ts: str) -> list[tuple[int, DataFrame]]:
     """Split a feed into batches by calendar year (UTC) of ``ts``, oldest first.

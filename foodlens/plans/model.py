@@ -23,6 +23,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, MapType, Strin
 from foodlens.functions.numeric import round_half_up
 from foodlens.functions.ranking import ntile, ordered_index
 from foodlens.functions.scoring import predicted_risk_label
+from foodlens.functions.sql import SCORED_ZIPS_SQL
 
 # Model inputs, in the order the forest sees them.
 FEATURES = ("poverty_rate", "unemployment_rate", "food_desert_score", "snap_participation_rate",
@@ -39,6 +40,13 @@ METRICS_SCHEMA = StructType([
     StructField("feature_importances", MapType(StringType(), DoubleType())),
     StructField("training_samples", LongType()), StructField("test_samples", LongType())])
 
+# DuckDB statement of the feature and label frame.
+TRAINING_FRAME_SQL = f"""
+SELECT zip_code, county, poverty_rate, unemployment_rate, food_desert_score, snap_participation_rate,
+       median_income, total_pop, raw_risk_score AS risk_score
+FROM ({SCORED_ZIPS_SQL})
+"""
+
 FOLD_SCHEMA = StructType([StructField("fold", IntegerType()), StructField("fold_rows", LongType()),
                           StructField("r2", DoubleType())])
 

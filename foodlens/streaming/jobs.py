@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
 from foodlens.functions.current import MONTH_KEY
+from foodlens.functions.sql import CURRENT_PARTNERS_SQL
+from foodlens.plans.merges import UNEMPLOYMENT_RELEASE_MERGE_SQL
 from foodlens.sources.schemas import PARTNER_ORGS, UNEMPLOYMENT_MONTHLY
 from foodlens.sources.upsert import merge_batch, read_current
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType, StringType
 
 RELEASE_COUNT_SCHEMA = StructType([
     StructField("county_name", StringType()), StructField("year", LongType()),
@@ -20,6 +23,25 @@ PARTNER_PLACE_SCHEMA = StructType([
     StructField("partner_id", LongType()), StructField("county", StringType()),
     StructField("annual_meals_delivered", LongType()), StructField("submitted_at", TimestampType())])
 
+# DuckDB statements of each stream's result once the whole feed is processed.
+UNEMPLOYMENT_STREAM_CURRENT_SQL = UNEMPLOYMENT_RELEASE_MERGE_SQL
+
+RELEASE_VOLUME_STREAM_SQL = """
+SELECT CAST(timezone('UTC', released_at) AS DATE) AS release_date,
+       count(*) AS rows,
+       count(DISTINCT county_name) AS counties,
+       count(*) FILTER (WHERE released_at > first_release) AS revisions
+FROM (SELECT *, min(released_at) OVER (PARTITION BY county_name, year, month) AS first_release
+      FROM unemployment_monthly)
+GROUP BY 1
+"""
+
+PARTNER_SUBMISSION_STREAM_SQL = f"""
+SELECT county, count(*) AS partners, sum(annual_meals_delivered) AS total_meals
+FROM ({CURRENT_PARTNERS_SQL})
+GROUP BY county
+"""
+
 
 def feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str,
                 files_per_batch: int = 1) -> DataFrame:

@@ -84,3 +84,10 @@ def test_orphan_county_references(spark):
                 want[(table, value)] = (int(n), norm.get(value.strip(" ").casefold()))
     assert got == want
     assert any(match is not None for _, match in got.values())
+
+
+def test_zip_code_must_be_exactly_five_ascii_digits(spark):
+    codes = ["02134", "2134", "021345", "02134\n", " 2134", "٠١٢٣٤", "0213a"]
+    df = spark.createDataFrame([(c,) for c in codes], "zip_code string")
+    got = [r.reason for r in df.select(quality.validation_reason(df).alias("reason")).collect()]
+    assert got == ["valid"] + ["bad_zip"] * (len(codes) - 1)
