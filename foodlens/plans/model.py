@@ -148,6 +148,60 @@ def fit_holdout(scored_zips: DataFrame, **settings):
     return split, model
 
 
+def holdout_metrics(scored_test: DataFrame) -> DataFrame:
+    """One row: ``test_mae`` (3 decimals), ``test_r2`` (4 decimals) and
+    ``test_samples`` of the unrounded predictions on the test rows."""
+    stats = regression_stats(scored_test)
+    return stats.select(round_half_up("mae", 3).alias("test_mae"), round_half_up("r2", 4).alias("test_r2"),
+                        F.col("n").alias("test_samples"))
+
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Persist the fitted pipeline with Spark ML's own writer, replacing any earlier one."""
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The saved pipeline at ``path``, or None when no model was saved there."""
+    if not _exists(spark, f"{path.rstrip('/')}/metadata"):
+        return None
+    return PipelineModel.load(path)
+
+
+def write_metrics(metrics: DataFrame, path: str) -> str:
+    """Write the one-row metrics record as a single JSON line."""
+    metrics.coalesce(1).write.mode("overwrite").json(path)
+    return path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def model_report(scored_zips: DataFrame, **settings) -> tuple[DataFrame, PipelineModel]:
+    """Split, fit, evaluate on the holdout, cross-validate and read the importances.
+
+    Returns the one-row metrics record (``METRICS_SCHEMA``) and the fitted
+    model; nothing is written.
+    """
+    spark = scored_zips.sparkSession
+    split, model = fit_holdout(scored_zips, **settings)
+    holdout = holdout_metrics(predict(model, split.where(F.col("split") == "test"))).collect()[0]
+    n_train = split.where(F.col("split") == "train").count()
+    folds = cross_validate(model_rows(training_frame(scored_zips)), **settings)
+    cv = folds.agg(round_half_up(F.avg("r2"), 4).alias("m"),
+                   round_half_up(F.stddev_pop("r2"), 4).alias("s")).collect()[0]
+    importances = {r.feature: r.importance for r in feature_importances(model, spark).collect()}
+    split.unpersist()
+    trees = model.stages[-1].getNumTrees
+    record = [("RandomForestRegressor", int(trees), holdout["test_mae"], holdout["test_r2"],
+               cv["m"], cv["s"], importances, int(n_train), int(holdout["test_samples"]))]
+    return spark.createDataFrame(record, METRICS_SCHEMA), model
+
+
 def risk_model_run(spark: SparkSession, zips_path: str, out_root: str, **settings) -> DataFrame | None:
     """Train, evaluate, score and persist; return the one-row metrics record.
 
@@ -156,22 +210,14 @@ def risk_model_run(spark: SparkSession, zips_path: str, out_root: str, **setting
     JSON in ``<out_root>/metrics``, and the predictions as a table
     (``zip_predictions.parquet``) and a headered CSV extract.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(zips_path)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, zips_path):
         return None
     root = out_root.rstrip("/")
     stored = spark.read.parquet(zips_path)
-    split, model = fit_holdout(stored, **settings)
-    test = split.where(F.col("split") == "test")
-    holdout = regression_stats(predict(model, test)).collect()[0]
-    n_train = split.where(F.col("split") == "train").count()
-    folds = cross_validate(model_rows(training_frame(stored)), **settings)
-    cv = folds.agg(F.avg("r2").alias("m"), F.stddev_pop("r2").alias("s")).collect()[0]
-    importances = {r.feature: r.importance for r in feature_importances(model, spark).collect()}
+    metrics, model = model_report(stored, **settings)
 
-    model.write().overwrite().save(f"{root}/model")
-    reloaded = PipelineModel.load(f"{root}/model")
+    save_model(model, f"{root}/model")
+    reloaded = load_model(spark, f"{root}/model")
     predictions = score_zips(model, stored)
     again = score_zips(reloaded, stored)
     differ = (predictions.alias("a").join(again.alias("b"), "zip_code")
@@ -183,14 +229,5 @@ def risk_model_run(spark: SparkSession, zips_path: str, out_root: str, **setting
     written = spark.read.parquet(f"{root}/zip_predictions.parquet")
     (written.write.mode("overwrite").option("header", True).option("nullValue", "")
             .csv(f"{root}/extracts/zip_predictions"))
-
-    def r(x, k):
-        return None if x is None else float(round(x, k))
-
-    trees = model.stages[-1].getNumTrees
-    record = [("RandomForestRegressor", int(trees), r(holdout["mae"], 3), r(holdout["r2"], 4),
-               r(cv["m"], 4), r(cv["s"], 4), importances, int(n_train), int(holdout["n"]))]
-    metrics = spark.createDataFrame(record, METRICS_SCHEMA)
-    metrics.coalesce(1).write.mode("overwrite").json(f"{root}/metrics")
-    split.unpersist()
+    write_metrics(metrics, f"{root}/metrics")
     return spark.read.schema(METRICS_SCHEMA).json(f"{root}/metrics")

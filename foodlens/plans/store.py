@@ -16,7 +16,8 @@ from foodlens.operators import REPORT_YEAR
 from foodlens.operators import unemployment as un
 from foodlens.operators import partners as pa
 from foodlens.operators import zips as zi
-from foodlens.plans.views import register_views
+from foodlens.plans.views import register_views, view_frame
+from foodlens.sources.schemas import INPUT_SCHEMAS
 from foodlens.sources.tables import Inputs, export_csv, read_inputs, table_path, write_table
 
 STORED_TABLES = ("census", "food_access", "unemployment", "insecurity", "zips", "partners")
@@ -45,6 +46,45 @@ def extract_path(store_root: str, name: str) -> str:
     return f"{store_root.rstrip('/')}/extracts/{name}"
 
 
+def _empty_inputs(spark: SparkSession) -> Inputs:
+    empty = {name: spark.createDataFrame([], schema) for name, schema in INPUT_SCHEMAS.items()}
+    return Inputs(census=empty["county_census"], food_access=empty["food_access"],
+                  unemployment=empty["unemployment_monthly"], insecurity=empty["insecurity_yearly"],
+                  zips=empty["zip_indicators"], partners=empty["partner_orgs"])
+
+
+def _store_exists(spark: SparkSession, store_root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in STORED_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(f"{store_root.rstrip('/')}/tables", name))
+        if not path.getFileSystem(conf).exists(path):
+            return False
+    return True
+
+
+def load_view(spark: SparkSession, store_root: str, name: str, year: int = REPORT_YEAR) -> DataFrame:
+    """One published view over the stored tables, kept in memory for repeated use.
+
+    When the store has not been written yet the view is empty, with the
+    columns it would have.
+    """
+    if _store_exists(spark, store_root):
+        tables = read_store(spark, store_root)
+    else:
+        tables = derive_tables(_empty_inputs(spark))
+    return view_frame(tables, name, year).persist()
+
+
+def export_unemployment_year(unemployment: DataFrame, path: str, year: int = REPORT_YEAR) -> str:
+    """CSV extract of one year of month-over-month unemployment change.
+
+    The change is taken over the whole series first, so January compares
+    with the December before it.
+    """
+    return export_csv(un.unemployment_year_extract(unemployment, year), path)
+
+
 def refresh(spark: SparkSession, inputs_root: str, store_root: str,
             year: int = REPORT_YEAR) -> DataFrame:
     """Run the whole refresh and return one row per written output:
@@ -60,15 +100,16 @@ def refresh(spark: SparkSession, inputs_root: str, store_root: str,
         "partner_efficiency": views["v_partner_efficiency"],
         "zip_risk": views["v_zip_risk"],
         "insecurity_trends": views["v_insecurity_trends"],
-        f"unemployment_{year}": un.unemployment_year_extract(stored["unemployment"], year),
     }
     for name, df in extracts.items():
         export_csv(df, extract_path(store_root, name))
+    year_extract = f"unemployment_{year}"
+    export_unemployment_year(stored["unemployment"], extract_path(store_root, year_extract), year)
     counts = [(name, "table", spark.read.parquet(table_path(tables_root, name)).count())
               for name in STORED_TABLES]
     counts += [(name, "extract",
                 spark.read.option("header", True).option("multiLine", True)
                 .csv(extract_path(store_root, name)).count())
-               for name in extracts]
+               for name in [*extracts, year_extract]]
     return (spark.createDataFrame(counts, "output string, kind string, rows bigint")
                  .withColumn("rows", F.col("rows").cast("long")))

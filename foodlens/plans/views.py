@@ -15,6 +15,22 @@ VIEW_NAMES = ("v_insecurity_trends", "v_partner_efficiency", "v_zip_risk", "v_co
               "v_unemployment_trends", "v_insecurity_ranking")
 
 
+_BUILDERS = {
+    "v_insecurity_trends": lambda t, year: ins.insecurity_trends(t["insecurity"]),
+    "v_partner_efficiency": lambda t, year: pa.partner_efficiency(t["partners"]),
+    "v_zip_risk": lambda t, year: zi.zip_risk(t["zips"]),
+    "v_county_profile": lambda t, year: co.county_profile(t["census"], t["food_access"],
+                                                          t["unemployment"], t["insecurity"], year),
+    "v_unemployment_trends": lambda t, year: un.unemployment_trends(t["unemployment"]),
+    "v_insecurity_ranking": lambda t, year: ins.insecurity_rank_view(t["insecurity"], year),
+}
+
+
+def view_frame(tables: dict[str, DataFrame], name: str, year: int = REPORT_YEAR) -> DataFrame:
+    """One view as a DataFrame over the stored tables."""
+    return _BUILDERS[name](tables, year)
+
+
 def view_frames(tables: dict[str, DataFrame], year: int = REPORT_YEAR) -> dict[str, DataFrame]:
     """The six views as DataFrames over the stored tables.
 
@@ -22,15 +38,7 @@ def view_frames(tables: dict[str, DataFrame], year: int = REPORT_YEAR) -> dict[s
     partners to the stored tables. Stored tables are already de-duplicated,
     so applying the report definitions to them gives the same rows.
     """
-    return {
-        "v_insecurity_trends": ins.insecurity_trends(tables["insecurity"]),
-        "v_partner_efficiency": pa.partner_efficiency(tables["partners"]),
-        "v_zip_risk": zi.zip_risk(tables["zips"]),
-        "v_county_profile": co.county_profile(tables["census"], tables["food_access"],
-                                              tables["unemployment"], tables["insecurity"], year),
-        "v_unemployment_trends": un.unemployment_trends(tables["unemployment"]),
-        "v_insecurity_ranking": ins.insecurity_rank_view(tables["insecurity"], year),
-    }
+    return {name: view_frame(tables, name, year) for name in VIEW_NAMES}
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame],

@@ -110,3 +110,13 @@ def test_risk_model_run_persists(spark, scored, scratch_dir):
     assert preds.count() == scored.count()
     csv = spark.read.option("header", True).csv(f"{scratch_dir}/run/extracts/zip_predictions")
     assert csv.count() == scored.count()
+
+
+def test_load_model_missing_and_saved(spark, scored, scratch_dir):
+    assert model.load_model(spark, f"{scratch_dir}/no-model") is None
+    _, fitted = model.fit_holdout(scored, trees=5)
+    model.save_model(fitted, f"{scratch_dir}/m")
+    again = model.load_model(spark, f"{scratch_dir}/m")
+    a = model.score_zips(fitted, scored).select("zip_code", "predicted_risk_score")
+    b = model.score_zips(again, scored).select("zip_code", "predicted_risk_score")
+    assert sorted(a.collect()) == sorted(b.collect())

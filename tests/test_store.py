@@ -36,3 +36,14 @@ def test_refresh_outputs_and_rerun(spark, scratch_dir):
         map(tuple, want.collect()))
     assert csv.where(F.length("zip_code") < 5).count() == t.zips.where(F.length("zip_code") < 5).select(
         "zip_code").distinct().count()
+
+
+def test_load_view_before_and_after_refresh(spark, scratch_dir):
+    from foodlens.plans.store import load_view, refresh
+    store_root = f"{scratch_dir}/store"
+    empty = load_view(spark, store_root, "v_county_profile")
+    assert empty.count() == 0 and "latest_unemployment" in empty.columns
+    refresh(spark, f"{data_root()}/sf0.001", store_root)
+    full = load_view(spark, store_root, "v_county_profile")
+    assert full.columns == empty.columns
+    assert full.count() == spark.read.parquet(f"{store_root}/tables/census.parquet").count()
