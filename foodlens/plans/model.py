@@ -156,6 +156,15 @@ def holdout_metrics(scored_test: DataFrame) -> DataFrame:
                         F.col("n").alias("test_samples"))
 
 
+def holdout_residuals(split: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every test row with its label, unrounded prediction and absolute error:
+    the rows behind the holdout MAE, for inspecting where the forest misses."""
+    test = split.where(F.col("split") == "test")
+    scored = predict(model, test)
+    return scored.select("zip_code", "county", LABEL, "prediction",
+                         F.abs(F.col(LABEL) - F.col("prediction")).alias("abs_error"))
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Persist the fitted pipeline with Spark ML's own writer, replacing any earlier one."""
     model.write().overwrite().save(path)

@@ -350,6 +350,12 @@ def zip_predictions(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def holdout_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the training split; each test ZIP with its prediction and absolute error."""
+    split, fitted = model.fit_holdout(_scored(spark, root))
+    return model.holdout_residuals(split, fitted)
+
+
 def risk_model_run(spark: SparkSession, root: str) -> DataFrame:
     """Store the scored ZIPs in a new folder, then train, evaluate, score and persist."""
     folder = scratch_path(spark, "risk-model")

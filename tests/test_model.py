@@ -120,3 +120,14 @@ def test_load_model_missing_and_saved(spark, scored, scratch_dir):
     a = model.score_zips(fitted, scored).select("zip_code", "predicted_risk_score")
     b = model.score_zips(again, scored).select("zip_code", "predicted_risk_score")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_holdout_residuals_average_to_the_holdout_error(spark, scored):
+    split, fitted = model.fit_holdout(scored, trees=10)
+    res = model.holdout_residuals(split, fitted)
+    n_test = split.where("split = 'test'").count()
+    assert res.count() == n_test
+    mae = res.agg({"abs_error": "avg"}).collect()[0][0]
+    stats = model.regression_stats(model.predict(fitted, split.where("split = 'test'"))).collect()[0]
+    assert abs(mae - stats["mae"]) < 1e-9
+    assert res.where("abs_error < 0").count() == 0
