@@ -11,6 +11,7 @@ driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -110,15 +111,25 @@ def regression_stats(scored: DataFrame, label: str = LABEL, prediction: str = "p
     return stats.select("n", "mae", r2.alias("r2"))
 
 
-def cross_validate(rows: DataFrame, folds: int = 5, **settings) -> DataFrame:
-    """R-squared of each of ``folds`` contiguous folds in ZIP-code order, one refit each."""
+def cross_validate(rows: DataFrame, folds: int = 5, parallelism: int | None = None,
+                   **settings) -> DataFrame:
+    """R-squared of each of ``folds`` contiguous folds in ZIP-code order, one refit each.
+
+    The refits are independent Spark jobs; up to ``parallelism`` of them
+    (all folds by default) are submitted at once, as Spark ML's own
+    cross-validator does, so small fits share the cluster instead of
+    queueing.
+    """
     assigned = ntile(rows, folds, [F.col("zip_code").asc()], "fold").persist()
-    results = []
-    for fold in range(1, folds + 1):
+
+    def one(fold: int) -> tuple[int, int, float | None]:
         held = assigned.where(F.col("fold") == F.lit(fold))
         model = train_risk_forest(assigned.where(F.col("fold") != F.lit(fold)), **settings)
         stats = regression_stats(predict(model, held)).collect()[0]
-        results.append((fold, int(stats["n"]), stats["r2"]))
+        return fold, int(stats["n"]), stats["r2"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or folds)) as pool:
+        results = list(pool.map(one, range(1, folds + 1)))
     assigned.unpersist()
     return rows.sparkSession.createDataFrame(results, FOLD_SCHEMA)
 
@@ -193,14 +204,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def model_report(scored_zips: DataFrame, **settings) -> tuple[DataFrame, PipelineModel]:
     """Split, fit, evaluate on the holdout, cross-validate and read the importances.
 
-    Returns the one-row metrics record (``METRICS_SCHEMA``) and the fitted
+    The holdout fit and the fold refits run side by side. Returns the one-row metrics record (``METRICS_SCHEMA``) and the fitted
     model; nothing is written.
     """
     spark = scored_zips.sparkSession
-    split, model = fit_holdout(scored_zips, **settings)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cv_job = pool.submit(cross_validate, model_rows(training_frame(scored_zips)), **settings)
+        split, model = fit_holdout(scored_zips, **settings)
+        folds = cv_job.result()
     holdout = holdout_metrics(predict(model, split.where(F.col("split") == "test"))).collect()[0]
     n_train = split.where(F.col("split") == "train").count()
-    folds = cross_validate(model_rows(training_frame(scored_zips)), **settings)
     cv = folds.agg(round_half_up(F.avg("r2"), 4).alias("m"),
                    round_half_up(F.stddev_pop("r2"), 4).alias("s")).collect()[0]
     importances = {r.feature: r.importance for r in feature_importances(model, spark).collect()}
