@@ -29,13 +29,17 @@ _PART = "_range_part"
 _LOCAL = "_range_local"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``. Without an explicit count, adaptive
+    execution sizes the ranges from the data (adjacent ranges are merged,
+    so range order is kept)."""
     if partitions:
-        return int(partitions)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+        return df.repartitionByRange(int(partitions), *order)
+    return df.repartitionByRange(*order)
 
 
-def _offsets(sizes: dict[int, int], n_parts: int) -> list[int]:
+def _offsets(sizes: dict[int, int]) -> list[int]:
+    n_parts = max(sizes, default=-1) + 1
     counts = [int(sizes.get(p, 0)) for p in range(n_parts)]
     return [0] + list(accumulate(counts))[:-1]
 
@@ -52,16 +56,15 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "position",
     positions among equal rows are arbitrary.
     """
     checkpoint_root(df.sparkSession)
-    n_parts = _partitions(df, partitions)
     part_id = F.spark_partition_id()
-    frozen = (df.repartitionByRange(n_parts, *order)
+    frozen = (_by_range(df, order, partitions)
                 .sortWithinPartitions(*order)
                 .withColumn(_PART, part_id)
                 .withColumn(_LOCAL, F.monotonically_increasing_id()
                             - F.shiftleft(part_id.cast("long"), 33))
                 .checkpoint(eager=True))
     sizes = {r[_PART]: r["count"] for r in frozen.groupBy(_PART).count().collect()}
-    offsets = _offsets(sizes, n_parts)
+    offsets = _offsets(sizes)
     total = sum(sizes.values())
     out = frozen.withColumn(name, _offset_of(offsets) + F.col(_LOCAL) + F.lit(1))
     return out.drop(_PART, _LOCAL), total
@@ -91,16 +94,15 @@ def competition_rank(df: DataFrame, value: str, name: str = "rank",
     NULL values rank after all others, at 1 + the number of non-NULL rows.
     """
     checkpoint_root(df.sparkSession)
-    n_parts = _partitions(df, partitions)
     key = F.col(value)
     order = [key.desc_nulls_last() if descending else key.asc_nulls_last()]
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    frozen = (counts.repartitionByRange(n_parts, *order)
+    frozen = (_by_range(counts, order, partitions)
                     .withColumn(_PART, F.spark_partition_id())
                     .checkpoint(eager=True))
     sizes = {r[_PART]: r["rows"] for r in
              frozen.groupBy(_PART).agg(F.sum("_rows").alias("rows")).collect()}
-    offsets = _offsets(sizes, n_parts)
+    offsets = _offsets(sizes)
     before = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = frozen.select(
         F.col(value).alias("_rank_value"),
