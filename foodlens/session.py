@@ -23,19 +23,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "foodlens",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs.
 
     ``checkpoint_dir`` should name a folder every executor can reach (HDFS,
     object store, shared mount). When it is omitted on a local master a
-    fresh scratch folder is used.
+    fresh scratch folder is used. ``shuffle_partitions`` overrides the
+    cluster's ``spark.sql.shuffle.partitions``; on a cluster leave it unset
+    (or set it high) and let adaptive execution merge small partitions.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir is None and master.startswith("local"):
         checkpoint_dir = tempfile.mkdtemp(prefix="foodlens-ckpt-")
     if checkpoint_dir is not None:
