@@ -43,8 +43,13 @@ GROUP BY county
 """
 
 
+# Files taken per micro-batch. Each batch rewrites the current table once,
+# so batches should be large enough that this rewrite is rare.
+FILES_PER_BATCH = 100
+
+
 def feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the Parquet files of one feed in ``folder`` as a stream, oldest files first."""
     return (spark.readStream.schema(schema)
                  .option("pathGlobFilter", file_glob)
@@ -75,12 +80,13 @@ def _run(changes: DataFrame, store: str, keys: list[str], order: str, checkpoint
 
 
 def unemployment_stream_current(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                                file_glob: str = "unemployment_monthly*.parquet") -> DataFrame:
+                                file_glob: str = "unemployment_monthly*.parquet",
+                                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream unemployment releases and keep the newest release per county-month.
 
     Returns the stored current series once everything available is processed.
     """
-    stream = feed_stream(spark, folder, UNEMPLOYMENT_MONTHLY, file_glob)
+    stream = feed_stream(spark, folder, UNEMPLOYMENT_MONTHLY, file_glob, files_per_batch)
     latest = _latest_struct(stream, MONTH_KEY, "released_at")
     _run(latest, store, MONTH_KEY, "released_at", checkpoint, UNEMPLOYMENT_MONTHLY.fieldNames())
     return read_current(spark, store, UNEMPLOYMENT_MONTHLY)
@@ -108,13 +114,14 @@ def release_volume(release_counts: DataFrame) -> DataFrame:
 
 
 def release_volume_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                          file_glob: str = "unemployment_monthly*.parquet") -> DataFrame:
+                          file_glob: str = "unemployment_monthly*.parquet",
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream unemployment releases, counting rows per release; return daily volume.
 
     The state holds one running count per release (county-month and release
     time); counts only grow, so the upsert keeps the largest.
     """
-    stream = feed_stream(spark, folder, UNEMPLOYMENT_MONTHLY, file_glob)
+    stream = feed_stream(spark, folder, UNEMPLOYMENT_MONTHLY, file_glob, files_per_batch)
     counts = (stream.groupBy(*MONTH_KEY, "released_at")
                     .agg(F.count(F.lit(1)).alias("rows")))
     keys = MONTH_KEY + ["released_at"]
@@ -130,10 +137,11 @@ def partner_capacity(current: DataFrame) -> DataFrame:
 
 
 def partner_submission_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                              file_glob: str = "partner_orgs*.parquet") -> DataFrame:
+                              file_glob: str = "partner_orgs*.parquet",
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream partner submissions, keep each partner's latest county and meals,
     and return partner count and meals per county (a moved partner moves)."""
-    stream = feed_stream(spark, folder, PARTNER_ORGS, file_glob).select(
+    stream = feed_stream(spark, folder, PARTNER_ORGS, file_glob, files_per_batch).select(
         *PARTNER_PLACE_SCHEMA.fieldNames())
     latest = _latest_struct(stream, ["partner_id"], "submitted_at")
     _run(latest, store, ["partner_id"], "submitted_at", checkpoint, PARTNER_PLACE_SCHEMA.fieldNames())

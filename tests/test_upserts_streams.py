@@ -73,11 +73,11 @@ def test_unemployment_stream_restart(spark, scratch_dir):
     for i in range(2):
         os.link(f"{source}/unemployment_monthly_{i:03d}.parquet", f"{early}/unemployment_monthly_{i:03d}.parquet")
     store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
-    partial = jobs.unemployment_stream_current(spark, early, store, ckpt)
+    partial = jobs.unemployment_stream_current(spark, early, store, ckpt, files_per_batch=1)
     assert partial.count() > 0
     for i in range(2, 4):
         os.link(f"{source}/unemployment_monthly_{i:03d}.parquet", f"{early}/unemployment_monthly_{i:03d}.parquet")
-    final = jobs.unemployment_stream_current(spark, early, store, ckpt)
+    final = jobs.unemployment_stream_current(spark, early, store, ckpt, files_per_batch=1)
     feed = spark.read.schema(UNEMPLOYMENT_MONTHLY).parquet(f"{data_root()}/odd/unemployment_monthly.parquet")
     assert _rows(final) == _rows(current_months(feed))
     batch_result = merges.unemployment_release_merge(spark, feed, f"{scratch_dir}/merged")
@@ -88,7 +88,8 @@ def test_release_volume_stream(spark, scratch_dir):
     source = f"{scratch_dir}/source"
     df = _split_feed("unemployment_monthly", source, 3, "released_at")
     got = {r.release_date: (r.rows, r.counties, r.revisions) for r in
-           jobs.release_volume_stream(spark, source, f"{scratch_dir}/store", f"{scratch_dir}/ckpt").collect()}
+           jobs.release_volume_stream(spark, source, f"{scratch_dir}/store", f"{scratch_dir}/ckpt",
+                                      files_per_batch=1).collect()}
     df["day"] = df["released_at"].dt.tz_convert("UTC").dt.date
     key = ["county_name", "year", "month"]
     df["first"] = df.groupby(key)["released_at"].transform("min")
@@ -101,7 +102,8 @@ def test_partner_submission_stream(spark, scratch_dir):
     source = f"{scratch_dir}/source"
     _split_feed("partner_orgs", source, 3, "submitted_at")
     got = {r.county: (r.partners, r.total_meals) for r in
-           jobs.partner_submission_stream(spark, source, f"{scratch_dir}/store", f"{scratch_dir}/ckpt").collect()}
+           jobs.partner_submission_stream(spark, source, f"{scratch_dir}/store", f"{scratch_dir}/ckpt",
+                                          files_per_batch=1).collect()}
     feed = read_inputs(spark, f"{data_root()}/odd").partners
     want = {r.county: (r.n, r.m) for r in current_partners(feed).groupBy("county").agg(
         F.count(F.lit(1)).alias("n"), F.sum("annual_meals_delivered").alias("m")).collect()}
