@@ -8,7 +8,7 @@ rerun (also after a stop midway) leaves the same outputs and counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_months, distinct_insecurity
@@ -85,14 +85,27 @@ def export_unemployment_year(unemployment: DataFrame, path: str, year: int = REP
     return export_csv(un.unemployment_year_extract(unemployment, year), path)
 
 
+def _write_counted(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote.
+
+    The count is gathered by the write itself (an observed metric), so
+    outputs are not scanned a second time.
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return int(seen.get["rows"])
+
+
 def refresh(spark: SparkSession, inputs_root: str, store_root: str,
             year: int = REPORT_YEAR) -> DataFrame:
     """Run the whole refresh and return one row per written output:
     ``output``, ``kind`` ('table' or 'extract') and ``rows`` written."""
     inputs = read_inputs(spark, inputs_root)
     tables_root = f"{store_root.rstrip('/')}/tables"
+    counts = []
     for name, df in derive_tables(inputs).items():
-        write_table(df, tables_root, name)
+        rows = _write_counted(df, lambda d, n=name: write_table(d, tables_root, n))
+        counts.append((name, "table", rows))
     stored = read_store(spark, store_root)
     views = register_views(spark, stored, year)
     extracts = {
@@ -100,16 +113,9 @@ def refresh(spark: SparkSession, inputs_root: str, store_root: str,
         "partner_efficiency": views["v_partner_efficiency"],
         "zip_risk": views["v_zip_risk"],
         "insecurity_trends": views["v_insecurity_trends"],
+        f"unemployment_{year}": un.unemployment_year_extract(stored["unemployment"], year),
     }
     for name, df in extracts.items():
-        export_csv(df, extract_path(store_root, name))
-    year_extract = f"unemployment_{year}"
-    export_unemployment_year(stored["unemployment"], extract_path(store_root, year_extract), year)
-    counts = [(name, "table", spark.read.parquet(table_path(tables_root, name)).count())
-              for name in STORED_TABLES]
-    counts += [(name, "extract",
-                spark.read.option("header", True).option("multiLine", True)
-                .csv(extract_path(store_root, name)).count())
-               for name in [*extracts, year_extract]]
-    return (spark.createDataFrame(counts, "output string, kind string, rows bigint")
-                 .withColumn("rows", F.col("rows").cast("long")))
+        rows = _write_counted(df, lambda d, n=name: export_csv(d, extract_path(store_root, n)))
+        counts.append((name, "extract", rows))
+    return spark.createDataFrame(counts, "output string, kind string, rows bigint")

@@ -30,6 +30,13 @@ def test_refresh_outputs_and_rerun(spark, scratch_dir):
     assert spark.sql("select count(*) from v_county_profile").collect()[0][0] == t.census.count()
     again = {r.output: (r.kind, r.rows) for r in store.refresh(spark, root, target).collect()}
     assert again == first
+    for name, (kind, rows) in first.items():
+        if kind == "extract":
+            written = spark.read.option("header", True).option("multiLine", True).csv(
+                store.extract_path(target, name))
+        else:
+            written = spark.read.parquet(f"{target}/tables/{name}.parquet")
+        assert written.count() == rows, name
     csv = read_csv(spark, store.extract_path(target, "zip_risk"), spark.createDataFrame([], ZIP_RISK_CSV).schema)
     want = zi.zip_risk(t.zips).select("zip_code", "risk_quartile")
     assert sorted(map(tuple, csv.select("zip_code", "risk_quartile").collect())) == sorted(
