@@ -7,6 +7,8 @@ stored table that keeps the newest row per key.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,17 @@ def release_batches(df: DataFrame, ts: str) -> list[tuple[int, DataFrame]]:
     """Split a feed into batches by calendar year (UTC) of ``ts``, oldest first.
 
     Only the list of years (a handful of values) is collected; each batch
-    stays a distributed DataFrame.
+    stays a distributed DataFrame. A batch is a plain range on ``ts``, so
+    Parquet skips row groups outside it (the feeds arrive in time order).
     """
-    year = F.year(F.col(ts))
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    year = F.year(F.to_utc_timestamp(F.col(ts), tz))
     years = sorted(r[0] for r in df.select(year.alias("y")).distinct().collect() if r[0] is not None)
-    return [(y, df.where(year == F.lit(y))) for y in years]
+
+    def start(y: int) -> F.Column:
+        return F.lit(datetime(y, 1, 1, tzinfo=timezone.utc))
+
+    return [(y, df.where((F.col(ts) >= start(y)) & (F.col(ts) < start(y + 1)))) for y in years]
 
 
 def merge_unemployment_releases(spark: SparkSession, store: str, batch: DataFrame,
