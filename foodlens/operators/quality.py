@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -110,29 +110,29 @@ def quarantine_invalid_rows(tables: dict[str, DataFrame], out_root: str | None =
 
     With ``out_root`` the valid rows of each table are written to
     ``<out_root>/clean/<table>`` and the failing rows, with table and
-    reason, to ``<out_root>/quarantine/<table>``; the counts are then read
-    back from what was written.
+    reason, to ``<out_root>/quarantine/<table>``. The counts are taken by
+    the writes themselves (observed metrics), so nothing is read twice.
     """
     if out_root is None:
         return _union([tag_invalid_rows(n, df).groupBy("table_name", "reason")
                        .agg(F.count(F.lit(1)).alias("rows")) for n, df in tables.items()])
     root = out_root.rstrip("/")
+    spark = spark or next(iter(tables.values())).sparkSession
+    counts = []
     for name, df in tables.items():
         tagged = tag_invalid_rows(name, df)
+        clean_seen, failed_seen = Observation(), Observation()
         (tagged.where(F.col("reason") == "valid").drop("table_name", "reason")
+               .observe(clean_seen, F.count(F.lit(1)).alias("valid"))
                .write.mode("overwrite").parquet(f"{root}/clean/{name}"))
+        failing = [r for r in REASONS if r != "valid"]
         (tagged.where(F.col("reason") != "valid")
+               .observe(failed_seen, *[F.count(F.when(F.col("reason") == F.lit(r), 1)).alias(r)
+                                       for r in failing])
                .write.mode("overwrite").parquet(f"{root}/quarantine/{name}"))
-    spark = spark or next(iter(tables.values())).sparkSession
-    counts = []
-    for name, df in tables.items():
-        clean = spark.read.schema(df.schema).parquet(f"{root}/clean/{name}")
-        counts.append(clean.groupBy().agg(F.count(F.lit(1)).alias("rows"))
-                      .where(F.col("rows") > 0)
-                      .select(F.lit(name).alias("table_name"), F.lit("valid").alias("reason"), "rows"))
-        failed = spark.read.parquet(f"{root}/quarantine/{name}")
-        counts.append(failed.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows")))
-    return _union(counts)
+        seen = {**clean_seen.get, **failed_seen.get}
+        counts += [(name, reason, int(seen[reason])) for reason in REASONS if seen[reason]]
+    return spark.createDataFrame(counts, "table_name string, reason string, rows bigint")
 
 
 def _profile_sql(table: str, columns: list[str]) -> str:

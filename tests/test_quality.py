@@ -64,6 +64,10 @@ def test_quarantine_counts_and_outputs(spark, scratch_dir):
     failed = spark.read.parquet(f"{scratch_dir}/quarantine/partner_orgs")
     assert {"table_name", "reason"} <= set(failed.columns)
     assert failed.where("reason = 'valid'").count() == 0
+    for name in tables:
+        clean = spark.read.parquet(f"{scratch_dir}/clean/{name}")
+        assert clean.count() == got.get((name, "valid"), 0)
+        assert sorted(clean.columns) == sorted(tables[name].columns)
 
 
 def test_orphan_county_references(spark):
