@@ -112,3 +112,24 @@ def test_partner_submission_stream(spark, scratch_dir):
 
 def test_empty_store_reads_empty(spark, scratch_dir):
     assert read_current(spark, f"{scratch_dir}/none", UNEMPLOYMENT_MONTHLY).count() == 0
+
+
+def test_older_row_in_a_later_batch_does_not_win(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from foodlens.sources.schemas import PARTNER_ORGS
+    from foodlens.sources.upsert import merge_batch
+
+    def row(pid, meals, day, name="Pantry"):
+        return (pid, name, "Veltmoor", "food_bank", 1000, meals, 10, 0.5, 2000, 3,
+                datetime(2024, 1, day, tzinfo=timezone.utc))
+
+    store = f"{scratch_dir}/partners"
+    newer = spark.createDataFrame([row(1, 500, 20), row(2, 70, 5), row(2, 70, 5)], PARTNER_ORGS)
+    older = spark.createDataFrame([row(1, 100, 10), row(3, 9, 1, name=" Café ")], PARTNER_ORGS)
+    merge_batch(spark, store, newer, ["partner_id"], "submitted_at", version=1)
+    merge_batch(spark, store, older, ["partner_id"], "submitted_at", version=2)
+    merge_batch(spark, store, older, ["partner_id"], "submitted_at", version=2)
+    got = {r.partner_id: (r.annual_meals_delivered, r.partner_name)
+           for r in read_current(spark, store, PARTNER_ORGS).collect()}
+    assert got == {1: (500, "Pantry"), 2: (70, "Pantry"), 3: (9, " Café ")}
