@@ -12,8 +12,7 @@ from foodlens.functions.current import current_partners
 from foodlens.functions.numeric import ratio, round_half_up
 from foodlens.functions.ranking import competition_rank
 from foodlens.functions.sql import SCORED_PARTNERS_SQL, sql_round
-from foodlens.functions.scoring import (EFFICIENCY_TIERS, EFFICIENCY_WEIGHTS, TIER_ORDER,
-                                        efficiency_score, efficiency_tier, meals_per_dollar,
+from foodlens.functions.scoring import (EFFICIENCY_WEIGHTS, TIER_ORDER, meals_per_dollar,
                                         with_partner_scores)
 
 SCORED_PARTNER_COLUMNS = [
