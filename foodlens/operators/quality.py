@@ -43,24 +43,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct values of every column, plus distinct whole rows.
 
-    Columns are unpivoted to (column, text value) pairs and counted in one
-    aggregation, so a wide table costs one pass and repeated values collapse
-    map-side.
+    All columns are counted in one aggregation. Spark plans the per-column
+    distinct counts as one expanded aggregation that keeps each value in its
+    own type and collapses repeated values before the shuffle.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in df.columns])).alias("_pair")
-    per_value = (df.select(pairs).select("_pair.*")
-                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
-    per_column = per_value.groupBy("column_name").agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("nulls"),
-        F.count("value").alias("distinct_values"))
-    whole = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    cols = df.columns
+    stats = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
+                   *[F.countDistinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)])
+    per_column = stats.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                 (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
+                 F.col(f"_d{i}").alias("distinct_values"))
+        for i, c in enumerate(cols)])))
+    whole = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_values"))
-               .where(F.col("rows").isNotNull())
-               .select(F.lit("*").alias("column_name"), "rows", F.lit(0).cast("long").alias("nulls"),
-                       "distinct_values"))
+               .select(F.lit("*").alias("column_name"), F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+                       F.lit(0).cast("long").alias("nulls"), "distinct_values"))
     return (per_column.unionByName(whole)
             .select(F.lit(name).alias("table_name"), "column_name",
                     F.col("rows").cast("long").alias("rows"),
