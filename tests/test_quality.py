@@ -95,3 +95,15 @@ def test_zip_code_must_be_exactly_five_ascii_digits(spark):
     df = spark.createDataFrame([(c,) for c in codes], "zip_code string")
     got = [r.reason for r in df.select(quality.validation_reason(df).alias("reason")).collect()]
     assert got == ["valid"] + ["bad_zip"] * (len(codes) - 1)
+
+
+def test_profile_of_built_rows_with_nulls_repeats_and_an_empty_table(spark):
+    rows = [("a", 1.0), ("a", 1.0), (None, -0.0), ("A", 0.0), (" a", None)]
+    df = spark.createDataFrame(rows, "name string, value double")
+    got = {r.column_name: (r.rows, r.nulls, r.distinct_values)
+           for r in quality.profile_table("t", df).collect()}
+    assert got == {"name": (5, 1, 3), "value": (5, 1, 2), "*": (5, 0, 4)}
+    empty = spark.createDataFrame([], "name string, value double")
+    got = {r.column_name: (r.rows, r.nulls, r.distinct_values)
+           for r in quality.profile_table("t", empty).collect()}
+    assert got == {"name": (0, 0, 0), "value": (0, 0, 0), "*": (0, 0, 0)}
