@@ -54,3 +54,20 @@ def test_load_view_before_and_after_refresh(spark, scratch_dir):
     full = load_view(spark, store_root, "v_county_profile")
     assert full.columns == empty.columns
     assert full.count() == spark.read.parquet(f"{store_root}/tables/census.parquet").count()
+
+
+def test_year_extract_keeps_the_change_from_the_prior_december(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from foodlens.sources.schemas import UNEMPLOYMENT_MONTHLY
+
+    released = datetime(2024, 2, 1, tzinfo=timezone.utc)
+    rows = [("Veltmoor", 2022, 12, 4.0, 100, 96, 4, released),
+            ("Veltmoor", 2023, 1, 4.5, 100, 95, 5, released),
+            ("Veltmoor", 2023, 2, None, 100, None, None, released)]
+    feed = spark.createDataFrame(rows, UNEMPLOYMENT_MONTHLY)
+    path = store.export_unemployment_year(feed, f"{scratch_dir}/u2023", 2023)
+    back = spark.read.option("header", True).csv(path)
+    got = {int(r.month): r.mom_change for r in back.collect()}
+    assert set(got) == {1, 2}
+    assert float(got[1]) == 0.5 and got[2] is None
