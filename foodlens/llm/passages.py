@@ -108,11 +108,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     def shared_anchors(part: pa.Table) -> pa.Table:
         """Answer each block with those of its anchors that another block holds too."""
         own = [np.frombuffer(x, np.uint32) for x in part["codes"].to_pylist()]
-        found, times = np.unique(np.concatenate(own), return_counts=True)
-        found = found[times > 1]
+        _, code_of, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         bucket = part["bucket"][0].as_py()
-        hits = [x[np.isin(x, found)] for x in own]
-        return table([{"bucket": bucket, "block": b, "codes": x.tobytes()} for b, x in zip(part["block"].to_pylist(), hits) if len(x)],
+        shared = np.split(times[code_of] > 1, np.cumsum([len(x) for x in own])[:-1])
+        return table([{"bucket": bucket, "block": b, "codes": x[hit].tobytes()}
+                      for b, x, hit in zip(part["block"].to_pylist(), own, shared) if hit.any()],
                      bucket=pa.int64()).select(["bucket", "block", "codes"])
 
     def send_windows(part: pa.Table, shared: pa.Table) -> pa.Table:
