@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodlens.llm import language, near_copies, packing, passages, secrets
+from foodlens.llm import archives, byte_pairs, language, near_copies, packing, passages, phrases, search, secrets, url_filter
+from foodlens.session import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +29,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), end_id=2)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each document whose id is divisible by 50, by BM25 over all documents."""
+    return search.search(_documents(spark, folder), F.col("doc_id") % 50 == 0, k=10)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a network that has seen two thirds of the labels."""
     docs = _documents(spark, folder)
@@ -37,6 +43,26 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into packaged web archives and list the records read back from them."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return archives.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's address."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_filter.judge(pages).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and how near it is to those of an edited version and the next document."""
+    found = phrases.compare_with_next(_documents(spark, folder))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        "near_edited", "near_next")
+
+
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat 13-word passages of earlier ones, and a digest of the rest."""
     docs = _documents(spark, folder).select("doc_id", "text")
@@ -57,6 +83,15 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(listed("secrets")).alias("spans"))
 
 
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the bytes decoded from them, as digests."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode(_documents(spark, folder).select("doc_id", "text"), ranks)
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_copies_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the first document of its group of near copies."""
     found = near_copies.near_copy_groups(_documents(spark, folder), shingle=3, max_bits=2)
