@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodlens.functions.ranking import ordered_index
-from foodlens.llm.text_arrays import slices
+from foodlens.llm.text_arrays import ASCII_LOWER, slices, string_array, text_bytes
 from foodlens.llm.token_cache import TokenCache
 from foodlens.session import checkpoint_root
 
@@ -45,8 +45,8 @@ def token_ids(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray
     For tokenizers that drop white space and ignore the case of A-Z, so that
     a text's ids are those of its words.
     """
-    lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    words = pc.split_pattern_regex(lower, r"[ \t\n\v\f\r]+")
+    data, offsets = text_bytes(texts)
+    words = pc.split_pattern_regex(string_array(ASCII_LOWER[data], offsets), r"[ \t\n\v\f\r]+")
     flat = words.flatten()
     ids, lengths = _word_ids(definition)(flat)
     word_ends = np.append(0, np.cumsum(lengths))

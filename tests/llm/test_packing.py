@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,15 @@ def test_pieces_hold_every_id_once(spark):
     check(packing.pack(frame(spark, rows), PATH, 2).collect(), rows)
 
 
+def test_part_of_a_batch():
+    """Texts that are a slice of a longer array."""
+    with open(PATH, encoding="utf-8") as file:
+        definition = file.read()
+    texts = pa.array(["ÜBER x", "Ça VA", None, "ñ Ñ"])
+    ids, counts = packing.token_ids(texts[1:], definition, 2)
+    assert [packing.token_ids(pa.array([t]), definition, 2)[0].tolist() for t in ("Ça VA", None, "ñ Ñ")] == [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+
+
 def test_little_padding(spark):
     rng = random.Random(4)
     rows = [(k, "the " * int(rng.lognormvariate(6, 1)), None, None, None) for k in range(3000)]
