@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foodlens.llm import language, near_copies, packing, passages, secrets
 from foodlens.session import scratch_path
 
-LEAST_SCORE = 0.5
+LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
