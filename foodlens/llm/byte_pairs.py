@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,15 +73,25 @@ class BytePairs:
     """Encode and decode by one vocabulary."""
 
     def __init__(self, ranks: bytes):
+        self.vocabulary = read_ranks(ranks)
+        self.split = regex.compile(SPLIT)
+        self.bytes = np.frombuffer(b"".join(self.vocabulary), np.uint8)
+        self.ends = np.append(0, np.cumsum([len(p) for p in self.vocabulary]))
+
+    # Workers that only decode never make these.
+    @cached_property
+    def model(self):
         from sentencepiece import SentencePieceProcessor
 
-        vocabulary = read_ranks(ranks)
-        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
-        self.whole = {p: rank for rank, p in enumerate(vocabulary)}
-        self.split = regex.compile(SPLIT)
-        self.cache = TokenCache(self.encode_many)
-        self.bytes = np.frombuffer(b"".join(vocabulary), np.uint8)
-        self.ends = np.append(0, np.cumsum([len(p) for p in vocabulary]))
+        return SentencePieceProcessor(model_proto=sentencepiece_model(self.vocabulary))
+
+    @cached_property
+    def whole(self) -> dict[bytes, int]:
+        return {p: rank for rank, p in enumerate(self.vocabulary)}
+
+    @cached_property
+    def cache(self) -> TokenCache:
+        return TokenCache(self.encode_many, most=400_000)
 
     def encode_many(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text. A cut that is in the vocabulary as a whole is one id, reachable by merges or not."""
