@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodlens.functions.ranking import ordered_index
-from foodlens.llm.text_arrays import ASCII_LOWER, slices, string_array, text_bytes
+from foodlens.llm.text_arrays import ASCII_LOWER, BLOCK_BYTES, slices, string_array, text_bytes
 from foodlens.llm.token_cache import TokenCache
 from foodlens.session import checkpoint_root
 
@@ -159,7 +159,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, 2 * BLOCK_BYTES):
                 ids, counts = token_ids(part[text_col], definition.value, end_id)
                 pieces = -(-counts // length)
                 doc = np.repeat(np.arange(len(counts)), pieces)

@@ -106,7 +106,7 @@ def edited(text: str, after: str) -> str:
     return text[:len(text) - quarter] + after[:quarter]
 
 
-def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
+def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Fingerprint every text and its edited version, and compare both and the next document.
 
     The next document is that of the next larger id, and the first one after

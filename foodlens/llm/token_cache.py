@@ -14,6 +14,9 @@ import pyarrow as pa
 
 from foodlens.llm.text_arrays import ragged
 
+# A tokenizer's results take far more memory than their ids.
+_AT_ONCE = 4096
+
 
 class TokenCache:
     """``encode`` turns a list of strings into a list of ids each; ``most`` bounds the strings remembered."""
@@ -47,8 +50,9 @@ class TokenCache:
         distinct = coded.dictionary.to_pylist()
         if len(self.slots) + len(distinct) > self.most:
             self.forget()
-        if new := [x for x in distinct if x not in self.slots]:
-            self._remember(new)
+        new = [x for x in distinct if x not in self.slots]
+        for k in range(0, len(new), _AT_ONCE):
+            self._remember(new[k:k + _AT_ONCE])
         slot = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))[coded.indices.to_numpy()]
         lengths = self.ends[slot + 1] - self.ends[slot]
         return self.ids[ragged(self.ends[slot], lengths)], lengths
