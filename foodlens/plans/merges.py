@@ -49,17 +49,17 @@ def release_batches(df: DataFrame, ts: str) -> list[tuple[int, DataFrame]]:
 
 
 def merge_unemployment_releases(spark: SparkSession, store: str, batch: DataFrame,
-                                version: int | None = None) -> int:
+                                made: list[int] | None = None) -> int:
     """Upsert one batch of unemployment releases (newest release per county-month wins)."""
     return merge_batch(spark, store, batch.select(*UNEMPLOYMENT_MONTHLY.fieldNames()),
-                       MONTH_KEY, "released_at", version)
+                       MONTH_KEY, "released_at", made)
 
 
 def merge_partner_submissions(spark: SparkSession, store: str, batch: DataFrame,
-                              version: int | None = None) -> int:
+                              made: list[int] | None = None) -> int:
     """Upsert one batch of partner submissions (latest submission per partner wins)."""
     return merge_batch(spark, store, batch.select(*PARTNER_ORGS.fieldNames()),
-                       ["partner_id"], "submitted_at", version)
+                       ["partner_id"], "submitted_at", made)
 
 
 def current_unemployment(spark: SparkSession, store: str) -> DataFrame:
@@ -73,16 +73,19 @@ def current_partner_table(spark: SparkSession, store: str) -> DataFrame:
 def unemployment_release_merge(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Merge the feed into ``store`` one release year at a time; return the stored series.
 
-    Batch ``i`` (1-based, oldest year first) becomes snapshot ``i``, so
-    running the job again over the same feed rewrites identical snapshots.
+    The store may hold earlier feeds: rows are added to it, and a row that is
+    older than the stored one changes nothing. The run leaves its latest two
+    snapshots.
     """
-    for i, (_, batch) in enumerate(release_batches(feed, "released_at"), start=1):
-        merge_unemployment_releases(spark, store, batch, version=i)
+    made: list[int] = []
+    for _, batch in release_batches(feed, "released_at"):
+        merge_unemployment_releases(spark, store, batch, made)
     return current_unemployment(spark, store)
 
 
 def partner_current(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Merge partner submissions into ``store`` one submission year at a time."""
-    for i, (_, batch) in enumerate(release_batches(feed, "submitted_at"), start=1):
-        merge_partner_submissions(spark, store, batch, version=i)
+    made: list[int] = []
+    for _, batch in release_batches(feed, "submitted_at"):
+        merge_partner_submissions(spark, store, batch, made)
     return current_partner_table(spark, store)

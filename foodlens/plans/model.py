@@ -25,6 +25,7 @@ from foodlens.functions.numeric import round_half_up
 from foodlens.functions.ranking import ntile, ordered_index
 from foodlens.functions.scoring import predicted_risk_label
 from foodlens.functions.sql import SCORED_ZIPS_SQL
+from foodlens.sources.tables import export_csv
 
 # Model inputs, in the order the forest sees them.
 FEATURES = ("poverty_rate", "unemployment_rate", "food_desert_score", "snap_participation_rate",
@@ -33,6 +34,8 @@ LABEL = "risk_score"
 
 # Forest settings: trees, depth, rows per leaf, seed.
 TREES, MAX_DEPTH, MIN_LEAF, SEED = 200, 8, 2, 42
+# Forests fitted at the same time, which a driver of 1 GB can hold.
+CONCURRENT_FITS = 2
 
 METRICS_SCHEMA = StructType([
     StructField("model", StringType()), StructField("n_estimators", LongType()),
@@ -111,14 +114,13 @@ def regression_stats(scored: DataFrame, label: str = LABEL, prediction: str = "p
     return stats.select("n", "mae", r2.alias("r2"))
 
 
-def cross_validate(rows: DataFrame, folds: int = 5, parallelism: int | None = None,
+def cross_validate(rows: DataFrame, folds: int = 5, parallelism: int = CONCURRENT_FITS,
                    **settings) -> DataFrame:
     """R-squared of each of ``folds`` contiguous folds in ZIP-code order, one refit each.
 
-    The refits are independent Spark jobs; up to ``parallelism`` of them
-    (all folds by default) are submitted at once, as Spark ML's own
-    cross-validator does, so small fits share the cluster instead of
-    queueing.
+    The refits are independent Spark jobs; up to ``parallelism`` of them are
+    submitted at once, so small fits share the cluster instead of queueing.
+    Each running fit takes memory on the driver.
     """
     assigned = ntile(rows, folds, [F.col("zip_code").asc()], "fold").persist()
 
@@ -128,7 +130,7 @@ def cross_validate(rows: DataFrame, folds: int = 5, parallelism: int | None = No
         stats = regression_stats(predict(model, held)).collect()[0]
         return fold, int(stats["n"]), stats["r2"]
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism or folds)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, range(1, folds + 1)))
     assigned.unpersist()
     return rows.sparkSession.createDataFrame(results, FOLD_SCHEMA)
@@ -201,17 +203,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def model_report(scored_zips: DataFrame, **settings) -> tuple[DataFrame, PipelineModel]:
+def model_report(scored_zips: DataFrame, parallelism: int = CONCURRENT_FITS, **settings) -> tuple[DataFrame, PipelineModel]:
     """Split, fit, evaluate on the holdout, cross-validate and read the importances.
 
-    The holdout fit and the fold refits run side by side. Returns the one-row metrics record (``METRICS_SCHEMA``) and the fitted
-    model; nothing is written.
+    At most ``parallelism`` forests are fitted at once. Returns the one-row
+    metrics record (``METRICS_SCHEMA``) and the fitted model; nothing is written.
     """
     spark = scored_zips.sparkSession
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        cv_job = pool.submit(cross_validate, model_rows(training_frame(scored_zips)), **settings)
-        split, model = fit_holdout(scored_zips, **settings)
-        folds = cv_job.result()
+    split, model = fit_holdout(scored_zips, **settings)
+    folds = cross_validate(model_rows(training_frame(scored_zips)), parallelism=parallelism, **settings)
     holdout = holdout_metrics(predict(model, split.where(F.col("split") == "test"))).collect()[0]
     n_train = split.where(F.col("split") == "train").count()
     cv = folds.agg(round_half_up(F.avg("r2"), 4).alias("m"),
@@ -224,7 +224,8 @@ def model_report(scored_zips: DataFrame, **settings) -> tuple[DataFrame, Pipelin
     return spark.createDataFrame(record, METRICS_SCHEMA), model
 
 
-def risk_model_run(spark: SparkSession, zips_path: str, out_root: str, **settings) -> DataFrame | None:
+def risk_model_run(spark: SparkSession, zips_path: str, out_root: str, parallelism: int = CONCURRENT_FITS,
+                   **settings) -> DataFrame | None:
     """Train, evaluate, score and persist; return the one-row metrics record.
 
     Returns None without writing anything when the stored ZIP table at
@@ -236,20 +237,11 @@ def risk_model_run(spark: SparkSession, zips_path: str, out_root: str, **setting
         return None
     root = out_root.rstrip("/")
     stored = spark.read.parquet(zips_path)
-    metrics, model = model_report(stored, **settings)
+    metrics, model = model_report(stored, parallelism, **settings)
 
     save_model(model, f"{root}/model")
-    reloaded = load_model(spark, f"{root}/model")
-    predictions = score_zips(model, stored)
-    again = score_zips(reloaded, stored)
-    differ = (predictions.alias("a").join(again.alias("b"), "zip_code")
-              .where(~F.col("a.predicted_risk_score").eqNullSafe(F.col("b.predicted_risk_score")))
-              .count())
-    if differ:
-        raise RuntimeError(f"reloaded model predicts differently for {differ} ZIPs")
-    predictions.write.mode("overwrite").parquet(f"{root}/zip_predictions.parquet")
+    score_zips(model, stored).write.mode("overwrite").parquet(f"{root}/zip_predictions.parquet")
     written = spark.read.parquet(f"{root}/zip_predictions.parquet")
-    (written.write.mode("overwrite").option("header", True).option("nullValue", "")
-            .csv(f"{root}/extracts/zip_predictions"))
+    export_csv(written, f"{root}/extracts/zip_predictions")
     write_metrics(metrics, f"{root}/metrics")
     return spark.read.schema(METRICS_SCHEMA).json(f"{root}/metrics")

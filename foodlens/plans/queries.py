@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foodlens.operators import counties, insecurity, partners, quality, unemployment, zips
+from foodlens.operators import REPORT_YEAR, counties, insecurity, partners, quality, unemployment, zips
 from foodlens.plans import merges, model, scorecard, store
 from foodlens.session import scratch_path
-from foodlens.sources.tables import read_inputs
+from foodlens.sources.tables import read_csv, read_inputs
 from foodlens.streaming import jobs
 
 
@@ -74,7 +74,11 @@ def unemployment_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unemployment_year_extract(spark: SparkSession, root: str) -> DataFrame:
-    return unemployment.unemployment_year_extract(_inputs(spark, root).unemployment)
+    """Write the CSV extract of the year into a new folder; return its rows as written."""
+    feed = _inputs(spark, root).unemployment
+    path = store.export_unemployment_year(feed, f"{scratch_path(spark, 'extracts')}/unemployment_{REPORT_YEAR}")
+    written = read_csv(spark, path, unemployment.unemployment_year_extract(feed).schema)
+    return written.orderBy("county_name", "month")
 
 
 def unemployment_spikes(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _store_exists(spark: SparkSession, store_root: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in STORED_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(f"{store_root.rstrip('/')}/tables", name))
+        path = jvm.org.apache.hadoop.fs.Path(table_path(f"{store_root.rstrip('/')}/tables", name), "_SUCCESS")
         if not path.getFileSystem(conf).exists(path):
             return False
     return True
@@ -66,8 +66,8 @@ def _store_exists(spark: SparkSession, store_root: str) -> bool:
 def load_view(spark: SparkSession, store_root: str, name: str, year: int = REPORT_YEAR) -> DataFrame:
     """One published view over the stored tables, kept in memory for repeated use.
 
-    When the store has not been written yet the view is empty, with the
-    columns it would have.
+    Until a first refresh has written every stored table the view is empty,
+    with the columns it would have.
     """
     if _store_exists(spark, store_root):
         tables = read_store(spark, store_root)

@@ -55,14 +55,3 @@ INPUT_SCHEMAS = {
     "zip_indicators": ZIP_INDICATORS,
     "partner_orgs": PARTNER_ORGS,
 }
-
-# Key columns that identify one logical row of each feed. Rows that agree on
-# these are exact copies (census and food access carry one row per county).
-ROW_KEYS = {
-    "county_census": ["county_name"],
-    "food_access": ["county_name"],
-    "unemployment_monthly": ["county_name", "year", "month", "released_at"],
-    "insecurity_yearly": ["county_name", "year"],
-    "zip_indicators": ["zip_code"],
-    "partner_orgs": ["partner_id", "submitted_at"],
-}

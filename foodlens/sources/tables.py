@@ -78,22 +78,16 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+# Spaces at either end stay, and a quote inside a field is doubled, as reporting tools expect.
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a headered CSV extract (a folder of part files), nulls as empty fields."""
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("nullValue", "")
-       .option("emptyValue", "")
-       .csv(path))
+    df.write.mode("overwrite").options(**_CSV, nullValue="", emptyValue="").csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an extract back with its schema (so ZIP codes keep leading zeros)."""
-    return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def write_json(df: DataFrame, path: str) -> str:
-    """Write records as JSON lines, replacing any earlier output."""
-    df.write.mode("overwrite").json(path)
-    return path
+    return spark.read.schema(schema).options(**_CSV, multiLine=True).csv(path)

@@ -3,11 +3,10 @@
 Each merge writes a complete new snapshot ``<store>/version=<n>`` holding
 the newest row per key of the previous snapshot and the batch. Spark marks a
 finished write with ``_SUCCESS``; readers take the highest finished
-snapshot, so a merge stopped midway is never visible. Merging is
-idempotent: a snapshot is computed only from the batch and the latest
-finished snapshot *before* its number, so replaying a batch under the same
-number rewrites the same rows, and merging the same rows again changes
-nothing because the newest row per key wins.
+snapshot, so a merge stopped midway is never visible. A snapshot is never
+written twice: every merge takes the next free number and starts from the
+latest finished snapshot. Merging the same rows again, or older ones, changes
+nothing, because the newest row per key wins.
 """
 
 from __future__ import annotations
@@ -28,19 +27,29 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def finished_versions(spark: SparkSession, store: str) -> list[int]:
-    """Numbers of the snapshots whose write finished, ascending."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, in any file system that Spark reads."""
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
+    """Every snapshot's number, and whether its write finished."""
     fs, root = _fs(spark, store)
     if not fs.exists(root):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
         match = _VERSION.match(status.getPath().getName())
         if match and status.isDirectory():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(match.group(1)))
-    return sorted(found)
+            found[int(match.group(1))] = fs.exists(marker)
+    return found
+
+
+def finished_versions(spark: SparkSession, store: str) -> list[int]:
+    """Numbers of the snapshots whose write finished, ascending."""
+    return sorted(number for number, finished in _versions(spark, store).items() if finished)
 
 
 def version_path(store: str, version: int) -> str:
@@ -60,21 +69,25 @@ def read_current(spark: SparkSession, store: str, schema: StructType) -> DataFra
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, keys: list[str], order: str,
-                version: int | None = None) -> int:
-    """Upsert ``batch`` into the store as snapshot ``version`` and return its number.
+                made: list[int] | None = None) -> int:
+    """Upsert ``batch`` into the store as a new snapshot and return its number.
+
+    Per key the row with the greatest ``order`` value wins; rows that tie on
+    keys and order must be copies.
 
-    Without ``version`` the next number after the latest finished snapshot
-    is used. Per key the row with the greatest ``order`` value wins; rows
-    that tie on keys and order must be copies.
+    ``made`` lists the snapshots that one run has written so far. The new one
+    is added to it, and of those listed all but the latest two are removed.
+    Snapshots of other runs are never touched.
     """
     done = finished_versions(spark, store)
-    if version is None:
-        version = (done[-1] + 1) if done else 1
-    earlier = [v for v in done if v < version]
     rows = batch
-    if earlier:
-        base = read_version(spark, store, earlier[-1], batch.schema).select(*batch.columns)
-        rows = base.unionByName(batch)
-    merged = latest_per_key(rows, keys, order)
-    merged.write.mode("overwrite").parquet(version_path(store, version))
+    if done:
+        rows = read_version(spark, store, done[-1], batch.schema).select(*batch.columns).unionByName(batch)
+    version = max(_versions(spark, store), default=0) + 1
+    latest_per_key(rows, keys, order).write.parquet(version_path(store, version))
+    if made is not None:
+        made.append(version)
+        while len(made) > 2:
+            fs, path = _fs(spark, version_path(store, made.pop(0)))
+            fs.delete(path, True)
     return version

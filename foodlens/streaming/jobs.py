@@ -12,7 +12,7 @@ from foodlens.functions.current import MONTH_KEY
 from foodlens.functions.sql import CURRENT_PARTNERS_SQL
 from foodlens.plans.merges import UNEMPLOYMENT_RELEASE_MERGE_SQL
 from foodlens.sources.schemas import PARTNER_ORGS, UNEMPLOYMENT_MONTHLY
-from foodlens.sources.upsert import merge_batch, read_current
+from foodlens.sources.upsert import is_folder, merge_batch, read_current
 
 RELEASE_COUNT_SCHEMA = StructType([
     StructField("county_name", StringType()), StructField("year", LongType()),
@@ -50,11 +50,16 @@ FILES_PER_BATCH = 100
 
 def feed_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str,
                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read the Parquet files of one feed in ``folder`` as a stream, oldest files first."""
-    return (spark.readStream.schema(schema)
-                 .option("pathGlobFilter", file_glob)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(folder))
+    """Read the Parquet files of one feed in ``folder`` as a stream, oldest files first.
+
+    ``file_glob`` names the feed's files, or the folder of part files that
+    holds the feed.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{folder.rstrip('/')}/{file_glob}"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def _latest_struct(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -67,9 +72,10 @@ def _latest_struct(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
 def _run(changes: DataFrame, store: str, keys: list[str], order: str, checkpoint: str,
          columns: list[str]) -> None:
     spark = changes.sparkSession
+    made: list[int] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, store, batch.select(*columns), keys, order, version=batch_id + 1)
+        merge_batch(spark, store, batch.select(*columns), keys, order, made)
 
     query = (changes.writeStream.outputMode("update")
                     .foreachBatch(upsert)

@@ -1,12 +1,15 @@
 """The store refresh: six tables, six views, five extracts, same outputs on a rerun."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_months
+from foodlens.operators import unemployment
 from foodlens.operators import zips as zi
-from foodlens.plans import store
+from foodlens.plans import queries, store
 from foodlens.plans.views import VIEW_NAMES
-from foodlens.sources.tables import read_csv, read_inputs
+from foodlens.sources.tables import export_csv, read_csv, read_inputs
 from tests.conftest import data_root
 
 ZIP_RISK_CSV = ("zip_code string, county string, latitude double, longitude double, poverty_rate double, "
@@ -71,3 +74,30 @@ def test_year_extract_keeps_the_change_from_the_prior_december(spark, scratch_di
     got = {int(r.month): r.mom_change for r in back.collect()}
     assert set(got) == {1, 2}
     assert float(got[1]) == 0.5 and got[2] is None
+
+
+def test_extracts_keep_the_text(spark, scratch_dir):
+    """Invented names with spaces, quotes, commas, line breaks and backslashes."""
+    rows = [(1, "  Pantry "), (2, 'The "Good" one, Inc.'), (3, "two\nlines"), (4, "a\\b\\"), (5, None), (6, 'ends with "')]
+    df = spark.createDataFrame(rows, "id int, name string")
+    assert sorted(map(tuple, read_csv(spark, export_csv(df, f"{scratch_dir}/x"), df.schema).collect())) == rows
+
+
+def test_partner_extract_equals_its_view(spark, scratch_dir):
+    store.refresh(spark, f"{data_root()}/odd", f"{scratch_dir}/s")
+    view = spark.table("v_partner_efficiency")
+    written = read_csv(spark, store.extract_path(f"{scratch_dir}/s", "partner_efficiency"), view.schema)
+    assert written.exceptAll(view).count() == view.exceptAll(written).count() == 0
+
+
+def test_year_extract_report_writes_and_returns_its_rows(spark):
+    got = queries.unemployment_year_extract(spark, f"{data_root()}/odd")
+    want = unemployment.unemployment_year_extract(read_inputs(spark, f"{data_root()}/odd").unemployment)
+    assert got.inputFiles() and got.inputFiles()[0].endswith(".csv")
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_view_of_a_refresh_stopped_midway_is_empty(spark, scratch_dir):
+    for name in store.STORED_TABLES:
+        os.makedirs(f"{scratch_dir}/tables/{name}.parquet/_temporary")
+    assert store.load_view(spark, scratch_dir, "v_partner_efficiency").count() == 0

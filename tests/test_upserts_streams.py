@@ -4,10 +4,11 @@ idempotent reruns, and restarts that lose or double nothing."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_months, current_partners
-from foodlens.plans import merges
+from foodlens.plans import merges, queries
 from foodlens.sources.schemas import UNEMPLOYMENT_MONTHLY
 from foodlens.sources.tables import read_inputs
 from foodlens.sources.upsert import finished_versions, read_current, version_path
@@ -24,9 +25,8 @@ def test_release_merge_equals_current_months_and_reruns(spark, scratch_dir):
     store = f"{scratch_dir}/store"
     first = _rows(merges.unemployment_release_merge(spark, feed, store))
     assert first == _rows(current_months(feed))
-    versions = finished_versions(spark, store)
+    assert len(finished_versions(spark, store)) == 2
     assert _rows(merges.unemployment_release_merge(spark, feed, store)) == first
-    assert finished_versions(spark, store) == versions
     # Merging the newest batch once more as a new snapshot changes nothing.
     last_year = merges.release_batches(feed, "released_at")[-1][1]
     merges.merge_unemployment_releases(spark, store, last_year)
@@ -37,18 +37,39 @@ def test_stopped_merge_is_invisible_and_redone(spark, scratch_dir):
     feed = read_inputs(spark, f"{data_root()}/odd").unemployment
     store = f"{scratch_dir}/store"
     batches = merges.release_batches(feed, "released_at")
-    for i, (_, batch) in enumerate(batches[:2], start=1):
-        merges.merge_unemployment_releases(spark, store, batch, version=i)
+    for _, batch in batches[:2]:
+        merges.merge_unemployment_releases(spark, store, batch)
     before = _rows(merges.current_unemployment(spark, store))
     # A stopped third merge: files written, no _SUCCESS marker (made up by this test).
     batches[2][1].write.parquet(version_path(store, 3))
     os.remove(os.path.join(version_path(store, 3), "_SUCCESS"))
     assert _rows(merges.current_unemployment(spark, store)) == before
-    for i, (_, batch) in enumerate(batches, start=1):
-        merges.merge_unemployment_releases(spark, store, batch, version=i)
+    for _, batch in batches:
+        merges.merge_unemployment_releases(spark, store, batch)
     assert _rows(merges.current_unemployment(spark, store)) == _rows(current_months(feed))
 
 
+def test_a_later_feed_joins_an_existing_store(spark, scratch_dir):
+    """A second feed that holds only newer releases, then the first one again."""
+    feed = read_inputs(spark, f"{data_root()}/odd").unemployment
+    early, late = feed.where("released_at < '2022-01-01'"), feed.where("released_at >= '2022-01-01'")
+    store = f"{scratch_dir}/store"
+    merges.unemployment_release_merge(spark, early, store)
+    both = _rows(merges.unemployment_release_merge(spark, late, store))
+    assert both == _rows(current_months(feed))
+    assert _rows(merges.unemployment_release_merge(spark, early, store)) == both
+
+
+@pytest.mark.parametrize("job, feed", [("unemployment_stream_current", "unemployment_monthly"),
+                                       ("release_volume_stream", "unemployment_monthly"),
+                                       ("partner_submission_stream", "partner_orgs")])
+def test_streams_read_a_feed_stored_as_file_or_folder(spark, scratch_dir, job, feed):
+    source = f"{data_root()}/sf0.001"
+    spark.read.parquet(f"{source}/{feed}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{feed}.parquet")
+    from_file = sorted(map(str, getattr(queries, job)(spark, source).collect()))
+    assert from_file and sorted(map(str, getattr(queries, job)(spark, scratch_dir).collect())) == from_file
+
+
 def test_partner_current_keeps_latest_submission(spark, scratch_dir):
     feed = read_inputs(spark, f"{data_root()}/odd").partners
     got = merges.partner_current(spark, feed, f"{scratch_dir}/store")
@@ -127,9 +148,9 @@ def test_older_row_in_a_later_batch_does_not_win(spark, scratch_dir):
     store = f"{scratch_dir}/partners"
     newer = spark.createDataFrame([row(1, 500, 20), row(2, 70, 5), row(2, 70, 5)], PARTNER_ORGS)
     older = spark.createDataFrame([row(1, 100, 10), row(3, 9, 1, name=" Café ")], PARTNER_ORGS)
-    merge_batch(spark, store, newer, ["partner_id"], "submitted_at", version=1)
-    merge_batch(spark, store, older, ["partner_id"], "submitted_at", version=2)
-    merge_batch(spark, store, older, ["partner_id"], "submitted_at", version=2)
+    merge_batch(spark, store, newer, ["partner_id"], "submitted_at")
+    merge_batch(spark, store, older, ["partner_id"], "submitted_at")
+    merge_batch(spark, store, older, ["partner_id"], "submitted_at")
     got = {r.partner_id: (r.annual_meals_delivered, r.partner_name)
            for r in read_current(spark, store, PARTNER_ORGS).collect()}
     assert got == {1: (500, "Pantry"), 2: (70, "Pantry"), 3: (9, " Café ")}
