@@ -125,12 +125,13 @@ def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25,
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     total, mean = corpus["docs"], max(corpus["words"] / corpus["docs"], 1e-9)
     rarity = F.log(1 + (F.lit(total) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
+    blocks = texts.filter("asks").count() // query_block + 1
     asked = texts.filter("asks").select("id", "text").mapInArrow(ask, "query_id long, term long, times long").distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("weight")), "term")
     asked = (asked.join(known.filter("term is not null").select("term", rarity.alias("weight")), "term")
              .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= query_terms)
              .groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
-             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(total // query_block + 1))).checkpoint())
+             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).checkpoint())
     parts = [_search_block(texts, asked.filter(F.col("block") == r["block"]), mean, k) for r in asked.select("block").distinct().orderBy("block").collect()]
     if not parts:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
