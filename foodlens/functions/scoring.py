@@ -54,9 +54,9 @@ def risk_score(poverty="poverty_rate", unemployment="unemployment_rate",
     return ((a + b) + c) + d
 
 
-def with_risk_score(zips: DataFrame, weights=RISK_WEIGHTS, name="raw_risk_score") -> DataFrame:
+def with_risk_score(zips: DataFrame, weights=RISK_WEIGHTS, name="raw_risk_score", digits: int = 2) -> DataFrame:
     """Add ``raw_risk_score`` = the risk score rounded to 2 decimals."""
-    return zips.withColumn(name, round_half_up(risk_score(weights=weights), 2))
+    return zips.withColumn(name, round_half_up(risk_score(weights=weights), digits))
 
 
 def meals_per_dollar(meals="annual_meals_delivered", budget="annual_budget_usd") -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodlens.functions.current import distinct_insecurity
+from foodlens.functions.current import distinct_by_key, distinct_insecurity
 from foodlens.functions.numeric import round_half_up
 from foodlens.functions.ranking import competition_rank
 from foodlens.functions.sql import DISTINCT_INSECURITY_SQL, sql_round
@@ -14,6 +15,10 @@ from foodlens.operators import BASE_YEAR, FOCUS_COUNTIES, REPORT_YEAR
 
 
 
+# What may drive food insecurity in a county.
+DRIVERS = ("poverty_rate", "median_income", "snap_participation_rate", "unemployment_rate")
+
+
 def _by_county_year():
     return Window.partitionBy("county_name").orderBy("year")
 
@@ -96,6 +101,48 @@ def child_adult_gap(insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame
                   .orderBy(F.col("child_adult_gap").desc(), "county_name"))
 
 
+def county_meal_gap_trend(insecurity: DataFrame) -> DataFrame:
+    """Each county-year's stored meal gap and insecure population with the change
+    from the county's previous existing year."""
+    count, gap = F.col("insecurity_count"), F.col("meal_gap_millions")
+    return distinct_insecurity(insecurity).select(
+        "county_name", "year", count, (count - F.lag(count).over(_by_county_year())).alias("insecurity_count_change"),
+        gap, round_half_up(gap - F.lag(gap).over(_by_county_year()), 3).alias("meal_gap_change"))
+
+
+def insecurity_drivers(insecurity: DataFrame, census_by_year: DataFrame, unemployment_means: DataFrame) -> DataFrame:
+    """How far food insecurity goes with each driver, the others held, over all years.
+
+    Least squares with an intercept for each year, which equals a fit on the
+    differences from the year's means: only the covariances within the years,
+    a few numbers, leave the cluster. Coefficients are NULL where the drivers
+    don't determine them.
+    """
+    names = ["insecurity_rate", *DRIVERS]
+    rows = (distinct_insecurity(insecurity).select("county_name", "year", "insecurity_rate")
+            .join(distinct_by_key(census_by_year, ["county_name", "year"]), ["county_name", "year"])
+            .join(unemployment_means.select("county_name", "year", F.col("mean_rate").alias("unemployment_rate")), ["county_name", "year"])
+            .select("year", *[F.col(c).cast("double").alias(c) for c in names]).dropna())
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    by_year = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"), *[F.covar_pop(a, b).alias(f"{a}*{b}") for a, b in pairs])
+    within = by_year.agg(*[F.sum(F.col("n") * F.col(f"`{a}*{b}`")).alias(f"{a}*{b}") for a, b in pairs]).first()
+    total = rows.agg(F.count(F.lit(1)).alias("n"), *[F.stddev_pop(c).alias(c) for c in names]).first()
+    products = np.zeros((len(names), len(names)))
+    for a, b in pairs:
+        i, j = names.index(a), names.index(b)
+        products[i, j] = products[j, i] = within[f"{a}*{b}"] or 0.0
+    coefficients = [None] * len(DRIVERS)
+    scale = np.sqrt(np.diag(products)[1:])
+    if (scale > 0).all():
+        # In units of their own spread, so that the drivers' units don't matter.
+        alike = products[1:, 1:] / np.outer(scale, scale)
+        if np.linalg.matrix_rank(alike, tol=1e-10, hermitian=True) == len(DRIVERS):
+            coefficients = (np.linalg.solve(alike, products[1:, 0] / scale) / scale).tolist()
+    spread = total["insecurity_rate"]
+    found = [(name, c, c * total[name] / spread if c is not None and spread else None, total["n"]) for name, c in zip(DRIVERS, coefficients)]
+    return insecurity.sparkSession.createDataFrame(found, "driver string, coefficient double, standardized double, county_years bigint")
+
+
 def trend_series(insecurity: DataFrame, counties=FOCUS_COUNTIES) -> DataFrame:
     """Yearly series of the chosen counties, every year kept."""
     return (distinct_insecurity(insecurity)

@@ -5,6 +5,8 @@ Every report works on current partners: per partner the latest submission.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,21 @@ def partner_efficiency(partners: DataFrame) -> DataFrame:
         "geographic_reach_score", "composite_efficiency_score", "efficiency_tier")
 
 
+def partner_resubmission_changes(partners: DataFrame) -> DataFrame:
+    """Partners whose last submission differs from the first in budget, meals, people
+    served or volunteers, with both values; submissions between them only count."""
+    names = {"annual_budget_usd": "budget_usd", "annual_meals_delivered": "meals_delivered",
+             "population_served": "population_served", "volunteers": "volunteers"}
+    row = F.struct("submitted_at", "partner_name", *names)
+    both = partners.groupBy("partner_id").agg(F.min_by(row, "submitted_at").alias("first"), F.max_by(row, "submitted_at").alias("last"),
+                                              F.count_distinct("submitted_at").alias("submissions"))
+    changed = reduce(lambda a, b: a | b, [~F.col(f"first.{c}").eqNullSafe(F.col(f"last.{c}")) for c in names])
+    return both.where(changed).select(
+        "partner_id", "last.partner_name", "submissions", F.col("first.submitted_at").alias("first_submitted_at"),
+        F.col("last.submitted_at").alias("last_submitted_at"),
+        *[F.col(f"{end}.{c}").alias(f"{end}_{name}") for c, name in names.items() for end in ("first", "last")])
+
+
 def county_partner_ranking(partners: DataFrame, county: str = "Veltmoor") -> DataFrame:
     """One county's current partners ranked by composite score (gaps after ties)."""
     rows = scored_partners(partners).where(F.col("county") == F.lit(county))

@@ -181,7 +181,8 @@ def casefold(values: pd.Series) -> pd.Series:
     return values.str.casefold()
 
 
-def _normalized(c: Column) -> Column:
+def normalized_name(c: Column) -> Column:
+    """A name without outer spaces and case."""
     return casefold(F.trim(c))
 
 
@@ -189,7 +190,7 @@ def orphan_county_references(census: DataFrame, tables: dict[str, DataFrame]) ->
     """County names in other tables that match no census name exactly, with the
     census name they match after trimming spaces and case folding."""
     names = census.select("county_name").where(F.col("county_name").isNotNull()).distinct()
-    by_norm = (names.select(_normalized(F.col("county_name")).alias("_norm"), "county_name")
+    by_norm = (names.select(normalized_name(F.col("county_name")).alias("_norm"), "county_name")
                     .groupBy("_norm").agg(F.min("county_name").alias("normalized_match")))
     found = []
     for name, column in COUNTY_COLUMNS.items():
@@ -200,7 +201,7 @@ def orphan_county_references(census: DataFrame, tables: dict[str, DataFrame]) ->
                   .agg(F.count(F.lit(1)).alias("rows")))
         orphans = values.join(names, values["county_value"] == names["county_name"], "left_anti")
         found.append(orphans.select(F.lit(name).alias("table_name"), "county_value", "rows"))
-    orphans = _union(found).withColumn("_norm", _normalized(F.col("county_value")))
+    orphans = _union(found).withColumn("_norm", normalized_name(F.col("county_value")))
     return (orphans.join(by_norm, "_norm", "left")
                    .select("table_name", "county_value", F.col("rows").cast("long").alias("rows"),
                            "normalized_match"))

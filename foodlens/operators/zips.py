@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodlens.functions.current import current_partners, distinct_zips
+from foodlens.functions.current import current_partners, distinct_by_key, distinct_zips
+from foodlens.functions.numeric import round_half_up
 from foodlens.functions.sql import CURRENT_PARTNERS_SQL, SCORED_PARTNERS_SQL, SCORED_ZIPS_SQL, ZIP_RISK_SQL
 from foodlens.functions.ranking import ntile
 from foodlens.functions.scoring import (RISK_WEIGHTS, quartile_label, risk_band, risk_terms,
@@ -41,6 +42,31 @@ def zip_risk_quartiles(zips: DataFrame) -> DataFrame:
             .orderBy(*_riskiest_first()))
 
 
+def yearly_scores(yearly: DataFrame) -> DataFrame:
+    """Distinct ZIP-year rows with ``risk_score`` in full (4 decimals)."""
+    return with_risk_score(distinct_by_key(yearly, ["zip_code", "year"]), name="risk_score", digits=4)
+
+
+def zip_risk_trend(yearly: DataFrame) -> DataFrame:
+    """Each ZIP's score by year, its change from the previous existing year and its
+    rank among the ZIPs of the year.
+
+    Ranks count rows per different score first: a year has few of those,
+    however many ZIPs it holds.
+    """
+    scored = yearly_scores(yearly).select("zip_code", "year", "risk_score")
+    score = F.col("risk_score")
+    before = (Window.partitionBy("year").orderBy(score.desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (scored.groupBy("year", "risk_score").agg(F.count(F.lit(1)).alias("_rows"))
+             .select(F.col("year").alias("_year"), score.alias("_score"),
+                     (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).alias("risk_rank")))
+    change = round_half_up(score - F.lag(score).over(Window.partitionBy("zip_code").orderBy("year")), 4)
+    return (scored.withColumn("risk_change", change)
+            .join(ranks, (F.col("year") == F.col("_year")) & score.eqNullSafe(F.col("_score")))
+            .select("zip_code", "year", "risk_score", "risk_change", "risk_rank"))
+
+
 def county_zip_risk(zips: DataFrame, county: str = "Veltmoor") -> DataFrame:
     """Every ZIP of one county with its score and indicators, riskiest first."""
     return (scored_zips(zips)

@@ -3,7 +3,8 @@ one report as a lazy DataFrame.
 
 ``root`` is a folder holding ``<feed>.parquet`` for the six feeds
 (county_census, food_access, unemployment_monthly, insecurity_yearly,
-zip_indicators, partner_orgs). Jobs that write outputs (the store refresh,
+zip_indicators, partner_orgs) and, for the reports that need them,
+partner_locations, zip_indicators_yearly and county_census_yearly. Jobs that write outputs (the store refresh,
 upserts, streams, the model run, quarantine) put them in a new folder under
 the session's checkpoint directory and return what they wrote.
 """
@@ -12,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foodlens.operators import REPORT_YEAR, counties, insecurity, partners, quality, unemployment, zips
-from foodlens.plans import merges, model, scorecard, store
+from foodlens.operators import REPORT_YEAR, counties, distances, insecurity, partners, quality, repairs, unemployment, zips
+from foodlens.plans import forecast, merges, model, scorecard, store
 from foodlens.session import scratch_path
-from foodlens.sources.tables import read_csv, read_inputs
+from foodlens.sources.tables import read_csv, read_inputs, read_table
 from foodlens.streaming import jobs
 
 
@@ -281,7 +282,7 @@ def mpd_quantiles_by_org_type(spark: SparkSession, root: str) -> DataFrame:
 # Data quality ---------------------------------------------------------------
 
 def input_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.input_profile(_inputs(spark, root).by_table())
+    return quality.input_profile(read_inputs(spark, root, keep_nan=True).by_table())
 
 
 def orphan_county_references(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +293,7 @@ def orphan_county_references(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Validate every feed row; clean and quarantined rows go to a new scratch folder."""
     out = scratch_path(spark, "quarantine")
-    return quality.quarantine_invalid_rows(_inputs(spark, root).by_table(), out, spark)
+    return quality.quarantine_invalid_rows(read_inputs(spark, root, keep_nan=True).by_table(), out, spark)
 
 
 # Scorecard ------------------------------------------------------------------
@@ -396,3 +397,58 @@ def partner_submission_stream(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "partner-stream")
     return jobs.partner_submission_stream(spark, root, f"{run}/store", f"{run}/checkpoint",
                                           "partner_orgs.parquet")
+
+
+# Years, distances and repairs --------------------------------------------------
+
+def county_meal_gap_trend(spark: SparkSession, root: str) -> DataFrame:
+    return insecurity.county_meal_gap_trend(_inputs(spark, root).insecurity)
+
+
+def insecurity_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = _inputs(spark, root)
+    return insecurity.insecurity_drivers(t.insecurity, read_table(spark, root, "county_census_yearly"),
+                                         unemployment.unemployment_annual_means(t.unemployment))
+
+
+def zip_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    return zips.zip_risk_trend(read_table(spark, root, "zip_indicators_yearly"))
+
+
+def zip_risk_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the coming year; model, table and CSV extract go to a new scratch folder."""
+    return forecast.zip_risk_outlook(read_table(spark, root, "zip_indicators_yearly"), scratch_path(spark, "risk-outlook"))
+
+
+def zip_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.zip_risk_backtest(read_table(spark, root, "zip_indicators_yearly"))
+
+
+def nearest_partners(spark: SparkSession, root: str) -> DataFrame:
+    t = _inputs(spark, root)
+    return distances.nearest_partners(t.zips, t.partners, read_table(spark, root, "partner_locations"))
+
+
+def zip_partner_access(spark: SparkSession, root: str) -> DataFrame:
+    t = _inputs(spark, root)
+    return distances.zip_partner_access(t.zips, t.partners, read_table(spark, root, "partner_locations"))
+
+
+def partner_resubmission_changes(spark: SparkSession, root: str) -> DataFrame:
+    return partners.partner_resubmission_changes(_inputs(spark, root).partners)
+
+
+def org_type_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.org_type_spellings(_inputs(spark, root).partners)
+
+
+def zip_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.zip_code_repair(_inputs(spark, root).zips, read_table(spark, root, "zip_indicators_yearly"))
+
+
+def standardize_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Write all feeds with repaired keys to a new scratch folder; count the repairs."""
+    tables = read_inputs(spark, root, keep_nan=True).by_table()
+    for name in ("zip_indicators_yearly", "county_census_yearly"):
+        tables[name] = read_table(spark, root, name, keep_nan=True)
+    return repairs.standardize_inputs(tables, scratch_path(spark, "standardized"))

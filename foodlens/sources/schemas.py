@@ -47,6 +47,24 @@ PARTNER_ORGS = _schema(
     ("population_served", L), ("geographic_reach_score", D),
     ("year_established", L), ("volunteers", L), ("submitted_at", T))
 
+# Feeds that only some reports read: where partners are, and earlier years of ZIP and census figures.
+PARTNER_LOCATIONS = _schema(("partner_id", L), ("latitude", D), ("longitude", D))
+
+ZIP_INDICATORS_YEARLY = _schema(
+    ("zip_code", S), ("year", L), ("poverty_rate", D), ("unemployment_rate", D),
+    ("food_desert_score", D), ("snap_participation_rate", D), ("median_income", L),
+    ("total_pop", L))
+
+COUNTY_CENSUS_YEARLY = _schema(
+    ("county_name", S), ("year", L), ("total_pop", L), ("poverty_rate", D),
+    ("median_income", L), ("snap_participation_rate", D))
+
+EXTRA_SCHEMAS = {
+    "partner_locations": PARTNER_LOCATIONS,
+    "zip_indicators_yearly": ZIP_INDICATORS_YEARLY,
+    "county_census_yearly": COUNTY_CENSUS_YEARLY,
+}
+
 INPUT_SCHEMAS = {
     "county_census": COUNTY_CENSUS,
     "food_access": FOOD_ACCESS,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from foodlens.sources.schemas import INPUT_SCHEMAS
+from foodlens.sources.schemas import EXTRA_SCHEMAS, INPUT_SCHEMAS
 
 
 def _nan_to_null(df: DataFrame) -> DataFrame:
@@ -28,13 +28,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               schema: StructType | None = None) -> DataFrame:
-    """Scan a Parquet table with a fixed schema (the input schema by default)."""
-    schema = schema or INPUT_SCHEMAS.get(name)
+               schema: StructType | None = None, keep_nan: bool = False) -> DataFrame:
+    """Scan a Parquet table with a fixed schema (the input schema by default).
+
+    NaN becomes NULL unless ``keep_nan`` asks for the rows as they are.
+    """
+    schema = schema or (INPUT_SCHEMAS | EXTRA_SCHEMAS).get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return _nan_to_null(reader.parquet(table_path(root, name)))
+    table = reader.parquet(table_path(root, name))
+    return table if keep_nan else _nan_to_null(table)
 
 
 @dataclass
@@ -59,15 +63,15 @@ class Inputs:
         }
 
 
-def read_inputs(spark: SparkSession, root: str) -> Inputs:
+def read_inputs(spark: SparkSession, root: str, keep_nan: bool = False) -> Inputs:
     """Read the six feeds stored as ``<root>/<feed>.parquet``."""
     return Inputs(
-        census=read_table(spark, root, "county_census"),
-        food_access=read_table(spark, root, "food_access"),
-        unemployment=read_table(spark, root, "unemployment_monthly"),
-        insecurity=read_table(spark, root, "insecurity_yearly"),
-        zips=read_table(spark, root, "zip_indicators"),
-        partners=read_table(spark, root, "partner_orgs"),
+        census=read_table(spark, root, "county_census", keep_nan=keep_nan),
+        food_access=read_table(spark, root, "food_access", keep_nan=keep_nan),
+        unemployment=read_table(spark, root, "unemployment_monthly", keep_nan=keep_nan),
+        insecurity=read_table(spark, root, "insecurity_yearly", keep_nan=keep_nan),
+        zips=read_table(spark, root, "zip_indicators", keep_nan=keep_nan),
+        partners=read_table(spark, root, "partner_orgs", keep_nan=keep_nan),
     )
 
 
