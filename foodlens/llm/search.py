@@ -5,6 +5,10 @@ whole corpus, so the scores of all shards compare and the best of all shards
 are the best of the corpus. Within a shard the postings are kept in blocks
 with the highest score each block can give. A query first scores the blocks
 that promise most, then only those that could still beat its k-th result.
+
+A sample of the documents is searched first. The k-th result there is a score
+that the k best of the corpus reach as well, so a shard skips every block that
+promises less and returns only what may be among the best of all shards.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from foodlens.session import checkpoint_root
 
 K1, B = 1.2, 0.75
 _BLOCK = 6  # documents of a block, as a power of two
+_NO_ID = np.iinfo(np.int64).max
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +63,12 @@ class Shard:
         self.most = np.maximum.reduceat(self.score, at) if len(at) else self.score
         self.block_begins = np.searchsorted(at, self.begins)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents with a positive score and their scores, ties by ``ids``."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, ids: np.ndarray, least: float = 0.0,
+               last: int = _NO_ID) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents with a positive score and their scores, ties by ``ids``.
+
+        Documents that come after one with the score ``least`` and the id ``last`` are left out.
+        """
         at = np.searchsorted(self.terms, terms)
         at[at == len(self.terms)] = 0
         here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
@@ -70,6 +79,10 @@ class Shard:
         promise = np.concatenate([w * self.most[self.block_begins[t]:self.block_begins[t + 1]] for t, w in lists])
         found, block_of = np.unique(blocks, return_inverse=True)
         promise = np.bincount(block_of, promise)
+        # Sums in another order may differ in the last digits.
+        open_blocks = promise >= least * (1 - 1e-9)
+        if not open_blocks.any():
+            return np.zeros(0, np.int64), np.zeros(0)
         doc = np.concatenate([self.doc[self.begins[t]:self.begins[t + 1]] for t, _ in lists])
         score = np.concatenate([w * self.score[self.begins[t]:self.begins[t + 1]] for t, w in lists])
         of = np.searchsorted(found, doc >> _BLOCK)
@@ -81,24 +94,27 @@ class Shard:
             order = np.lexsort((ids[docs], -total))[:k]
             return docs[order], total[order]
 
-        if len(found) > k:
+        if open_blocks.sum() > k:
             docs, total = best(promise >= np.partition(promise, -k)[-k])
             if len(docs) == k:
-                # Sums in another order may differ in the last digits.
-                return best(promise >= total[-1] * (1 - 1e-9))
-        return best(np.ones(len(found), bool))
+                open_blocks &= promise >= total[-1] * (1 - 1e-9)
+        docs, total = best(open_blocks)
+        kept = (total > least) | ((total == least) & (ids[docs] <= last))
+        return docs[kept], total[kept]
 
 
-def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25, query_block: int = 50_000, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
+def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25, query_block: int = 50_000, shard_docs: int = 10_000,
+           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row where ``queries`` holds, the ``k`` documents most like it: ``query_id, rank, doc_id, score``.
 
     A row asks with the ``query_terms`` terms of its whole text that weigh most
     by count and rarity, as "more like this" searches do. All documents are
     searched, the row itself included; ties go to the smaller id. Queries are
     sent to the shards in blocks of ``query_block``, which bounds what is
-    broadcast to some 15 MB. Null ids neither ask nor answer; null and empty
-    texts have no terms.
+    broadcast to some 15 MB. With n shards of about ``shard_docs`` documents,
+    one document in sqrt(n) is searched first, so that a query gets some
+    ``k * sqrt(n)`` rows from all shards and not ``k * n``. Null ids neither
+    ask nor answer; null and empty texts have no terms.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), queries.alias("asks"))
@@ -132,25 +148,45 @@ def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25,
              .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= query_terms)
              .groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
              .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).checkpoint())
-    parts = [_search_block(texts, asked.filter(F.col("block") == r["block"]), mean, k) for r in asked.select("block").distinct().orderBy("block").collect()]
+    step = round((total / shard_docs) ** 0.5)
+    sample = None
+    if step > 1:
+        sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).repartition(total // step // shard_docs + 1).checkpoint()
+    blocks = asked.select("block").distinct().orderBy("block").collect()
+    parts = [_search_block(texts, sample, asked.filter(F.col("block") == r["block"]), mean, k) for r in blocks]
     if not parts:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     found = parts[0]
     for part in parts[1:]:
         found = found.unionAll(part)
+    return _ranked(found).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+
+
+def _ranked(found: DataFrame) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return found.withColumn("rank", F.row_number().over(order))
+
+
+def _search_block(texts: DataFrame, sample: DataFrame | None, asked: DataFrame, mean: float, k: int) -> DataFrame:
+    """The documents of every shard that may be among the best for one block of queries."""
+    rows = asked.select("query_id", "terms.term", "terms.weight").orderBy("query_id").toArrow()
+    ids = rows["query_id"].to_numpy()
+    asks = (ids, np.array([len(x) for x in rows["term"]], np.int64), rows["term"].combine_chunks().flatten().to_numpy(),
+            rows["weight"].combine_chunks().flatten().to_numpy())
+    least, last = np.zeros(len(ids)), np.full(len(ids), _NO_ID)
+    if sample is not None:
+        reached = _ranked(_search_shards(sample, (*asks, least, last), mean, k)).filter(F.col("rank") == k).toArrow()
+        at = np.searchsorted(ids, reached["query_id"].to_numpy())
+        least[at], last[at] = reached["score"].to_numpy(), reached["doc_id"].to_numpy()
+    return _search_shards(texts, (*asks, least, last), mean, k)
 
 
-def _search_block(texts: DataFrame, asked: DataFrame, mean: float, k: int) -> DataFrame:
-    """The best documents of every shard for one block of queries."""
-    rows = asked.select("query_id", "terms.term", "terms.weight").toArrow()
-    sizes = np.diff(np.append(0, np.cumsum([len(x) for x in rows["term"]])))
-    asks = (rows["query_id"].to_numpy(), sizes, rows["term"].combine_chunks().flatten().to_numpy(), rows["weight"].combine_chunks().flatten().to_numpy())
+def _search_shards(texts: DataFrame, asks: tuple[np.ndarray, ...], mean: float, k: int) -> DataFrame:
+    """Index every shard and ask it all queries: their ids, numbers of terms, terms, weights, and least results."""
     shared = texts.sparkSession.sparkContext.broadcast(asks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, sizes, terms, weights = shared.value
+        query_ids, sizes, terms, weights, least, last = shared.value
         vocabulary = np.unique(terms)
         ends = np.cumsum(sizes)
         for batch in batches:
@@ -163,7 +199,8 @@ def _search_block(texts: DataFrame, asked: DataFrame, mean: float, k: int) -> Da
                 found.append((text + first, term, times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / mean))))
                 first += part.num_rows
             shard = Shard(*map(np.concatenate, zip(*found)))
-            out = [shard.search(terms[e - n:e], weights[e - n:e], k, ids) for e, n in zip(ends.tolist(), sizes.tolist())]
+            out = [shard.search(terms[e - n:e], weights[e - n:e], k, ids, *floor)
+                   for e, n, *floor in zip(ends.tolist(), sizes.tolist(), least.tolist(), last.tolist())]
             docs, scores = map(np.concatenate, zip(*out))
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, [len(d) for d, _ in out])), pa.array(ids[docs]), pa.array(scores)],
                                              ["query_id", "doc_id", "score"])

@@ -26,11 +26,12 @@ def slow_search(rows, asks, k, n_terms):
             yield q, sorted((round(-s, 6), d) for d, s in score.items() if s > 0)[:k]
 
 
-@pytest.mark.parametrize("partitions, block", [(1, 50_000), (5, 20)])
-def test_equals_brute_force(spark, partitions, block):
+@pytest.mark.parametrize("partitions, block, shard", [(1, 50_000, 10_000), (5, 20, 10_000), (5, 20, 5)])
+def test_equals_brute_force(spark, partitions, block, shard):
     rows = documents(11)
     # All terms are asked with, as ties among the last ones may fall either way.
-    found = search.search(frame(spark, rows).repartition(partitions), F.col("doc_id") % 5 == 0, k=7, query_terms=10**6, query_block=block).collect()
+    found = search.search(frame(spark, rows).repartition(partitions), F.col("doc_id") % 5 == 0, k=7, query_terms=10**6, query_block=block,
+                          shard_docs=shard).collect()
     want = {q: best for q, best in slow_search(rows, lambda d: d % 5 == 0, 7, 10**6) if best}
     assert {r["query_id"] for r in found} == set(want)
     for q, best in want.items():
