@@ -23,6 +23,12 @@ SCORED_PARTNER_COLUMNS = [
     "geographic_reach_score", "composite_efficiency_score", "efficiency_tier",
     "year_established", "volunteers", "submitted_at"]
 
+EFFICIENCY_VIEW_COLUMNS = [
+    "partner_id", "partner_name", "county", "org_type", "annual_meals_delivered",
+    "annual_budget_usd", "meals_per_dollar", "population_served",
+    "geographic_reach_score", "composite_efficiency_score", "efficiency_tier"]
+
+
 def _best_first():
     return [F.col("composite_efficiency_score").desc_nulls_last(), F.col("partner_id").asc()]
 
@@ -34,10 +40,7 @@ def scored_partners(partners: DataFrame, weights=EFFICIENCY_WEIGHTS) -> DataFram
 
 def partner_efficiency(partners: DataFrame) -> DataFrame:
     """The partner efficiency view (meals listed before budget)."""
-    return scored_partners(partners).select(
-        "partner_id", "partner_name", "county", "org_type", "annual_meals_delivered",
-        "annual_budget_usd", "meals_per_dollar", "population_served",
-        "geographic_reach_score", "composite_efficiency_score", "efficiency_tier")
+    return scored_partners(partners).select(*EFFICIENCY_VIEW_COLUMNS)
 
 
 def partner_resubmission_changes(partners: DataFrame) -> DataFrame:

@@ -30,7 +30,12 @@ def scored_zips(zips: DataFrame, weights=RISK_WEIGHTS) -> DataFrame:
 
 def zip_risk(zips: DataFrame, buckets: int = 4) -> DataFrame:
     """The ZIP risk view: every ZIP with its score and quartile over all ZIPs (1 riskiest)."""
-    return ntile(scored_zips(zips), buckets, _riskiest_first(), "risk_quartile")
+    return with_risk_quartile(scored_zips(zips), buckets)
+
+
+def with_risk_quartile(scored: DataFrame, buckets: int = 4) -> DataFrame:
+    """Scored ZIPs with their quartile over all of them (1 riskiest)."""
+    return ntile(scored, buckets, _riskiest_first(), "risk_quartile")
 
 
 def zip_risk_quartiles(zips: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_months
-from foodlens.operators import unemployment
+from foodlens.operators import partners, unemployment
 from foodlens.operators import zips as zi
 from foodlens.plans import queries, store
-from foodlens.plans.views import VIEW_NAMES
+from foodlens.plans.views import VIEW_NAMES, view_frame
 from foodlens.sources.tables import export_csv, read_csv, read_inputs
 from tests.conftest import data_root
 
@@ -101,3 +101,11 @@ def test_view_of_a_refresh_stopped_midway_is_empty(spark, scratch_dir):
     for name in store.STORED_TABLES:
         os.makedirs(f"{scratch_dir}/tables/{name}.parquet/_temporary")
     assert store.load_view(spark, scratch_dir, "v_partner_efficiency").count() == 0
+
+
+def test_partner_view_takes_stored_rows_without_a_shuffle(spark):
+    stored = spark.createDataFrame([], "partner_id long").selectExpr(
+        "partner_id", *[f"cast(null as string) {c}" for c in partners.EFFICIENCY_VIEW_COLUMNS[1:]])
+    view = view_frame({"partners": stored}, "v_partner_efficiency")
+    assert view.columns == partners.EFFICIENCY_VIEW_COLUMNS
+    assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
