@@ -55,7 +55,7 @@ def risk_score(poverty="poverty_rate", unemployment="unemployment_rate",
 
 
 def with_risk_score(zips: DataFrame, weights=RISK_WEIGHTS, name="raw_risk_score", digits: int = 2) -> DataFrame:
-    """Add ``raw_risk_score`` = the risk score rounded to 2 decimals."""
+    """Add the risk score rounded to ``digits`` decimals as column ``name``."""
     return zips.withColumn(name, round_half_up(risk_score(weights=weights), digits))
 
 
