@@ -46,7 +46,10 @@ def token_ids(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray
     a text's ids are those of its words.
     """
     data, offsets = text_bytes(texts)
-    words = pc.split_pattern_regex(string_array(ASCII_LOWER[data], offsets), r"[ \t\n\v\f\r]+")
+    # Special tokens such as <|endoftext|> are known in lower case only.
+    if b"<|" not in data.tobytes():
+        data = ASCII_LOWER[data]
+    words = pc.split_pattern_regex(string_array(data, offsets), r"[ \t\n\v\f\r]+")
     flat = words.flatten()
     ids, lengths = _word_ids(definition)(flat)
     word_ends = np.append(0, np.cumsum(lengths))

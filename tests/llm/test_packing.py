@@ -79,3 +79,16 @@ def test_ids_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert packing.pack(frame(spark, [], SCHEMA), PATH, 2).collect() == []
+
+
+def test_ids_are_those_of_the_whole_text():
+    pieces = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "A", "É", "İ", " ", "\n", "\x85", "　", "'S", "12", "́", "语言", "--"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 8))) for _ in range(500)]
+    tokenizer = Tokenizer.from_file(PATH)
+    with open(PATH, encoding="utf-8") as file:
+        definition = file.read()
+    for some in (texts, [t for t in texts if "<|" not in t]):
+        ids, counts = packing.token_ids(pa.array(some), definition, 2)
+        found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == [x.ids + [2] for x in tokenizer.encode_batch(some, add_special_tokens=False)]
