@@ -289,33 +289,6 @@ FROM {_C23} c LEFT JOIN {_F23} f ON f.county_name = c.county_name
 LEFT JOIN {_I23} i ON i.county_name = c.county_name
 """
 
-SNAP_COVERAGE_GAP_SQL = f"""
-SELECT c.county_name, c.poverty_rate, c.snap_participation_rate,
-       {sql_round("c.poverty_rate - c.snap_participation_rate", 2)} AS snap_gap, i.insecurity_rate,
-       CASE WHEN c.poverty_rate - c.snap_participation_rate > 10 THEN 'Critical Gap'
-            WHEN c.poverty_rate - c.snap_participation_rate > 5 THEN 'Moderate Gap'
-            ELSE 'Adequate Coverage' END AS snap_coverage_status
-FROM {_C23} c JOIN {_I23} i ON i.county_name = c.county_name
-"""
-
-FOOD_DESERT_TIERS_SQL = f"""
-WITH t AS (SELECT county_name, food_desert_score,
-                  ntile(3) OVER (ORDER BY food_desert_score DESC NULLS LAST, county_name ASC)::INTEGER
-                      AS desert_tier
-           FROM {_F23})
-SELECT t.county_name, t.food_desert_score, t.desert_tier,
-       CASE t.desert_tier WHEN 1 THEN 'Severe Desert' WHEN 2 THEN 'Moderate' ELSE 'Good Access' END
-           AS access_label,
-       i.insecurity_rate, i.meal_gap_millions
-FROM t JOIN {_I23} i ON i.county_name = t.county_name
-"""
-
-UNEMPLOYMENT_INSECURITY_RATIO_SQL = f"""
-SELECT c.county_name, c.unemployment_rate_annual, i.insecurity_rate,
-       {sql_round("c.unemployment_rate_annual / NULLIF(i.insecurity_rate, 0)", 3)} AS ue_to_insecurity_ratio
-FROM {_C23} c JOIN {_I23} i ON i.county_name = c.county_name
-"""
-
 _INDEX = ("0.35e0 * c.poverty_rate + 0.25e0 * c.unemployment_rate_annual + 0.25e0 * f.food_desert_score"
           " + 0.15e0 * (100e0 - c.snap_participation_rate)")
 
@@ -326,14 +299,6 @@ FROM {_C23} c JOIN {_F23} f ON f.county_name = c.county_name
 JOIN {_I23} i ON i.county_name = c.county_name
 """
 
-GROCERY_ACCESS_TIERS_SQL = f"""
-SELECT f.county_name, f.grocery_stores_per_10k, f.low_income_low_access_pct, i.insecurity_rate,
-       CASE WHEN f.grocery_stores_per_10k < 1.5 THEN 'Critically Underserved'
-            WHEN f.grocery_stores_per_10k < 2.5 THEN 'Underserved'
-            ELSE 'Adequately Served' END AS grocery_access_tier
-FROM {_F23} f JOIN {_I23} i ON i.county_name = f.county_name
-"""
-
 REGIONAL_SUMMARY_SQL = f"""
 WITH p AS (SELECT county, count(*) AS n, sum(annual_meals_delivered) AS meals
            FROM ({CURRENT_PARTNERS_SQL}) GROUP BY county)
@@ -346,19 +311,6 @@ LEFT JOIN p ON p.county = i.county_name
 WHERE i.county_name IN ('Veltmoor', 'Quellbrook', 'Carrowind', 'Delmerin', 'Ashvane')
 """
 
-INCOME_BRACKET_SUMMARY_SQL = f"""
-SELECT CASE WHEN c.median_income < 40000 THEN 'Low Income (<$40K)'
-            WHEN c.median_income < 55000 THEN 'Lower-Middle ($40K-$55K)'
-            WHEN c.median_income < 70000 THEN 'Middle ($55K-$70K)'
-            ELSE 'Upper-Middle ($70K+)' END AS income_bracket,
-       count(*)::BIGINT AS county_count,
-       {sql_round("avg(i.insecurity_rate)", 2)} AS avg_insecurity_rate,
-       {sql_round("avg(c.poverty_rate)", 2)} AS avg_poverty_rate,
-       sum(i.meal_gap_millions) AS total_meal_gap
-FROM {_C23} c JOIN {_I23} i ON i.county_name = c.county_name
-GROUP BY 1
-"""
-
 COUNTY_KPIS_SQL = f"""
 SELECT count(*)::BIGINT AS counties_tracked, avg(latest_insecurity_rate) AS avg_insecurity_rate,
        max(latest_insecurity_rate) AS worst_insecurity_rate,

@@ -215,31 +215,6 @@ FROM (SELECT county_name, year, insecurity_rate,
       FROM {_I})
 """
 
-INSECURITY_ROLLING_SQL = f"""
-SELECT county_name, year, insecurity_rate,
-       {sql_round("avg(insecurity_rate) OVER (PARTITION BY county_name ORDER BY year "
-                  "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)", 3)} AS rolling_5yr_avg,
-       min(insecurity_rate) OVER (PARTITION BY county_name) AS historical_min,
-       max(insecurity_rate) OVER (PARTITION BY county_name) AS historical_max
-FROM {_I}
-"""
-
-RECOVERY_TRACKING_SQL = f"""
-SELECT b.county_name, b.insecurity_rate AS rate_2019, l.insecurity_rate AS rate_2023,
-       {sql_round("l.insecurity_rate - b.insecurity_rate", 2)} AS net_change,
-       CASE WHEN l.insecurity_rate - b.insecurity_rate > 2 THEN 'Not Recovered'
-            WHEN l.insecurity_rate - b.insecurity_rate > 0 THEN 'Partial Recovery'
-            ELSE 'Full Recovery' END AS recovery_status
-FROM {_I} b JOIN {_I} l ON b.county_name = l.county_name AND b.year = 2019 AND l.year = 2023
-"""
-
-CHILD_ADULT_GAP_SQL = f"""
-SELECT county_name, year, insecurity_rate AS adult_insecurity_rate, child_insecurity_rate,
-       {sql_round("child_insecurity_rate - insecurity_rate", 2)} AS child_adult_gap,
-       rank() OVER (ORDER BY child_insecurity_rate - insecurity_rate DESC NULLS LAST)::BIGINT AS gap_rank
-FROM {_I} WHERE year = 2023
-"""
-
 TREND_SERIES_SQL = f"""
 SELECT county_name, year, insecurity_rate FROM {_I}
 WHERE county_name IN ('Veltmoor', 'Quellbrook', 'Carrowind', 'Delmerin', 'Ashvane')

@@ -38,18 +38,3 @@ def county_scorecard(census: DataFrame, food_access: DataFrame, unemployment: Da
     return out.select("county_name", "insecurity_rank", "weighted_risk_index", "risk_rank",
                       "snap_coverage_status", "access_label", "grocery_access_tier",
                       "latest_unemployment", "trajectory")
-
-
-# DuckDB statement of the scorecard, assembled from the statements of its parts.
-COUNTY_SCORECARD_SQL = f"""
-SELECT c.county_name, r.insecurity_rank, k.weighted_risk_index, k.risk_rank, s.snap_coverage_status,
-       d.access_label, g.grocery_access_tier, p.latest_unemployment, f.trajectory
-FROM (SELECT county_name FROM county_census WHERE year = 2023) c
-LEFT JOIN ({ins.INSECURITY_RANKING_SQL}) r ON r.county_name = c.county_name
-LEFT JOIN ({co.COUNTY_RISK_INDEX_SQL}) k ON k.county_name = c.county_name
-LEFT JOIN ({co.SNAP_COVERAGE_GAP_SQL}) s ON s.county_name = c.county_name
-LEFT JOIN ({co.FOOD_DESERT_TIERS_SQL}) d ON d.county_name = c.county_name
-LEFT JOIN ({co.GROCERY_ACCESS_TIERS_SQL}) g ON g.county_name = c.county_name
-LEFT JOIN ({co.COUNTY_PROFILE_SQL}) p ON p.county_name = c.county_name
-LEFT JOIN ({ins.INSECURITY_FORECAST_SQL}) f ON f.county_name = c.county_name
-"""

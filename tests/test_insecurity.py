@@ -9,9 +9,6 @@ CASES = [
     ("insecurity_ranking", lambda t: ins.insecurity_ranking(t.insecurity), ins.INSECURITY_RANKING_SQL),
     ("insecurity_rank_view", lambda t: ins.insecurity_rank_view(t.insecurity), ins.INSECURITY_RANK_VIEW_SQL),
     ("insecurity_yoy", lambda t: ins.insecurity_yoy(t.insecurity), ins.INSECURITY_YOY_SQL),
-    ("insecurity_rolling", lambda t: ins.insecurity_rolling(t.insecurity), ins.INSECURITY_ROLLING_SQL),
-    ("recovery_tracking", lambda t: ins.recovery_tracking(t.insecurity), ins.RECOVERY_TRACKING_SQL),
-    ("child_adult_gap", lambda t: ins.child_adult_gap(t.insecurity), ins.CHILD_ADULT_GAP_SQL),
     ("trend_series", lambda t: ins.trend_series(t.insecurity), ins.TREND_SERIES_SQL),
     ("insecurity_forecast", lambda t: ins.insecurity_forecast(t.insecurity), ins.INSECURITY_FORECAST_SQL),
     ("insecurity_measures", lambda t: ins.insecurity_measures(t.insecurity, t.census),

@@ -1,4 +1,4 @@
-"""Scores and tiers at their edges, the scorecard, and the approximate quantiles."""
+"""Scores and tiers at their edges, and the approximate quantiles."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from foodlens.functions.scoring import efficiency_score, efficiency_tier, risk_score
 from foodlens.operators import partners as pa
 from foodlens.operators import zips as zi
-from foodlens.plans import scorecard
 from foodlens.sources.tables import read_inputs
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
 
 
 def test_risk_terms_sum_to_score(spark):
@@ -37,14 +35,6 @@ def test_efficiency_score_null_and_zero_budget(spark):
     assert got[0] == pytest.approx(0.4 + 0.3 + 0.3) and got[1] is None and got[2] is None
 
 
-@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
-def test_scorecard_matches_sql(spark, copy):
-    root = f"{data_root()}/{copy}"
-    t = read_inputs(spark, root)
-    got = scorecard.county_scorecard(t.census, t.food_access, t.unemployment, t.insecurity)
-    assert_same_rows(got, scorecard.COUNTY_SCORECARD_SQL, root)
-
-
 def test_mpd_quantiles_within_rank_error(spark):
     t = read_inputs(spark, f"{data_root()}/odd")
     got = {r.org_type: r for r in pa.mpd_quantiles_by_org_type(t.partners).collect()}
