@@ -92,8 +92,11 @@ def competition_rank(df: DataFrame, value: str, name: str = "rank",
     """SQL ``RANK()`` over one column: 1 + rows with a strictly better value.
 
     NULL values rank after all others, at 1 + the number of non-NULL rows.
+    The rows are computed once and checkpointed, then both counted and joined
+    from there, so ``df`` should hold the needed columns only.
     """
     checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     key = F.col(value)
     order = [key.desc_nulls_last() if descending else key.asc_nulls_last()]
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))

@@ -58,11 +58,17 @@ def county_profile(census: DataFrame, food_access: DataFrame, unemployment: Data
                    insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The profile view: every census county with food access, the year's mean
     monthly unemployment and the year's insecurity estimate."""
+    return profile_of_current(census, food_access, current_months(unemployment), distinct_insecurity(insecurity), year)
+
+
+def profile_of_current(census: DataFrame, food_access: DataFrame, months: DataFrame,
+                       estimates: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The profile view over months that hold their latest release only and estimates without repeats."""
     access = food_access.select("county_name", "food_desert_score")
-    unemp = (_of_year(current_months(unemployment), year)
+    unemp = (_of_year(months, year)
              .groupBy("county_name")
              .agg(F.avg("unemployment_rate").alias("latest_unemployment")))
-    insec = _insecurity_of_year(insecurity, year).select(
+    insec = _of_year(estimates, year).select(
         "county_name", F.col("insecurity_rate").alias("latest_insecurity_rate"),
         "child_insecurity_rate", "meal_gap_millions")
     return (census.select("county_name", "total_pop", "poverty_rate", "median_income",

@@ -25,23 +25,29 @@ def _by_county_year():
 
 def insecurity_ranking(insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Counties of one year ranked by insecurity rate, highest first, gaps after ties."""
-    rows = distinct_insecurity(insecurity).where(F.col("year") == F.lit(year))
-    ranked = competition_rank(rows, "insecurity_rate", "insecurity_rank")
-    return (ranked.select("county_name", "insecurity_rate", "insecurity_count",
-                          "meal_gap_millions", "insecurity_rank")
-                  .orderBy("insecurity_rank", "county_name"))
+    rows = (distinct_insecurity(insecurity).where(F.col("year") == F.lit(year))
+            .select("county_name", "insecurity_rate", "insecurity_count", "meal_gap_millions"))
+    return competition_rank(rows, "insecurity_rate", "insecurity_rank").orderBy("insecurity_rank", "county_name")
 
 
 def insecurity_rank_view(insecurity: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The ranking view: county, rate and rank for one year (unsorted)."""
-    rows = distinct_insecurity(insecurity).where(F.col("year") == F.lit(year))
-    ranked = competition_rank(rows, "insecurity_rate", "insecurity_rank")
-    return ranked.select("county_name", "insecurity_rate", "insecurity_rank")
+    return rates_ranked(distinct_insecurity(insecurity), year)
+
+
+def rates_ranked(rows: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The ranking view over rows without repeats."""
+    rates = rows.where(F.col("year") == F.lit(year)).select("county_name", "insecurity_rate")
+    return competition_rank(rates, "insecurity_rate", "insecurity_rank")
 
 
 def insecurity_trends(insecurity: DataFrame) -> DataFrame:
     """The trends view: each county's previous existing year's rate and the change."""
-    rows = distinct_insecurity(insecurity)
+    return yearly_changes(distinct_insecurity(insecurity))
+
+
+def yearly_changes(rows: DataFrame) -> DataFrame:
+    """The trends view over rows without repeats."""
     prev = F.lag("insecurity_rate", 1).over(_by_county_year())
     return (rows.select("county_name", "year", "insecurity_rate")
                 .withColumn("prev_year_rate", prev)

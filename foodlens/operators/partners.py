@@ -60,19 +60,18 @@ def partner_resubmission_changes(partners: DataFrame) -> DataFrame:
 
 def county_partner_ranking(partners: DataFrame, county: str = "Veltmoor") -> DataFrame:
     """One county's current partners ranked by composite score (gaps after ties)."""
-    rows = scored_partners(partners).where(F.col("county") == F.lit(county))
-    ranked = competition_rank(rows, "composite_efficiency_score", "efficiency_rank")
-    return (ranked.select("partner_id", "partner_name", "county", "org_type",
-                          "annual_meals_delivered", "annual_budget_usd", "meals_per_dollar",
-                          "population_served", "composite_efficiency_score",
-                          "efficiency_tier", "efficiency_rank")
-                  .orderBy(*_best_first()))
+    rows = (scored_partners(partners).where(F.col("county") == F.lit(county))
+            .select("partner_id", "partner_name", "county", "org_type",
+                    "annual_meals_delivered", "annual_budget_usd", "meals_per_dollar",
+                    "population_served", "composite_efficiency_score", "efficiency_tier"))
+    return competition_rank(rows, "composite_efficiency_score", "efficiency_rank").orderBy(*_best_first())
 
 
 def partner_meals_ranking(partners: DataFrame) -> DataFrame:
     """All current partners ranked by the unrounded meals per budget dollar."""
     rows = (with_partner_scores(current_partners(partners))
-            .withColumn("_ratio", meals_per_dollar()))
+            .select("partner_id", "partner_name", "county", "org_type", "annual_meals_delivered",
+                    "annual_budget_usd", "meals_per_dollar", "efficiency_tier", meals_per_dollar().alias("_ratio")))
     ranked = competition_rank(rows, "_ratio", "mpd_rank")
     return (ranked.select("partner_id", "partner_name", "county", "org_type",
                           "annual_meals_delivered", "annual_budget_usd", "meals_per_dollar",
@@ -167,8 +166,8 @@ def partner_score_percentiles(partners: DataFrame) -> DataFrame:
     are the scored partners minus those strictly above it.
     """
     rows = scored_partners(partners).select("partner_id", "composite_efficiency_score")
-    scored = rows.where(F.col("composite_efficiency_score").isNotNull()).count()
     ranked = competition_rank(rows, "composite_efficiency_score", "_rank")
+    scored = ranked.where(F.col("composite_efficiency_score").isNotNull()).count()
     at_or_below = F.lit(scored) - (F.col("_rank") - F.lit(1))
     share = F.when(F.col("composite_efficiency_score").isNotNull() & (F.lit(scored) > 0),
                    F.lit(100.0) * at_or_below / F.lit(max(scored, 1)))

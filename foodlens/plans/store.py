@@ -113,7 +113,7 @@ def refresh(spark: SparkSession, inputs_root: str, store_root: str,
         "partner_efficiency": views["v_partner_efficiency"],
         "zip_risk": views["v_zip_risk"],
         "insecurity_trends": views["v_insecurity_trends"],
-        f"unemployment_{year}": un.unemployment_year_extract(stored["unemployment"], year),
+        f"unemployment_{year}": views["v_unemployment_trends"].where(F.col("year") == F.lit(year)),
     }
     for name, df in extracts.items():
         rows = _write_counted(df, lambda d, n=name: export_csv(d, extract_path(store_root, n)))

@@ -16,13 +16,13 @@ VIEW_NAMES = ("v_insecurity_trends", "v_partner_efficiency", "v_zip_risk", "v_co
 
 
 _BUILDERS = {
-    "v_insecurity_trends": lambda t, year: ins.insecurity_trends(t["insecurity"]),
+    "v_insecurity_trends": lambda t, year: ins.yearly_changes(t["insecurity"]),
     "v_partner_efficiency": lambda t, year: t["partners"].select(*pa.EFFICIENCY_VIEW_COLUMNS),
     "v_zip_risk": lambda t, year: zi.with_risk_quartile(t["zips"]),
-    "v_county_profile": lambda t, year: co.county_profile(t["census"], t["food_access"],
-                                                          t["unemployment"], t["insecurity"], year),
-    "v_unemployment_trends": lambda t, year: un.unemployment_trends(t["unemployment"]),
-    "v_insecurity_ranking": lambda t, year: ins.insecurity_rank_view(t["insecurity"], year),
+    "v_county_profile": lambda t, year: co.profile_of_current(t["census"], t["food_access"],
+                                                              t["unemployment"], t["insecurity"], year),
+    "v_unemployment_trends": lambda t, year: un.monthly_changes(t["unemployment"]),
+    "v_insecurity_ranking": lambda t, year: ins.rates_ranked(t["insecurity"], year),
 }
 
 
@@ -35,8 +35,8 @@ def view_frames(tables: dict[str, DataFrame], year: int = REPORT_YEAR) -> dict[s
     """The six views as DataFrames over the stored tables.
 
     ``tables`` maps census, food_access, unemployment, insecurity, zips and
-    partners to the stored tables. Stored partners and ZIPs are current and
-    scored, so their views take the rows as they are.
+    partners to the stored tables. These hold current rows without repeats,
+    and partners and ZIPs are scored, so the views take the rows as they are.
     """
     return {name: view_frame(tables, name, year) for name in VIEW_NAMES}
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_months
@@ -109,3 +110,10 @@ def test_partner_view_takes_stored_rows_without_a_shuffle(spark):
     view = view_frame({"partners": stored}, "v_partner_efficiency")
     assert view.columns == partners.EFFICIENCY_VIEW_COLUMNS
     assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name,feed", [("v_insecurity_trends", "insecurity"), ("v_unemployment_trends", "unemployment")])
+def test_trend_views_shuffle_stored_rows_once(spark, name, feed):
+    stored = store.derive_tables(read_inputs(spark, f"{data_root()}/sf0.001"))[feed].checkpoint()
+    plan = view_frame({feed: stored}, name)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
