@@ -2,13 +2,14 @@
 
 Document counts, document frequencies and the mean length are those of the
 whole corpus, so the scores of all shards compare and the best of all shards
-are the best of the corpus. Within a shard the postings are kept in blocks
-with the highest score each block can give. A query first scores the blocks
-that promise most, then only those that could still beat its k-th result.
+are the best of the corpus. A shard scores all its documents for many queries
+at once: frequent terms by a product of matrices, the others by their postings.
+These sums are rounded, so every document that could be among the best within
+the rounding error is then scored again in full precision.
 
 A sample of the documents is searched first. The k-th result there is a score
-that the k best of the corpus reach as well, so a shard skips every block that
-promises less and returns only what may be among the best of all shards.
+that the k best of the corpus reach as well, so a shard returns only what may
+be among the best of all shards.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodlens.llm.text_arrays import find_words, slices, word_codes
+from foodlens.llm.text_arrays import find_words, ragged, slices, word_codes
 from foodlens.session import checkpoint_root
 
 K1, B = 1.2, 0.75
-_BLOCK = 6  # documents of a block, as a power of two
+# A multiplication in a matrix product costs about this share of adding one posting.
+_PRODUCT_COST = 0.002
+_SCORES = 1 << 20  # scores held at a time
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -43,75 +46,99 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return text[at], codes[at].view(np.int64), np.diff(np.append(at, len(codes))), words.counts
 
 
+class Queries:
+    """Sets of terms to search for, and what their results must reach.
+
+    Query ``q`` asks with ``terms[begins[q]:begins[q + 1]]``, places in the
+    sorted ``vocabulary``, whose terms weigh ``weights``. Documents that come
+    after one with the score ``least[q]`` and the id ``last[q]`` are left out.
+    """
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        self.ids, self.begins = ids, np.append(0, np.cumsum(sizes))
+        self.vocabulary, first, places = np.unique(terms, return_index=True, return_inverse=True)
+        self.weights, self.terms = weights[first], places.astype(np.int32)
+        self.least, self.last = np.zeros(len(ids)), np.full(len(ids), _NO_ID)
+
+
 class Shard:
-    """An inverted index over documents 0, 1, ... with the score of each posting.
+    """An index over documents with the given ids, for the terms of some queries.
 
-    ``terms`` are distinct and sorted; the postings of term ``t`` are those
-    from ``begins[t]`` to ``begins[t + 1]``, by document.
+    The postings come by document: its place in ``ids``, the term's place in
+    the vocabulary, and the score.
     """
 
-    def __init__(self, doc: np.ndarray, term: np.ndarray, score: np.ndarray):
-        order = np.lexsort((doc, term))
-        self.doc, self.score, term = doc[order], score[order], term[order]
-        self.terms, first = np.unique(term, return_index=True)
-        self.begins = np.append(first, len(term))
-        block = self.doc >> _BLOCK
-        fresh = np.ones(len(term), bool)
-        fresh[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-        at = np.flatnonzero(fresh)
-        self.block = block[at]
-        self.most = np.maximum.reduceat(self.score, at) if len(at) else self.score
-        self.block_begins = np.searchsorted(at, self.begins)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, ids: np.ndarray, least: float = 0.0,
-               last: int = _NO_ID) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents with a positive score and their scores, ties by ``ids``.
-
-        Documents that come after one with the score ``least`` and the id ``last`` are left out.
-        """
-        at = np.searchsorted(self.terms, terms)
-        at[at == len(self.terms)] = 0
-        here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        lists = [(int(t), float(w)) for t, w in zip(at[here], weights[here])]
-        if not lists:
-            return np.zeros(0, np.int64), np.zeros(0)
-        blocks = np.concatenate([self.block[self.block_begins[t]:self.block_begins[t + 1]] for t, _ in lists])
-        promise = np.concatenate([w * self.most[self.block_begins[t]:self.block_begins[t + 1]] for t, w in lists])
-        found, block_of = np.unique(blocks, return_inverse=True)
-        promise = np.bincount(block_of, promise)
-        # Sums in another order may differ in the last digits.
-        open_blocks = promise >= least * (1 - 1e-9)
-        if not open_blocks.any():
-            return np.zeros(0, np.int64), np.zeros(0)
-        doc = np.concatenate([self.doc[self.begins[t]:self.begins[t + 1]] for t, _ in lists])
-        score = np.concatenate([w * self.score[self.begins[t]:self.begins[t + 1]] for t, w in lists])
-        of = np.searchsorted(found, doc >> _BLOCK)
-
-        def best(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            part = wanted[of]
-            docs, doc_of = np.unique(doc[part], return_inverse=True)
-            total = np.bincount(doc_of, score[part], len(docs))
-            order = np.lexsort((ids[docs], -total))[:k]
-            return docs[order], total[order]
-
-        if open_blocks.sum() > k:
-            docs, total = best(promise >= np.partition(promise, -k)[-k])
-            if len(docs) == k:
-                open_blocks &= promise >= total[-1] * (1 - 1e-9)
-        docs, total = best(open_blocks)
-        kept = (total > least) | ((total == least) & (ids[docs] <= last))
-        return docs[kept], total[kept]
-
-
-def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25, query_block: int = 50_000, shard_docs: int = 10_000,
+    def __init__(self, queries: Queries, ids: np.ndarray, doc: np.ndarray, term: np.ndarray, score: np.ndarray):
+        self.queries, self.ids, self.term, self.score = queries, ids, term, score
+        self.doc_begins = np.searchsorted(doc, np.arange(len(ids) + 1))
+        n_terms = len(queries.vocabulary)
+        self.sizes = np.bincount(term, minlength=n_terms)
+        asked = np.bincount(queries.terms, minlength=n_terms)
+        frequent = self.sizes * asked > _PRODUCT_COST * len(ids) * len(queries.ids)
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.matrix = np.zeros((frequent.sum(), len(ids)), np.float32)
+        inside = frequent[term]
+        self.matrix[self.column[term[inside]], doc[inside]] = score[inside]
+        self.sizes[frequent] = 0
+        rest = np.flatnonzero(~inside)
+        rest = rest[np.argsort(term[rest], kind="stable")]
+        self.rest_doc, self.rest_score = doc[rest], score[rest]
+        self.rest_begins = np.cumsum(self.sizes) - self.sizes
+        # Twice the largest relative error of a sum of that many positive products.
+        self.slack = (len(self.matrix) + 8) * 2.0 ** -22
+
+    def search(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, document and score of the ``k`` best documents with a positive score for each query, ties by id."""
+        step = max(1, _SCORES // max(len(self.ids), 1))
+        asked = np.zeros(len(self.queries.vocabulary), bool)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for start in range(0, len(self.queries.ids), step):
+            for query, rough in enumerate(self._rough_scores(start, min(start + step, len(self.queries.ids))), start):
+                least, last = self.queries.least[query], self.queries.last[query]
+                docs = np.flatnonzero((rough > 0) & (rough >= least * (1 - self.slack)))
+                if len(docs) > k:
+                    docs = docs[rough[docs] >= np.partition(rough[docs], -k)[-k] * (1 - self.slack)]
+                if not len(docs):
+                    continue
+                terms = self.queries.terms[self.queries.begins[query]:self.queries.begins[query + 1]]
+                asked[terms] = True
+                total = self._scores(docs, asked)
+                asked[terms] = False
+                order = np.lexsort((self.ids[docs], -total))[:k]
+                docs, total = self.ids[docs[order]], total[order]
+                kept = (total > least) | ((total == least) & (docs <= last))
+                found.append((np.full(kept.sum(), self.queries.ids[query]), docs[kept], total[kept]))
+        query, docs, total = map(np.concatenate, zip(*found))
+        return query, docs, total
+
+    def _rough_scores(self, start: int, stop: int) -> np.ndarray:
+        """Rounded scores of all documents, a row for each query from ``start`` to ``stop - 1``."""
+        begins = self.queries.begins[start:stop + 1]
+        terms, row = self.queries.terms[begins[0]:begins[-1]], np.repeat(np.arange(stop - start), np.diff(begins))
+        column = self.column[terms]
+        chosen = np.zeros((stop - start, len(self.matrix)), np.float32)
+        chosen[row[column >= 0], column[column >= 0]] = 1
+        sizes = self.sizes[terms]
+        at = ragged(self.rest_begins[terms], sizes)
+        place = np.repeat(row * len(self.ids), sizes) + self.rest_doc[at]
+        rest = np.bincount(place, self.rest_score[at], (stop - start) * len(self.ids))
+        return chosen @ self.matrix + rest.reshape(stop - start, len(self.ids))
+
+    def _scores(self, docs: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Scores in full precision; terms are added in the same order in every shard, so equal texts score the same."""
+        sizes = self.doc_begins[docs + 1] - self.doc_begins[docs]
+        at = ragged(self.doc_begins[docs], sizes)
+        return np.add.reduceat(self.score[at] * asked[self.term[at]], np.cumsum(sizes) - sizes)
+
+
+def search(docs: DataFrame, queries: Column, k: int = 10, block_terms: int = 4_000_000, shard_docs: int = 10_000,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row where ``queries`` holds, the ``k`` documents most like it: ``query_id, rank, doc_id, score``.
 
-    A row asks with the ``query_terms`` terms of its whole text that weigh most
-    by count and rarity, as "more like this" searches do. All documents are
-    searched, the row itself included; ties go to the smaller id. Queries are
-    sent to the shards in blocks of ``query_block``, which bounds what is
-    broadcast to some 15 MB. With n shards of about ``shard_docs`` documents,
+    A row asks with all different terms of its whole text, each counted once.
+    All documents are searched, the row itself included; ties go to the smaller
+    id. Queries are sent to the shards in blocks of about ``block_terms`` terms,
+    which bounds what is broadcast to some 80 MB. With n shards of about ``shard_docs`` documents,
     one document in sqrt(n) is searched first, so that a query gets some
     ``k * sqrt(n)`` rows from all shards and not ``k * n``. Null ids neither
     ask nor answer; null and empty texts have no terms.
@@ -131,8 +158,8 @@ def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                text, term, times, _ = term_counts(part["text"])
-                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(text)), pa.array(term), pa.array(times)], ["query_id", "term", "times"])
+                text, term, _, _ = term_counts(part["text"])
+                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(text)), pa.array(term)], ["query_id", "term"])
 
     known = texts.select("text").mapInArrow(count_terms, "term long, docs long, words long").groupBy("term").agg(
         F.sum("docs").alias("docs"), F.sum("words").alias("words")).checkpoint()
@@ -141,13 +168,11 @@ def search(docs: DataFrame, queries: Column, k: int = 10, query_terms: int = 25,
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     total, mean = corpus["docs"], max(corpus["words"] / corpus["docs"], 1e-9)
     rarity = F.log(1 + (F.lit(total) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    blocks = texts.filter("asks").count() // query_block + 1
-    asked = texts.filter("asks").select("id", "text").mapInArrow(ask, "query_id long, term long, times long").distinct()
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("weight")), "term")
+    asked = texts.filter("asks").select("id", "text").mapInArrow(ask, "query_id long, term long").distinct()
     asked = (asked.join(known.filter("term is not null").select("term", rarity.alias("weight")), "term")
-             .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= query_terms)
-             .groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
-             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).checkpoint())
+             .groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms")).checkpoint())
+    n_terms = asked.agg(F.sum(F.size("terms"))).first()[0] or 0
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_terms // block_terms + 1)))
     step = round((total / shard_docs) ** 0.5)
     sample = None
     if step > 1:
@@ -170,39 +195,32 @@ def _ranked(found: DataFrame) -> DataFrame:
 def _search_block(texts: DataFrame, sample: DataFrame | None, asked: DataFrame, mean: float, k: int) -> DataFrame:
     """The documents of every shard that may be among the best for one block of queries."""
     rows = asked.select("query_id", "terms.term", "terms.weight").orderBy("query_id").toArrow()
-    ids = rows["query_id"].to_numpy()
-    asks = (ids, np.array([len(x) for x in rows["term"]], np.int64), rows["term"].combine_chunks().flatten().to_numpy(),
-            rows["weight"].combine_chunks().flatten().to_numpy())
-    least, last = np.zeros(len(ids)), np.full(len(ids), _NO_ID)
+    queries = Queries(rows["query_id"].to_numpy(), np.array([len(x) for x in rows["term"]], np.int64),
+                      rows["term"].combine_chunks().flatten().to_numpy(), rows["weight"].combine_chunks().flatten().to_numpy())
     if sample is not None:
-        reached = _ranked(_search_shards(sample, (*asks, least, last), mean, k)).filter(F.col("rank") == k).toArrow()
-        at = np.searchsorted(ids, reached["query_id"].to_numpy())
-        least[at], last[at] = reached["score"].to_numpy(), reached["doc_id"].to_numpy()
-    return _search_shards(texts, (*asks, least, last), mean, k)
+        reached = _ranked(_search_shards(sample, queries, mean, k)).filter(F.col("rank") == k).toArrow()
+        at = np.searchsorted(queries.ids, reached["query_id"].to_numpy())
+        queries.least[at], queries.last[at] = reached["score"].to_numpy(), reached["doc_id"].to_numpy()
+    return _search_shards(texts, queries, mean, k)
 
 
-def _search_shards(texts: DataFrame, asks: tuple[np.ndarray, ...], mean: float, k: int) -> DataFrame:
-    """Index every shard and ask it all queries: their ids, numbers of terms, terms, weights, and least results."""
-    shared = texts.sparkSession.sparkContext.broadcast(asks)
+def _search_shards(texts: DataFrame, queries: Queries, mean: float, k: int) -> DataFrame:
+    """Index every shard and ask it all queries."""
+    shared = texts.sparkSession.sparkContext.broadcast(queries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, sizes, terms, weights, least, last = shared.value
-        vocabulary = np.unique(terms)
-        ends = np.cumsum(sizes)
+        vocabulary, weights = shared.value.vocabulary, shared.value.weights
         for batch in batches:
-            ids, found, first = batch["id"].to_numpy(), [], 0
+            found, first = [], 0
             for part in slices(batch, "text"):
                 text, term, times, lengths = term_counts(part["text"])
-                at = np.searchsorted(vocabulary, term)
-                wanted = vocabulary[np.minimum(at, len(vocabulary) - 1)] == term
-                text, term, times = text[wanted], term[wanted], times[wanted]
-                found.append((text + first, term, times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / mean))))
+                at = np.minimum(np.searchsorted(vocabulary, term), len(vocabulary) - 1)
+                wanted = vocabulary[at] == term
+                text, at, times = text[wanted], at[wanted], times[wanted]
+                found.append((text + first, at, weights[at] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / mean))))
                 first += part.num_rows
-            shard = Shard(*map(np.concatenate, zip(*found)))
-            out = [shard.search(terms[e - n:e], weights[e - n:e], k, ids, *floor)
-                   for e, n, *floor in zip(ends.tolist(), sizes.tolist(), least.tolist(), last.tolist())]
-            docs, scores = map(np.concatenate, zip(*out))
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, [len(d) for d, _ in out])), pa.array(ids[docs]), pa.array(scores)],
-                                             ["query_id", "doc_id", "score"])
+            if found:
+                shard = Shard(shared.value, batch["id"].to_numpy(), *map(np.concatenate, zip(*found)))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, shard.search(k))], ["query_id", "doc_id", "score"])
 
     return texts.select("id", "text").mapInArrow(run, "query_id long, doc_id long, score double")
