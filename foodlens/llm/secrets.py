@@ -10,7 +10,6 @@ the string is a signed token whose header names an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -23,9 +22,14 @@ ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# Base64 may be wrapped into lines; a key's first bytes are those of an ASN.1 sequence or of the OpenSSH formats.
-_ENCODED = re.compile(r"(?:M[A-P][A-Za-z0-9+/]{2}|b3Bl|AAAA)[A-Za-z0-9+/]{28,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# A key's first bytes are those of an ASN.1 sequence or of the OpenSSH formats.
+_ENCODED = re.compile(r"(?:M[A-P][A-Za-z0-9+/]{2}|b3Bl|AAAA)[A-Za-z0-9+/]{28,}")
+# Base64 may be wrapped into lines, which may be indented or joined by a written-out "\n".
+_NEXT_LINE = re.compile(r"(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t]*)?([A-Za-z0-9+/]+)")
+_PADDING = re.compile("={0,2}")
+_SSH_PRIVATE = b"openssh-key-v1\0"
 _HEX_KEY = re.compile(r"30[0-9A-Fa-f]{62,}")
+_KEY_TAGS = {0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1}
 KINDS = ("assign", "access", "hex", "key", "token")
 
 
@@ -52,21 +56,96 @@ def is_asn1_key(data: bytes) -> bool:
             return False
         tags.append(data[at])
         at = inner[0] + inner[1]
-    return len(tags) >= 2 and set(tags) <= {0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1}
-
-
-def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH private key, or a public key made of whole length-prefixed fields."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4], "big")
-        if not fields and not re.fullmatch(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+", data[4:4 + size]):
-            return False
-        at += 4 + size
-        fields += 1
-    return fields >= 2 and at == len(data)
+    return len(tags) >= 2 and _KEY_TAGS.issuperset(tags)
+
+
+class _Lines:
+    """The bytes of base64 lines from ``start`` on, read no further than asked for."""
+
+    def __init__(self, text: str, start: int):
+        self.text, self.at, self.encoded = text, start, ""
+        self.ends: dict[int, int] = {}  # by the number of characters up to the end of a line
+
+    def read(self, start: int, stop: int) -> bytes:
+        """The bytes from ``start`` to ``stop``, or as many as there are."""
+        first, last = start // 3 * 4, -(-stop // 3) * 4
+        parts, size = [self.encoded], len(self.encoded)
+        while size < last and (line := _NEXT_LINE.match(self.text, self.at)):
+            parts.append(line[1])
+            size += len(line[1])
+            self.at = self.ends[size] = line.end()
+        self.encoded = "".join(parts)
+        part = self.encoded[first:last]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        return base64.b64decode(part + "=" * (-len(part) % 4))[start % 3:stop - first // 4 * 3]
+
+    def may_hold(self, size: int) -> bool:
+        """Whether the text is long enough for so many bytes; saves reading on after a length that means nothing."""
+        return size * 4 // 3 <= len(self.encoded) + len(self.text) - self.at
+
+    def end(self, size: int) -> int | None:
+        """Where the text of the first ``size`` bytes ends, if that is the end of a line."""
+        at = self.ends.get(-(-size * 4 // 3))
+        return at and _PADDING.match(self.text, at).end()
+
+    def skip_field(self, at: int) -> int | None:
+        """Where the length-prefixed field at ``at`` ends, if it is whole."""
+        head = self.read(at, at + 4)
+        stop = at + 4 + int.from_bytes(head, "big")
+        return stop if len(head) == 4 and self.may_hold(stop) and (stop == at + 4 or self.read(stop - 1, stop)) else None
+
+
+def _asn1_key_end(lines: _Lines) -> int | None:
+    head = lines.read(0, 7)
+    outer = _length(head, 1)
+    if not outer or head[outer[1]] not in _KEY_TAGS or not lines.may_hold(sum(outer)):
+        return None
+    return lines.end(sum(outer)) if is_asn1_key(lines.read(0, sum(outer))) else None
+
+
+def _ssh_private_key_end(lines: _Lines) -> int | None:
+    """The end of an OpenSSH private key; one that is cut off lasts as long as its lines do."""
+    at: int | None = len(_SSH_PRIVATE)
+    for _ in range(3):  # cipher, key derivation and its options
+        at = at and lines.skip_field(at)
+    if at:
+        fields = int.from_bytes(lines.read(at, at + 4), "big") + 1  # the public keys and the private part
+        at += 4
+        while at and fields:
+            at, fields = lines.skip_field(at), fields - 1
+    if at and (end := lines.end(at)):
+        return end
+    lines.read(0, len(lines.text))
+    return _PADDING.match(lines.text, lines.at).end()
+
+
+def _ssh_public_key_end(lines: _Lines) -> int | None:
+    """The first line end at which whole fields end, the first of them a key type."""
+    if not re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+", lines.read(4, 24)):
+        return None
+    at = lines.skip_field(0)
+    if not at or not re.fullmatch(rb"[a-z0-9@.-]+", lines.read(4, at)):
+        return None
+    while at := lines.skip_field(at):
+        if end := lines.end(at):
+            return end
+    return None
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every base64 key. Its own lengths tell where it ends, as text may follow on the next line."""
+    at = 0
+    while found := _ENCODED.search(text, at):
+        lines = _Lines(text, found.start())
+        if found[0][0] == "M":
+            end = _asn1_key_end(lines)
+        elif lines.read(0, len(_SSH_PRIVATE)) == _SSH_PRIVATE:
+            end = _ssh_private_key_end(lines)
+        else:
+            end = _ssh_public_key_end(lines)
+        if end:
+            yield found.start(), end
+        at = end or found.end()
 
 
 def is_signed_token(text: str) -> bool:
@@ -79,15 +158,6 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _is_encoded_key(text: str) -> bool:
-    text = re.sub(r"\s", "", text)
-    try:
-        data = base64.b64decode(text + "=" * (-len(text) % 4))
-    except binascii.Error:
-        return False
-    return is_asn1_key(data) or is_ssh_key(data)
-
-
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret in code points, by start and then in the order of KINDS."""
     if not text:
@@ -95,7 +165,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    spans += [(*m.span(), "key") for m in _ENCODED.finditer(text) if _is_encoded_key(m[0])]
+    spans += [(*span, "key") for span in _encoded_keys(text)]
     spans += [(*m.span(), "key") for m in _HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_asn1_key(bytes.fromhex(m[0]))]
     spans += [(*m.span(), "token") for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

@@ -36,6 +36,27 @@ def test_spans(text, found):
     assert [f"{k}:{a}:{b}" for a, b, k in secrets.find_secrets(text)] == found
 
 
+def ssh(*fields):
+    return b"".join(len(x).to_bytes(4, "big") + x for x in fields)
+
+
+SHORT_KEY = asn1(0x30, asn1(2, b"\0") + asn1(0x30, asn1(6, b"+ep")) + asn1(4, asn1(4, bytes(range(32)))))  # 48 bytes, no padding
+SSH_PUBLIC = ssh(b"ssh-ed25519", bytes(range(32)))
+SSH_PRIVATE = b"openssh-key-v1\0" + ssh(b"none", b"none", b"") + b"\0\0\0\1" + ssh(SSH_PUBLIC, bytes(range(136)))
+
+
+@pytest.mark.parametrize("key", [SHORT_KEY, KEY, SSH_PUBLIC, SSH_PRIVATE])
+@pytest.mark.parametrize("width, line_end", [(1000, "\n"), (64, "\n"), (64, "\r\n"), (64, "\n    "), (64, "\\n"), (70, "\\r\\n")])
+def test_keys_end_where_their_lengths_say(key, width, line_end):
+    text = base64.b64encode(key).decode()
+    text = line_end.join(text[k:k + width] for k in range(0, len(text), width))
+    for after in ("", "Ordinary text follows", "-----END PRIVATE KEY-----"):
+        found = secrets.find_secrets(f"é {text}{line_end}{after}")
+        assert [x for x in found if x[2] == "key"] == [(2, 2 + len(text), "key")]
+    found = secrets.find_secrets(f"{text}{line_end}{text}")
+    assert [x for x in found if x[2] == "key"] == [(0, len(text), "key"), (len(text) + len(line_end), 2 * len(text) + len(line_end), "key")]
+
+
 def test_hex_key_counts_twice():
     text = KEY.hex()
     assert [k for _, _, k in secrets.find_secrets(text)] == ["hex", "key"]
