@@ -76,23 +76,27 @@ def judge(urls: DataFrame, rules: tuple[Rule, ...] = RULES, sample: int = 20_000
     """All rows and columns of ``urls`` with ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score``.
 
     The trees learn from about ``sample`` addresses to which a rule applies,
-    drawn by a hash of the address and as many of either verdict as there are.
+    drawn by a hash of the address: half from each verdict, or all of one that
+    has fewer and the rest from the other. They weigh as much as all those they
+    stand for, so a rare verdict is learned in a table of any size.
     Where the rules give one verdict only, or none, every other address gets
     that one, or ``allow``. Existing columns of these names are replaced.
     """
     urls = urls.drop("host", "path", "rule", "verdict", "block_score", "suffix", *FEATURES)
     wanted = urls.columns
     ruled = with_rule(with_parts(urls, url_col), rules)
-    counts = {r["verdict"]: r["count"] for r in ruled.groupBy("verdict").count().collect() if r["verdict"]}
+    different = F.least(F.count("*"), F.approx_count_distinct(F.coalesce(url_col, F.lit(""))))
+    counts = {r["verdict"]: r["count"] for r in ruled.groupBy("verdict").agg(different.alias("count")).collect() if r["verdict"]}
     result = [*wanted, "host", "path", "rule"]
     if len(counts) < 2:
         only = next(iter(counts), "allow")
         return ruled.select(*result, F.coalesce("verdict", F.lit(only)).alias("verdict"), F.lit(float(only == "block")).alias("block_score"))
     features = with_features(ruled, url_col)
-    share = min(1.0, sample / sum(counts.values()))
-    drawn = F.pmod(F.xxhash64(url_col), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    shares = {v: min(1.0, max(sample / 2, sample - sum(counts.values()) + n) / n) for v, n in counts.items()}
+    share = F.when(F.col("verdict") == "block", shares["block"]).otherwise(shares["allow"])
+    drawn = F.pmod(F.xxhash64(url_col), F.lit(1_000_000)) < share * 1_000_000
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-    learned = features.filter(F.col("rule").isNotNull() & drawn).groupBy(*FEATURES, "verdict").agg(F.count("*").cast("double").alias("_weight"))
+    learned = features.filter(F.col("rule").isNotNull() & drawn).groupBy(*FEATURES, "verdict").agg(F.sum(1 / share).alias("_weight"))
     learned = learned.withColumn("_label", (F.col("verdict") == "block").cast("double"))
     model = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", predictionCol="_predicted", maxIter=trees, maxDepth=depth,
                           seed=11).fit(vectors.transform(learned).select("_features", "_label", "_weight"))

@@ -47,6 +47,15 @@ def test_held_out_verdicts(spark):
     assert got.agg(F.avg(((F.col("verdict") == "block") == (F.col("page_id") == 1)).cast("int"))).first()[0] > 0.95
 
 
+def test_rare_verdict_is_learned_from_a_sample(spark):
+    """Invented addresses: two blocked ones among 3000, much longer than the others."""
+    rules = (url_filter.Rule("allow", "good.test"), url_filter.Rule("block", "evil.test"))
+    urls = [f"http://good.test/{k}" for k in range(1000, 4000)] + [f"http://evil.test/{k}/" + "x" * 60 for k in (1, 2)]
+    urls += ["http://open.test/1234", "http://open.test/3/" + "x" * 60]
+    got = url_filter.judge(frame(spark, [(k, u, None) for k, u in enumerate(urls)], PAGES), rules, sample=100).filter("rule is null")
+    assert [r["verdict"] for r in got.orderBy("page_id").collect()] == ["allow", "block"]
+
+
 def test_no_rule_fits_and_empty_table(spark):
     assert [r["verdict"] for r in url_filter.judge(frame(spark, [(1, "http://a.org/", "")], PAGES)).collect()] == ["allow"]
     assert url_filter.judge(frame(spark, [], PAGES)).collect() == []
