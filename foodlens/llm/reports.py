@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodlens.llm import archives, byte_pairs, language, near_copies, packing, passages, phrases, search, secrets, url_filter
-from foodlens.session import scratch_path
+from foodlens.llm import (alignment, archives, byte_pairs, language, near_copies, packing, passages, phrases, quality_votes, search,
+                          secrets, url_filter, whitening)
+from foodlens.session import checkpoint_root, scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +97,29 @@ def near_copies_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the first document of its group of near copies."""
     found = near_copies.near_copy_groups(_documents(spark, folder), shingle=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four main directions of all, scaled to unit variance, one row for each direction."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    fitted = whitening.fit(rows, components=4)
+    place = F.posexplode("whitened").alias("place", "whitened")
+    shares = F.array(*(F.lit(float(x)) for x in (fitted.explained if fitted else [0.0])))
+    return (whitening.whiten(rows, fitted).select("vec_id", F.expr("try_cast(deviation as bigint)").alias("deviation"), place)
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n if fitted else 0).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, F.col("place")).alias("explained"),
+                    F.lit(fitted.identity_error if fitted else None).cast("double").alias("identity_error")))
+
+
+def voted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good enough to learn from, by the weighed votes of several rules."""
+    return quality_votes.judge(_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how usual its links are in the corpus."""
+    checkpoint_root(spark)
+    aligned = alignment.align(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").checkpoint())
