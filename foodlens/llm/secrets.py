@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# A key's first bytes are those of an ASN.1 sequence or of the OpenSSH formats.
-_ENCODED = re.compile(r"(?:M[A-P][A-Za-z0-9+/]{2}|b3Bl|AAAA)[A-Za-z0-9+/]{28,}")
-# Base64 may be wrapped into lines, which may be indented or joined by a written-out "\n".
-_NEXT_LINE = re.compile(r"(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t]*)?([A-Za-z0-9+/]+)")
+# A token starts its run of characters, so that each run is read once.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# How a key begins: an ASN.1 sequence, the OpenSSH private format, or a length and "ssh-", "sk-" or "ecdsa-".
+_ENCODED = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjEA|AAAA[A-Za-z0-9+/](?:[HXn3]N|[GWm2]V))(?=[A-Za-z0-9+/]{12})")
+# Base64 may be wrapped into lines, which may be indented or joined by a written-out "\n". Long lines are read in parts.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+_NEXT_PART = re.compile(rf"(?:{_BREAK})?([A-Za-z0-9+/]{{1,1024}})")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_BASE64 = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+_LONGEST_KEY = 1 << 14  # bytes; an RSA key of 16,384 bits takes some 9,500
 _PADDING = re.compile("={0,2}")
 _SSH_PRIVATE = b"openssh-key-v1\0"
 _HEX_KEY = re.compile(r"30[0-9A-Fa-f]{62,}")
@@ -63,14 +68,14 @@ class _Lines:
     """The bytes of base64 lines from ``start`` on, read no further than asked for."""
 
     def __init__(self, text: str, start: int):
-        self.text, self.at, self.encoded = text, start, ""
-        self.ends: dict[int, int] = {}  # by the number of characters up to the end of a line
+        self.text, self.start, self.at, self.encoded = text, start, start, ""
+        self.ends: dict[int, int] = {}  # by the number of characters up to the end of a part
 
     def read(self, start: int, stop: int) -> bytes:
         """The bytes from ``start`` to ``stop``, or as many as there are."""
         first, last = start // 3 * 4, -(-stop // 3) * 4
         parts, size = [self.encoded], len(self.encoded)
-        while size < last and (line := _NEXT_LINE.match(self.text, self.at)):
+        while size < last and (line := _NEXT_PART.match(self.text, self.at)):
             parts.append(line[1])
             size += len(line[1])
             self.at = self.ends[size] = line.end()
@@ -86,7 +91,9 @@ class _Lines:
     def end(self, size: int) -> int | None:
         """Where the text of the first ``size`` bytes ends, if that is the end of a line."""
         at = self.ends.get(-(-size * 4 // 3))
-        return at and _PADDING.match(self.text, at).end()
+        if at is None or self.text[at:at + 1] in _BASE64:
+            return None
+        return _PADDING.match(self.text, at).end()
 
     def skip_field(self, at: int) -> int | None:
         """Where the length-prefixed field at ``at`` ends, if it is whole."""
@@ -98,13 +105,13 @@ class _Lines:
 def _asn1_key_end(lines: _Lines) -> int | None:
     head = lines.read(0, 7)
     outer = _length(head, 1)
-    if not outer or head[outer[1]] not in _KEY_TAGS or not lines.may_hold(sum(outer)):
+    if not outer or head[outer[1]] not in _KEY_TAGS or sum(outer) > _LONGEST_KEY or not lines.may_hold(sum(outer)):
         return None
     return lines.end(sum(outer)) if is_asn1_key(lines.read(0, sum(outer))) else None
 
 
 def _ssh_private_key_end(lines: _Lines) -> int | None:
-    """The end of an OpenSSH private key; one that is cut off lasts as long as its lines do."""
+    """The end of an OpenSSH private key; one that is cut off ends with its last line as long as the first."""
     at: int | None = len(_SSH_PRIVATE)
     for _ in range(3):  # cipher, key derivation and its options
         at = at and lines.skip_field(at)
@@ -115,8 +122,11 @@ def _ssh_private_key_end(lines: _Lines) -> int | None:
             at, fields = lines.skip_field(at), fields - 1
     if at and (end := lines.end(at)):
         return end
-    lines.read(0, len(lines.text))
-    return _PADDING.match(lines.text, lines.at).end()
+    line = _LINE.match(lines.text, lines.start)
+    following = re.compile(rf"{_BREAK}[A-Za-z0-9+/]{{{len(line[0])}}}(?![A-Za-z0-9+/])")
+    while more := following.match(lines.text, line.end()):
+        line = more
+    return _PADDING.match(lines.text, line.end()).end()
 
 
 def _ssh_public_key_end(lines: _Lines) -> int | None:
@@ -139,13 +149,13 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
         lines = _Lines(text, found.start())
         if found[0][0] == "M":
             end = _asn1_key_end(lines)
-        elif lines.read(0, len(_SSH_PRIVATE)) == _SSH_PRIVATE:
+        elif found[0][0] == "b":
             end = _ssh_private_key_end(lines)
         else:
             end = _ssh_public_key_end(lines)
         if end:
             yield found.start(), end
-        at = end or found.end()
+        at = end or found.start() + 1
 
 
 def is_signed_token(text: str) -> bool:

@@ -2,6 +2,10 @@
 
 import base64
 import json
+import random
+import re
+import string
+import time
 
 import pytest
 
@@ -57,6 +61,58 @@ def test_keys_end_where_their_lengths_say(key, width, line_end):
     assert [x for x in found if x[2] == "key"] == [(0, len(text), "key"), (len(text) + len(line_end), 2 * len(text) + len(line_end), "key")]
 
 
+def test_key_behind_other_characters_of_its_run():
+    text = base64.b64encode(KEY).decode()
+    assert [x for x in secrets.find_secrets(f"MAIN{text}") if x[2] == "key"] == [(4, 4 + len(text), "key")]
+
+
+def test_key_that_is_cut_off_hides_no_other_lines():
+    text = base64.b64encode(SSH_PRIVATE).decode()[:210]
+    lines = "\n".join(text[k:k + 70] for k in range(0, 210, 70))
+    found = secrets.find_secrets(f"{lines}\nOrdinary\nwords\nfollow\nhere")
+    assert [x for x in found if x[2] == "key"] == [(0, len(lines), "key")]
+
+
+@pytest.mark.parametrize("part", ["eyJ", "eyJa.", "MIIB", "MIIPIjANBgkq", "AAAAB3NzaC1y", "b3BlbnNzaC1rZXktdjEA", "30", "token=", "M"])
+def test_time_grows_with_the_text(part):
+    """A million characters take seconds, where going over the rest of the text at each start would take hours."""
+    started = time.process_time()
+    secrets.find_secrets(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
+PLAIN = {"assign": r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?[ ]*[:=][ ]*["']?"""}
+
+
+def plain_spans(text):
+    """Spans of the three patterns, found character by character."""
+    found = []
+    for kind, letters, head, least in (("assign", string.ascii_letters + string.digits + "+/_.=-", PLAIN["assign"], 8),
+                                       ("access", string.ascii_uppercase + string.digits, "AKIA", 12), ("hex", "0123456789abcdef", "", 32)):
+        at = 0
+        while at < len(text):
+            start = re.compile(head).match(text, at)
+            end = start.end() if start else at
+            while start and end < len(text) and text[end] in letters:
+                end += 1
+            if not start or end == start.end():
+                at += 1
+                continue
+            if end - start.end() >= least:
+                found.append((at, end, kind))
+            at = end
+    return sorted(found, key=lambda x: (x[0], secrets.KINDS.index(x[2])))
+
+
+def test_patterns_equal_a_plain_search():
+    """Invented strings of the characters that matter to the patterns."""
+    rng = random.Random(4)
+    parts = ["password", "Token", "api_key", "SECRET", "=", ":", " ", '"', "'", "AKIA", "0123456789abcdef", "ff", "Z9Z9Z9", "x-y", "é", "\n", "."]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 25)))
+        assert [x for x in secrets.find_secrets(text) if x[2] in ("assign", "access", "hex")] == plain_spans(text), text
+
+
 def test_hex_key_counts_twice():
     text = KEY.hex()
     assert [k for _, _, k in secrets.find_secrets(text)] == ["hex", "key"]
@@ -68,5 +124,6 @@ def test_frame_keeps_rows_and_columns(spark):
     got = secrets.scan(frame(spark, rows), replace=True).collect()
     assert len(got) == len(rows)
     texts = {r["doc_id"]: r["text"] for r in got}
-    assert texts == {r[0]: r[1] for r in rows} | {0: "x [secret] y"}
+    long_hex = next(r[0] for r in rows if r[1] and r[1].startswith("aaaa"))  # one letter, but a hexadecimal digit
+    assert texts == {r[0]: r[1] for r in rows} | {0: "x [secret] y", long_hex: "[secret]"}
     assert secrets.scan(frame(spark, [], SCHEMA)).collect() == []
