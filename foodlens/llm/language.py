@@ -74,14 +74,37 @@ def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(-1, WINDOW), number
 
 
-def train(texts: list[str], labels: list[str], rounds: int = 4, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
-    """Fit the network by gradient descent (Adam) on the windows of the given texts, languages weighted alike."""
+def foreign(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The windows in made-up languages: each with some letters exchanged, in every fourth one all of them for any bytes."""
+    out = np.empty_like(windows)
+    for k, window in enumerate(windows):
+        code = np.arange(256)
+        if k % 4:
+            some = rng.choice(26, rng.integers(8, 27), replace=False)
+            code[97 + np.sort(some)] = 97 + some
+        else:
+            code[97:123] = rng.permutation(np.arange(97, 256))[:26]
+            code[128:] = 128 + rng.permutation(128)
+        out[k] = code[window]
+    return out
+
+
+def train(texts: list[str], labels: list[str], rounds: int = 4, rate: float = 0.01, seed: int = 7, others: bool = False) -> ByteNetwork:
+    """Fit the network by gradient descent (Adam) on the windows of the given texts, languages weighted alike.
+
+    With ``others`` it also learns to tell these languages from others, made
+    up from the same texts, and calls such text ``und``.
+    """
     if not texts:
         return ByteNetwork([], *(np.zeros((1, 1), np.float32),) * 4)
     languages = sorted(set(labels))
     windows, number = windows_of(pa.array(texts, pa.large_string()))
     truth = np.repeat(np.searchsorted(languages, labels), number)
     rng = np.random.default_rng(seed)
+    if others:
+        made = foreign(windows[rng.choice(len(windows), max(64, len(windows) // len(languages)))], rng)
+        windows, truth = np.concatenate([windows, made]), np.append(truth, np.full(len(made), len(languages)))
+        languages = [*languages, UNKNOWN]
     filters = len(_WIDTHS) * _FILTERS
     mask = np.zeros((max(_WIDTHS) * _EMBEDDING, filters), np.float32)
     for k, width in enumerate(_WIDTHS):
@@ -118,12 +141,12 @@ def train(texts: list[str], labels: list[str], rounds: int = 4, rate: float = 0.
 
 
 def fit(docs: DataFrame, labelled: Column, sample: int = 2000, text_col: str = "text", lang_col: str = "lang",
-        id_col: str = "doc_id", chars: int = 4096) -> ByteNetwork:
+        id_col: str = "doc_id", chars: int = 4096, others: bool = False) -> ByteNetwork:
     """Train on at most ``sample`` texts of the rows where ``labelled`` holds, shared equally among the languages
     and drawn by a hash of each row.
 
     Of a text longer than ``chars`` a stretch from its middle is learned from.
-    Null texts and null languages teach nothing.
+    Null texts and null languages teach nothing. See train for ``others``.
     """
     rows = docs.filter(labelled & F.col(lang_col).isNotNull()).withColumnRenamed(lang_col, "_lang")
     counts = {r["_lang"]: r["count"] for r in rows.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").limit(sample).collect()}
@@ -135,7 +158,7 @@ def fit(docs: DataFrame, labelled: Column, sample: int = 2000, text_col: str = "
     drawn = (rows.filter(F.col(text_col).isNotNull()).withColumn("_draw", draw).filter(F.col("_draw") < chance)
              .select("_lang", "_draw", F.expr(f"substring(`{text_col}`, greatest(1, cast((length(`{text_col}`) - {chars}) / 2 as int)), {chars})").alias("_part"))
              .distinct().orderBy("_draw", "_lang", "_part").limit(sample).collect())
-    return train([r["_part"] for r in drawn], [r["_lang"] for r in drawn])
+    return train([r["_part"] for r in drawn], [r["_lang"] for r in drawn], others=others)
 
 
 def predict(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> DataFrame:

@@ -174,8 +174,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2, shard_size: int = 20
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: its id, ``fingerprint`` and ``component_id``.
+                     text_col: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each row of ``docs``: its id, the ``carried`` columns, ``fingerprint`` and ``component_id``.
 
     The component is the smallest id among all documents that can be reached
     over links, the document itself included. Null ids are never the
@@ -187,22 +187,28 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_co
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_col):
-                yield pa.RecordBatch.from_arrays([part[id_col], pa.array(simhash(part[text_col], shingle))], [id_col, "fingerprint"])
+                yield part.select(kept).append_column("fingerprint", pa.array(simhash(part[text_col], shingle)))
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    marked = docs.select(id_col, text_col).mapInArrow(fingerprints, f"`{id_col}` {kind}, fingerprint long").checkpoint()
+    kept = [id_col, *carried]
+    schema = docs.select(*kept, F.lit(0).cast("long").alias("fingerprint")).schema
+    marked = docs.select(*kept, text_col).mapInArrow(fingerprints, schema).checkpoint()
     texts = marked.groupBy("fingerprint").agg(F.min(id_col).alias("_lowest")).checkpoint()
     roots = link_fingerprints(texts.select("fingerprint"), max_bits)
     member = texts.join(roots, texts["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "_lowest", F.coalesce("root", "fingerprint").alias("_root"))
     lowest = member.groupBy("_root").agg(F.min("_lowest").alias("component_id"))
-    return marked.join(member.join(lowest, "_root").select("fingerprint", "component_id"), "fingerprint").select(
-        id_col, "fingerprint", "component_id")
+    return marked.join(member.join(lowest, "_root").select("fingerprint", "component_id", "_root"), "fingerprint").select(
+        *kept, "fingerprint", "component_id", *(["_root"] if carried else []))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """Keep the document of the smallest id from each group; repeated rows of it count once."""
-    groups = near_copy_groups(docs, shingle, max_bits, id_col, text_col)
-    kept = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates([id_col, text_col])
+    """Keep one row of each group: of the smallest id, nulls last; of rows that share it, that of the smallest text hash.
+
+    Repeated rows count once. All columns stay as they are.
+    """
+    key = ["_row", "_row_too"]  # 128 bits that stand for the id and the text
+    rows = docs.withColumns({"_row": F.xxhash64(id_col, text_col), "_row_too": F.xxhash64(F.lit(1), text_col, id_col)})
+    groups = near_copy_groups(rows, shingle, max_bits, id_col, text_col, tuple(key))
+    kept = groups.groupBy("_root").agg(F.min(F.struct(F.col(id_col).isNull(), id_col, *key)).alias("first")).select("first._row", "first._row_too")
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).drop(*key)

@@ -36,3 +36,14 @@ def test_nothing_to_learn_from(spark):
     network = language.fit(frame(spark, [], SCHEMA), F.lit(True))
     assert [r["lang_pred"] for r in language.predict(frame(spark, texts(3, 2)), network).collect()] == ["und", "und"]
     assert language.predict(frame(spark, [], SCHEMA), network).collect() == []
+
+
+def test_other_languages_are_told_apart(spark):
+    """Known languages stay, and the same words in another spelling don't."""
+    known = texts(5, 300)
+    code = str.maketrans("abcdefghijklmnoprstuvw", "qzxjkywvgfbpmtcdhxlrzs")
+    network = language.fit(frame(spark, known), F.col("doc_id") % 3 != 0, others=True)
+    rows = known + [(-1 - r[0], r[1].translate(code), None, None, None) for r in known if len(r[1]) > 200]
+    got = language.predict(frame(spark, rows).filter("doc_id < 0 or doc_id % 3 = 0"), network)
+    shares = got.groupBy((F.col("doc_id") < 0).alias("foreign")).agg(F.avg((F.col("lang_pred") == "und").cast("int")).alias("share"))
+    assert {r["foreign"]: round(r["share"], 1) for r in shares.collect()} == {False: 0, True: 1}

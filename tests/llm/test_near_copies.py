@@ -66,5 +66,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r["doc_id"], r["fingerprint"]) for r in got) == [(2, "x"), (7, "x"), (8, "x")]
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    """One row of each group stays, whether ids repeat or are missing."""
+    text, other = (" ".join(f"{w}{k}" for k in range(300)) for w in ("word", "other"))
+    rows = [(1, text), (2, text + " end"), (2, other), (None, other + " end"), (None, "short text"), (None, "short text"), (None, "more short text")]
+    got = near_copies.drop_near_copies(frame(spark, rows, "doc_id long, text string"), max_bits=6).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, "more short text"), (0, "short text"), (1, text), (2, other)]
+
+
 def test_empty_table(spark):
     assert near_copies.near_copy_groups(frame(spark, [], SCHEMA)).collect() == []
