@@ -3,12 +3,15 @@
 Five stages, each written as Parquet before the next one reads it: drop
 texts in no known language, keep one document of each group of near copies,
 cut passages that an earlier document holds, mask credentials, and pack what
-is left into sequences of 4096 tokens.
+is left into sequences of 4096 tokens. Columns that the documents have
+beside the usual ones come through all stages but the last unchanged,
+whatever their names.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +19,49 @@ from pyspark.sql import functions as F
 from foodlens.llm import language, near_copies, packing, passages, secrets
 from foodlens.session import scratch_path
 
-LEAST_SCORE = 0.3
+ID, TEXT = "id", "text"
+LEAST_FOREIGN = 0.7  # how sure the network must be that a text is in none of the languages
+
+
+def _by_place(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to ``docs`` with every column but the id and the text named by its place.
+
+    Operators add columns of their own, which then can't clash with any that
+    the documents bring along. ``n_chars`` follows a changed text.
+    """
+    place = {name: f"column_{k}" for k, name in enumerate(docs.columns)} | {"doc_id": ID, "text": TEXT}
+    changed = change(docs.toDF(*(place[name] for name in docs.columns)))
+    return changed.select(*(F.length(TEXT).cast("long").alias(name) if name == "n_chars" else F.col(place[name]).alias(name) for name in docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose language the network can't tell."""
-    network = language.fit(docs, F.lit(True))
+    """Drop documents without letters and those surely in none of the languages that ``lang`` names."""
+    network = language.fit(docs.select("doc_id", "text", "lang"), F.lit(True), others=True)
     if not network.languages:
         return docs
-    found = language.predict(docs, network)
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    known = (F.col("lang_pred") != language.UNKNOWN) | F.col("score").between(0.01, LEAST_FOREIGN)
+    return _by_place(docs, lambda rows: language.predict(rows, network).filter(known))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
-    return near_copies.drop_near_copies(docs, shingle=3, max_bits=2)
+    """Keep one document of each group whose SimHash fingerprints are linked, that of the smallest id."""
+    return _by_place(docs, lambda rows: near_copies.drop_near_copies(rows, shingle=3, max_bits=2, id_col=ID))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove 13-word passages that an earlier document holds; documents left empty by that go."""
-    left = passages.remove_repeated_passages(docs, window=13, keep_layout=True)
-    return (left.filter("n_removed = 0 or n_removed < n_words").drop("n_words", "n_removed")
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    return _by_place(docs, lambda rows: passages.remove_repeated_passages(rows, window=13, id_col=ID, keep_layout=True)
+                     .filter("n_removed = 0 or n_removed < n_words"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
-    return (secrets.scan(docs, replace=True).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    return _by_place(docs, lambda rows: secrets.scan(rows, replace=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return packing.pack(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
 STAGES = [
