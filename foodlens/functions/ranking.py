@@ -3,17 +3,13 @@
 A window with no ``PARTITION BY`` moves every row into one task. These
 helpers give the same answers with the work spread over many tasks:
 
-* the rows (or, for ranks, the distinct values with their counts) are
-  range-partitioned on the sort order, sorted within each range, and
-  checkpointed so every later step sees the same ranges even after a lost
-  executor;
+* the rows are range-partitioned on the sort order and checkpointed, so every
+  later step sees the same ranges even after a lost executor;
 * the size of each range (one number per partition, a bounded list) is
   collected and turned into running offsets;
 * a row's global position is its range's offset plus its place inside the
-  range.
-
-Ranks first count rows per distinct value, so a value held by a third of
-all rows becomes one row before anything is sorted.
+  range; a rank is that of the first row with the same value, which may lie in
+  an earlier range.
 """
 
 from __future__ import annotations
@@ -92,24 +88,39 @@ def competition_rank(df: DataFrame, value: str, name: str = "rank",
     """SQL ``RANK()`` over one column: 1 + rows with a strictly better value.
 
     NULL values rank after all others, at 1 + the number of non-NULL rows.
-    The rows are computed once and checkpointed, then both counted and joined
-    from there, so ``df`` should hold the needed columns only.
+    Rows are ranked within sorted ranges. Rows of one value may fill several
+    ranges, so that a frequent value (or NULL) never lands in one task; the
+    rank it has in the first of them is carried on to the others. Four
+    numbers for each range reach the driver.
     """
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
     key = F.col(value)
-    order = [key.desc_nulls_last() if descending else key.asc_nulls_last()]
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    frozen = (_by_range(counts, order, partitions)
-                    .withColumn(_PART, F.spark_partition_id())
-                    .checkpoint(eager=True))
-    sizes = {r[_PART]: r["rows"] for r in
-             frozen.groupBy(_PART).agg(F.sum("_rows").alias("rows")).collect()}
-    offsets = _offsets(sizes)
-    before = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = frozen.select(
-        F.col(value).alias("_rank_value"),
-        (_offset_of(offsets) + F.coalesce(F.sum("_rows").over(before), F.lit(0))
-         + F.lit(1)).cast("long").alias(name))
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "inner")
-    return joined.drop("_rank_value")
+    order = key.desc_nulls_last() if descending else key.asc_nulls_last()
+    frozen = (_by_range(df, [order, F.xxhash64(*df.columns)], partitions)
+              .withColumn(_PART, F.spark_partition_id()).checkpoint())
+    best, worst = (F.max, F.min) if descending else (F.min, F.max)
+    ends = frozen.groupBy(_PART).agg(
+        best(value).alias("first"), F.when(F.count(value) == F.count(F.lit(1)), worst(value)).alias("last"))
+    last = {r[_PART]: r for r in ends.collect()}
+    parts = range(max(last, default=-1) + 1)
+    lasts = F.array(*[F.lit(last[p]["last"] if p in last else None).cast(df.schema[value].dataType) for p in parts])
+    sizes = {r[_PART]: r for r in frozen.groupBy(_PART).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~key.eqNullSafe(F.get(lasts, F.col(_PART)))).alias("before_last")).collect()} if last else {}
+
+    offsets, carried, seen, rank, previous = [], [], 0, None, None
+    for p in parts:
+        offsets.append(seen)
+        goes_on = p in last and rank is not None and last[p]["first"] == previous
+        carried.append(rank if goes_on else None)
+        if p in last:
+            before = sizes[p]["before_last"]
+            rank = rank if goes_on and not before else seen + before + 1
+            previous = last[p]["last"]
+            seen += sizes[p]["rows"]
+    local = F.rank().over(Window.partitionBy(_PART).orderBy(order))
+    found = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART)) + F.col(_LOCAL)
+    going_on = F.get(F.array(*[F.lit(c).cast("long") for c in carried]), F.col(_PART))
+    ranked = frozen.withColumn(_LOCAL, local)
+    return ranked.withColumn(name, F.when(F.col(_LOCAL) == 1, F.coalesce(going_on, found)).otherwise(found)
+                             .cast("long")).drop(_PART, _LOCAL)

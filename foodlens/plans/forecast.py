@@ -13,9 +13,6 @@ from foodlens.operators.zips import yearly_scores
 from foodlens.plans.model import CONCURRENT_FITS, FEATURES, LABEL, model_rows, predict, regression_stats, save_model, train_risk_forest
 from foodlens.sources.tables import export_csv
 
-# There are at most 100,000 ZIP codes, so a fixed number of partitions holds their years.
-_PARTITIONS = 8
-
 
 def training_pairs(yearly: DataFrame) -> DataFrame:
     """A ZIP's indicators and ``current_score`` of one year with its score of the next as
@@ -27,12 +24,6 @@ def training_pairs(yearly: DataFrame) -> DataFrame:
     return model_rows(pairs.select("zip_code", "year", "current_score", *FEATURES, LABEL))
 
 
-def _fit(pairs: DataFrame, **settings):
-    """Fit on the pairs in a fixed layout, as the trees' samples depend on it."""
-    fixed = pairs.repartition(_PARTITIONS, "zip_code").sortWithinPartitions("zip_code", "year")
-    return train_risk_forest(fixed, **settings)
-
-
 def zip_risk_outlook(yearly: DataFrame, out_root: str, **settings) -> DataFrame:
     """The coming year's predicted score of every ZIP of the latest year.
 
@@ -47,7 +38,7 @@ def zip_risk_outlook(yearly: DataFrame, out_root: str, **settings) -> DataFrame:
     if pairs.isEmpty():
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        model = _fit(pairs, **settings)
+        model = train_risk_forest(pairs, **settings)
         save_model(model, f"{root}/model")
         scored = predict(model, rows)
     predicted = round_half_up("prediction", 2)
@@ -67,7 +58,7 @@ def zip_risk_backtest(yearly: DataFrame, parallelism: int = CONCURRENT_FITS, **s
     sizes = {r["year"]: r["count"] for r in pairs.groupBy("year").count().collect()}
 
     def judge(year: int) -> tuple:
-        test = predict(_fit(pairs.where(F.col("year") < year), **settings), pairs.where(F.col("year") == year))
+        test = predict(train_risk_forest(pairs.where(F.col("year") < year), **settings), pairs.where(F.col("year") == year))
         stats = regression_stats(test).first()
         naive = test.agg(F.avg(F.abs(F.col(LABEL) - F.col("current_score")))).first()[0]
         return year, sum(n for y, n in sizes.items() if y < year), sizes[year], stats["mae"], stats["r2"], naive

@@ -36,6 +36,9 @@ LABEL = "risk_score"
 TREES, MAX_DEPTH, MIN_LEAF, SEED = 200, 8, 2, 42
 # Forests fitted at the same time, which a driver of 1 GB can hold.
 CONCURRENT_FITS = 2
+# A forest's samples depend on how its rows are laid out. There are at most 100,000 ZIP codes, so a fixed number of
+# partitions holds them, and equal rows give equal forests.
+_PARTITIONS = 8
 
 METRICS_SCHEMA = StructType([
     StructField("model", StringType()), StructField("n_estimators", LongType()),
@@ -91,8 +94,10 @@ def forest(trees: int = TREES, max_depth: int = MAX_DEPTH, min_leaf: int = MIN_L
 
 
 def train_risk_forest(train: DataFrame, **settings) -> PipelineModel:
-    """Fit the forest on the training rows only."""
-    return forest(**settings).fit(train.select(*FEATURES, LABEL))
+    """Fit the forest on the training rows only. The same rows give the same forest, however they are partitioned."""
+    keys = [c for c in ("zip_code", "year") if c in train.columns]
+    fixed = train.repartition(_PARTITIONS, *keys[:1]).sortWithinPartitions(*keys, *FEATURES, LABEL)
+    return forest(**settings).fit(fixed.select(*FEATURES, LABEL))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

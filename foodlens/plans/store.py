@@ -1,13 +1,15 @@
 """The nightly store refresh.
 
-Reads the six feeds with fixed schemas, derives the stored tables, replaces
-them whole, publishes the six views over them and writes five CSV extracts
-for reporting tools. Every output is written with overwrite semantics, so a
-rerun (also after a stop midway) leaves the same outputs and counts.
+Reads the six feeds with fixed schemas, derives the stored tables, writes
+five CSV extracts for reporting tools, and publishes all of it at once, with
+six views. Until then readers see the store as the refresh before left it,
+so a stop midway is never visible, and a rerun leaves the same outputs.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ from foodlens.operators import REPORT_YEAR
 from foodlens.operators import unemployment as un
 from foodlens.operators import partners as pa
 from foodlens.operators import zips as zi
-from foodlens.plans.views import register_views, view_frame
+from foodlens.plans.views import register_views, view_frame, view_frames
 from foodlens.sources.schemas import INPUT_SCHEMAS
 from foodlens.sources.tables import Inputs, export_csv, read_inputs, table_path, write_table
+from foodlens.sources.upsert import file_system
 
 STORED_TABLES = ("census", "food_access", "unemployment", "insecurity", "zips", "partners")
+_FOLDERS = ("a", "b")
+_PUBLISHED = re.compile(r"_published-(\d+)-([ab])$")
 EXTRACTS = ("county_profile", "partner_efficiency", "zip_risk", "insecurity_trends")
 
 
@@ -36,14 +41,33 @@ def derive_tables(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
+def _published(spark: SparkSession, store_root: str) -> tuple[int, str]:
+    """The number of the latest refresh that finished and the folder it wrote, or 0 and the one that isn't next."""
+    fs, root = file_system(spark, store_root)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    marks = [_PUBLISHED.match(name) for name in names]
+    return max(((int(m[1]), m[2]) for m in marks if m), default=(0, _FOLDERS[1]))
+
+
+def current_root(spark: SparkSession, store_root: str) -> str | None:
+    """The folder with the tables and extracts of the latest refresh that finished; None before the first."""
+    number, folder = _published(spark, store_root)
+    return f"{store_root.rstrip('/')}/{folder}" if number else None
+
+
+def _read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(table_path(f"{root}/tables", name)) for name in STORED_TABLES}
+
+
 def read_store(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
-    """The stored tables as written by :func:`refresh`."""
-    root = f"{store_root.rstrip('/')}/tables"
-    return {name: spark.read.parquet(table_path(root, name)) for name in STORED_TABLES}
+    """The stored tables of the latest finished refresh; before the first they are empty."""
+    root = current_root(spark, store_root)
+    return _read_tables(spark, root) if root else derive_tables(_empty_inputs(spark))
 
 
-def extract_path(store_root: str, name: str) -> str:
-    return f"{store_root.rstrip('/')}/extracts/{name}"
+def extract_path(spark: SparkSession, store_root: str, name: str) -> str:
+    """Where the latest finished refresh wrote an extract."""
+    return f"{current_root(spark, store_root)}/extracts/{name}"
 
 
 def _empty_inputs(spark: SparkSession) -> Inputs:
@@ -53,27 +77,13 @@ def _empty_inputs(spark: SparkSession) -> Inputs:
                   zips=empty["zip_indicators"], partners=empty["partner_orgs"])
 
 
-def _store_exists(spark: SparkSession, store_root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name in STORED_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(f"{store_root.rstrip('/')}/tables", name), "_SUCCESS")
-        if not path.getFileSystem(conf).exists(path):
-            return False
-    return True
-
-
 def load_view(spark: SparkSession, store_root: str, name: str, year: int = REPORT_YEAR) -> DataFrame:
     """One published view over the stored tables, kept in memory for repeated use.
 
-    Until a first refresh has written every stored table the view is empty,
-    with the columns it would have.
+    Until a first refresh has finished the view is empty, with the columns it
+    would have. A later one that stops midway changes nothing.
     """
-    if _store_exists(spark, store_root):
-        tables = read_store(spark, store_root)
-    else:
-        tables = derive_tables(_empty_inputs(spark))
-    return view_frame(tables, name, year).persist()
+    return view_frame(read_store(spark, store_root), name, year).persist()
 
 
 def export_unemployment_year(unemployment: DataFrame, path: str, year: int = REPORT_YEAR) -> str:
@@ -99,15 +109,23 @@ def _write_counted(df: DataFrame, write) -> int:
 def refresh(spark: SparkSession, inputs_root: str, store_root: str,
             year: int = REPORT_YEAR) -> DataFrame:
     """Run the whole refresh and return one row per written output:
-    ``output``, ``kind`` ('table' or 'extract') and ``rows`` written."""
+    ``output``, ``kind`` ('table' or 'extract') and ``rows`` written.
+
+    Two folders take turns. Readers see the other one until everything is
+    written and an empty file names the new one. Replacing the tables of the
+    refresh before last ends what still reads them.
+    """
     inputs = read_inputs(spark, inputs_root)
-    tables_root = f"{store_root.rstrip('/')}/tables"
+    number, folder = _published(spark, store_root)
+    folder = _FOLDERS[1 - _FOLDERS.index(folder)]
+    root = f"{store_root.rstrip('/')}/{folder}"
+    tables_root = f"{root}/tables"
     counts = []
     for name, df in derive_tables(inputs).items():
         rows = _write_counted(df, lambda d, n=name: write_table(d, tables_root, n))
         counts.append((name, "table", rows))
-    stored = read_store(spark, store_root)
-    views = register_views(spark, stored, year)
+    stored = _read_tables(spark, root)
+    views = view_frames(stored, year)
     extracts = {
         "county_profile": views["v_county_profile"],
         "partner_efficiency": views["v_partner_efficiency"],
@@ -116,6 +134,9 @@ def refresh(spark: SparkSession, inputs_root: str, store_root: str,
         f"unemployment_{year}": views["v_unemployment_trends"].where(F.col("year") == F.lit(year)),
     }
     for name, df in extracts.items():
-        rows = _write_counted(df, lambda d, n=name: export_csv(d, extract_path(store_root, n)))
+        rows = _write_counted(df, lambda d, n=name: export_csv(d, f"{root}/extracts/{n}"))
         counts.append((name, "extract", rows))
+    fs, mark = file_system(spark, f"{store_root.rstrip('/')}/_published-{number + 1:010d}-{folder}")
+    fs.create(mark).close()
+    register_views(spark, stored, year)
     return spark.createDataFrame(counts, "output string, kind string, rows bigint")

@@ -21,7 +21,8 @@ from foodlens.functions.current import latest_per_key
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that knows it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -29,13 +30,13 @@ def _fs(spark: SparkSession, path: str):
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder, in any file system that Spark reads."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
     """Every snapshot's number, and whether its write finished."""
-    fs, root = _fs(spark, store)
+    fs, root = file_system(spark, store)
     if not fs.exists(root):
         return {}
     found = {}
@@ -88,6 +89,6 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, keys: list[st
     if made is not None:
         made.append(version)
         while len(made) > 2:
-            fs, path = _fs(spark, version_path(store, made.pop(0)))
+            fs, path = file_system(spark, version_path(store, made.pop(0)))
             fs.delete(path, True)
     return version

@@ -131,3 +131,12 @@ def test_holdout_residuals_average_to_the_holdout_error(spark, scored):
     stats = model.regression_stats(model.predict(fitted, split.where("split = 'test'"))).collect()[0]
     assert abs(mae - stats["mae"]) < 1e-9
     assert res.where("abs_error < 0").count() == 0
+
+
+def test_equal_rows_give_equal_forests(spark, scored):
+    """However the rows are partitioned and ordered."""
+    found = []
+    for layout in (scored.coalesce(1), scored.repartition(6), scored.orderBy("poverty_rate")):
+        forest = model.train_risk_forest(model.model_rows(model.training_frame(layout)), trees=20)
+        found.append({r["zip_code"]: r["predicted_risk_score"] for r in model.score_zips(forest, scored).collect()})
+    assert found[0] == found[1] == found[2]

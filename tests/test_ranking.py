@@ -1,5 +1,8 @@
 """The distributed rank, position and tile helpers equal the single-task window functions."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -56,3 +59,17 @@ def test_hot_value_rank(spark):
     vals = [5.0] * 300 + [9.0, 1.0, None]
     got = {r.key: r.rk for r in competition_rank(_frame(spark, vals), "v", "rk", partitions=4).collect()}
     assert got["k300"] == 1 and got["k000"] == 2 and got["k301"] == 302 and got["k302"] == 303
+
+
+@pytest.mark.parametrize("desc", [True, False])
+def test_frequent_values_fill_many_ranges(spark, desc):
+    """A value and NULL that hold a third of the rows each; ranks go on across the borders of the ranges."""
+    rng = random.Random(3)
+    rows = [(k, rng.choice([None, 7, rng.randrange(15)])) for k in range(600)]
+    df = spark.createDataFrame(rows, "key int, v int")
+    ranked = competition_rank(df, "v", "rk", descending=desc, partitions=16)
+    order = F.col("v").desc_nulls_last() if desc else F.col("v").asc_nulls_last()
+    plain = df.withColumn("rk", F.rank().over(Window.orderBy(order)))
+    assert {r["key"]: r["rk"] for r in ranked.collect()} == {r["key"]: r["rk"] for r in plain.collect()}
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(v" not in plan and "Join" not in plan

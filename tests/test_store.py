@@ -1,7 +1,5 @@
 """The store refresh: six tables, six views, five extracts, same outputs on a rerun."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,11 +35,11 @@ def test_refresh_outputs_and_rerun(spark, scratch_dir):
     for name, (kind, rows) in first.items():
         if kind == "extract":
             written = spark.read.option("header", True).option("multiLine", True).csv(
-                store.extract_path(target, name))
+                store.extract_path(spark, target, name))
         else:
-            written = spark.read.parquet(f"{target}/tables/{name}.parquet")
+            written = spark.read.parquet(f"{store.current_root(spark, target)}/tables/{name}.parquet")
         assert written.count() == rows, name
-    csv = read_csv(spark, store.extract_path(target, "zip_risk"), spark.createDataFrame([], ZIP_RISK_CSV).schema)
+    csv = read_csv(spark, store.extract_path(spark, target, "zip_risk"), spark.createDataFrame([], ZIP_RISK_CSV).schema)
     want = zi.zip_risk(t.zips).select("zip_code", "risk_quartile")
     assert sorted(map(tuple, csv.select("zip_code", "risk_quartile").collect())) == sorted(
         map(tuple, want.collect()))
@@ -57,7 +55,7 @@ def test_load_view_before_and_after_refresh(spark, scratch_dir):
     refresh(spark, f"{data_root()}/sf0.001", store_root)
     full = load_view(spark, store_root, "v_county_profile")
     assert full.columns == empty.columns
-    assert full.count() == spark.read.parquet(f"{store_root}/tables/census.parquet").count()
+    assert full.count() == store.read_store(spark, store_root)["census"].count()
 
 
 def test_year_extract_keeps_the_change_from_the_prior_december(spark, scratch_dir):
@@ -87,7 +85,7 @@ def test_extracts_keep_the_text(spark, scratch_dir):
 def test_partner_extract_equals_its_view(spark, scratch_dir):
     store.refresh(spark, f"{data_root()}/odd", f"{scratch_dir}/s")
     view = spark.table("v_partner_efficiency")
-    written = read_csv(spark, store.extract_path(f"{scratch_dir}/s", "partner_efficiency"), view.schema)
+    written = read_csv(spark, store.extract_path(spark, f"{scratch_dir}/s", "partner_efficiency"), view.schema)
     assert written.exceptAll(view).count() == view.exceptAll(written).count() == 0
 
 
@@ -98,10 +96,38 @@ def test_year_extract_report_writes_and_returns_its_rows(spark):
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
 
-def test_view_of_a_refresh_stopped_midway_is_empty(spark, scratch_dir):
-    for name in store.STORED_TABLES:
-        os.makedirs(f"{scratch_dir}/tables/{name}.parquet/_temporary")
-    assert store.load_view(spark, scratch_dir, "v_partner_efficiency").count() == 0
+@pytest.mark.parametrize("stop", ["write_table", "export_csv"])
+def test_refresh_that_stops_midway_changes_nothing(spark, scratch_dir, monkeypatch, stop):
+    """Readers see no store before the first refresh ends, and the old one until a later refresh ends."""
+    root = f"{scratch_dir}/store"
+    calls = []
+
+    def failing(*args, **kwargs):
+        calls.append(args)
+        if len(calls) > 2:
+            raise OSError("stopped for the test")
+        return original(*args, **kwargs)
+
+    original = getattr(store, stop)
+
+    def refresh_and_stop(feeds):
+        calls.clear()
+        with monkeypatch.context() as patched:
+            patched.setattr(store, stop, failing)
+            with pytest.raises(OSError):
+                store.refresh(spark, f"{data_root()}/{feeds}", root)
+
+    refresh_and_stop("sf0.001")
+    assert store.current_root(spark, root) is None
+    assert store.load_view(spark, root, "v_partner_efficiency").count() == 0
+    for feeds, other in (("sf0.001", "odd"), ("odd", "sf0.001")):
+        store.refresh(spark, f"{data_root()}/{feeds}", root)
+        before = {name: table.count() for name, table in store.read_store(spark, root).items()}
+        extract = spark.read.option("header", True).csv(store.extract_path(spark, root, "zip_risk")).count()
+        refresh_and_stop(other)
+        assert {name: table.count() for name, table in store.read_store(spark, root).items()} == before
+        assert spark.read.option("header", True).csv(store.extract_path(spark, root, "zip_risk")).count() == extract
+        assert spark.table("v_partner_efficiency").count() == before["partners"]
 
 
 def test_partner_view_takes_stored_rows_without_a_shuffle(spark):
