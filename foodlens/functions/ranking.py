@@ -66,6 +66,20 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "position",
     return out.drop(_PART, _LOCAL), total
 
 
+def running_total(df: DataFrame, order: list[Column], value: str, name: str = "total", position: str = "position",
+                  partitions: int | None = None) -> tuple[DataFrame, int]:
+    """The sum of the integers ``value`` up to and with each row in ``order``, its 1-based position, and the whole sum.
+
+    ``order`` must be a total order.
+    """
+    indexed, _ = ordered_index(df, order, position, partitions)
+    frozen = _by_range(indexed, [F.col(position)], partitions).withColumn(_PART, F.spark_partition_id()).checkpoint()
+    sums = {r[_PART]: int(r["total"] or 0) for r in frozen.groupBy(_PART).agg(F.sum(value).alias("total")).collect()}
+    until = F.sum(value).over(Window.partitionBy(_PART).orderBy(position).rowsBetween(Window.unboundedPreceding, 0))
+    before = F.get(F.array(*[F.lit(o).cast("long") for o in _offsets(sums)]), F.col(_PART))
+    return frozen.withColumn(name, (before + F.coalesce(until, F.lit(0))).cast("long")).drop(_PART), sum(sums.values())
+
+
 def ntile(df: DataFrame, buckets: int, order: list[Column], name: str = "tile",
           partitions: int | None = None) -> DataFrame:
     """SQL ``NTILE(buckets)`` over a total order: the first ``n mod buckets``

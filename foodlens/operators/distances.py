@@ -27,18 +27,19 @@ def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return round_half_up(F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0)))), 3)
 
 
-def _is_located() -> Column:
+def is_located() -> Column:
+    """Whether a row has a valid latitude and longitude."""
     return F.coalesce(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180), F.lit(False))
 
 
-def _cube(size: Column) -> list[Column]:
+def cube(size: Column) -> list[Column]:
     """Numbers of the cube of ``size`` km that holds a row's place."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     return [F.floor((axis + 1) * EARTH_RADIUS_KM / size).alias(name) for axis, name in zip(axes, "xyz")]
 
 
-def _with_cubes_around(places: DataFrame) -> DataFrame:
+def with_cubes_around(places: DataFrame) -> DataFrame:
     """Every row once for each of the 27 cubes in and around ``x, y, z``."""
     for axis in "xyz":
         places = places.withColumn(axis, F.explode(F.array(*[F.col(axis) + F.lit(step) for step in (-1, 0, 1)])))
@@ -47,7 +48,7 @@ def _with_cubes_around(places: DataFrame) -> DataFrame:
 
 def located_partners(partners: DataFrame, locations: DataFrame) -> DataFrame:
     """Current partners that have a valid place."""
-    return current_partners(partners).join(locations.where(_is_located()), "partner_id")
+    return current_partners(partners).join(locations.where(is_located()), "partner_id")
 
 
 def nearest_partners(zips: DataFrame, partners: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
@@ -66,17 +67,17 @@ def nearest_partners(zips: DataFrame, partners: DataFrame, locations: DataFrame,
     size = F.pow(F.lit(2.0), F.col("level"))
 
     def in_cubes(places: DataFrame, *columns: str) -> DataFrame:
-        return places.select(*columns, "latitude", "longitude", level).select("*", *_cube(size))
+        return places.select(*columns, "latitude", "longitude", level).select("*", *cube(size))
 
     crowded = (in_cubes(found, "partner_id").groupBy("level", "x", "y", "z").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") >= k).drop("n"))
-    places = distinct_zips(zips).where(_is_located()).select("zip_code", "latitude", "longitude")
+    places = distinct_zips(zips).where(is_located()).select("zip_code", "latitude", "longitude")
     reach = (in_cubes(places, "zip_code").join(crowded, ["level", "x", "y", "z"], "left_semi")
              .groupBy("zip_code").agg(F.min("level").alias("level")))
     top = F.lit(_LEVELS - 1)
     asked = (places.join(reach, "zip_code", "left")
-             .withColumn("level", F.least(F.coalesce(F.col("level") + 1, top), top)).select("*", *_cube(size)))
-    asked = _with_cubes_around(asked).withColumnsRenamed({"latitude": "zip_latitude", "longitude": "zip_longitude"})
+             .withColumn("level", F.least(F.coalesce(F.col("level") + 1, top), top)).select("*", *cube(size)))
+    asked = with_cubes_around(asked).withColumnsRenamed({"latitude": "zip_latitude", "longitude": "zip_longitude"})
     near = (asked.join(in_cubes(found, "partner_id"), ["level", "x", "y", "z"])
             .select("zip_code", "partner_id", distance_km("zip_latitude", "zip_longitude", "latitude", "longitude").alias("distance_km")))
     first = Window.partitionBy("zip_code").orderBy("distance_km", "partner_id")
@@ -93,9 +94,9 @@ def zip_partner_access(zips: DataFrame, partners: DataFrame, locations: DataFram
     """
     size = F.lit(reach_km + 0.001)
     places = (located_partners(partners, locations).groupBy("latitude", "longitude")
-              .agg(F.count(F.lit(1)).alias("partners"), F.sum("annual_meals_delivered").alias("meals")).select("*", *_cube(size)))
-    scored = with_risk_score(distinct_zips(zips)).withColumn("located", _is_located())
-    asked = _with_cubes_around(scored.where("located").select("zip_code", "latitude", "longitude", *_cube(size)))
+              .agg(F.count(F.lit(1)).alias("partners"), F.sum("annual_meals_delivered").alias("meals")).select("*", *cube(size)))
+    scored = with_risk_score(distinct_zips(zips)).withColumn("located", is_located())
+    asked = with_cubes_around(scored.where("located").select("zip_code", "latitude", "longitude", *cube(size)))
     asked = asked.withColumnsRenamed({"latitude": "zip_latitude", "longitude": "zip_longitude"})
     reached = (asked.join(places, ["x", "y", "z"])
                .where(distance_km("zip_latitude", "zip_longitude", "latitude", "longitude") <= reach_km)

@@ -4,7 +4,7 @@ one report as a lazy DataFrame.
 ``root`` is a folder holding ``<feed>.parquet`` for the six feeds
 (county_census, food_access, unemployment_monthly, insecurity_yearly,
 zip_indicators, partner_orgs) and, for the reports that need them,
-partner_locations, zip_indicators_yearly and county_census_yearly. Jobs that write outputs (the store refresh,
+partner_locations, census_blocks, zip_indicators_yearly and county_census_yearly. Jobs that write outputs (the store refresh,
 upserts, streams, the model run, quarantine) put them in a new folder under
 the session's checkpoint directory and return what they wrote.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foodlens.operators import REPORT_YEAR, counties, distances, insecurity, partners, quality, repairs, unemployment, zips
+from foodlens.operators import REPORT_YEAR, counties, coverage, distances, insecurity, partners, quality, repairs, unemployment, zips
 from foodlens.plans import forecast, merges, model, scorecard, store
 from foodlens.session import scratch_path
 from foodlens.sources.tables import read_csv, read_inputs, read_table
@@ -399,6 +399,11 @@ def partner_submission_stream(spark: SparkSession, root: str) -> DataFrame:
                                           "partner_orgs.parquet")
 
 
+def unemployment_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    run = scratch_path(spark, "spike-alerts")
+    return jobs.unemployment_spike_alerts(spark, root, f"{run}/store", f"{run}/checkpoint", "unemployment_monthly.parquet")
+
+
 # Years, distances and repairs --------------------------------------------------
 
 def county_meal_gap_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -434,6 +439,11 @@ def zip_partner_access(spark: SparkSession, root: str) -> DataFrame:
     return distances.zip_partner_access(t.zips, t.partners, read_table(spark, root, "partner_locations"))
 
 
+def partner_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.partner_coverage_gaps(_inputs(spark, root).zips, read_table(spark, root, "partner_locations"),
+                                          read_table(spark, root, "census_blocks"))
+
+
 def partner_resubmission_changes(spark: SparkSession, root: str) -> DataFrame:
     return partners.partner_resubmission_changes(_inputs(spark, root).partners)
 

@@ -47,7 +47,7 @@ PARTNER_ORGS = _schema(
     ("population_served", L), ("geographic_reach_score", D),
     ("year_established", L), ("volunteers", L), ("submitted_at", T))
 
-# Feeds that only some reports read: where partners are, and earlier years of ZIP and census figures.
+# Feeds that only some reports read: where partners and people are, and earlier years of ZIP and census figures.
 PARTNER_LOCATIONS = _schema(("partner_id", L), ("latitude", D), ("longitude", D))
 
 ZIP_INDICATORS_YEARLY = _schema(
@@ -59,7 +59,10 @@ COUNTY_CENSUS_YEARLY = _schema(
     ("county_name", S), ("year", L), ("total_pop", L), ("poverty_rate", D),
     ("median_income", L), ("snap_participation_rate", D))
 
+CENSUS_BLOCKS = _schema(("block_id", L), ("zip_code", S), ("latitude", D), ("longitude", D), ("population", L))
+
 EXTRA_SCHEMAS = {
+    "census_blocks": CENSUS_BLOCKS,
     "partner_locations": PARTNER_LOCATIONS,
     "zip_indicators_yearly": ZIP_INDICATORS_YEARLY,
     "county_census_yearly": COUNTY_CENSUS_YEARLY,

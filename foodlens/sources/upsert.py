@@ -1,11 +1,11 @@
-"""A keyed table kept current by upserts, stored as numbered Parquet snapshots.
-
-Each merge writes a complete new snapshot ``<store>/version=<n>`` holding
-the newest row per key of the previous snapshot and the batch. Spark marks a
-finished write with ``_SUCCESS``; readers take the highest finished
-snapshot, so a merge stopped midway is never visible. A snapshot is never
-written twice: every merge takes the next free number and starts from the
-latest finished snapshot. Merging the same rows again, or older ones, changes
+"""A keyed table kept current by upserts, stored as Parquet in buckets of keys.
+
+Each merge writes a new version of the buckets that its batch touches,
+``<store>/version=<n>/bucket=<b>-of-<all>``, with the newest row per key of
+what they held and the batch. Other buckets stay as they are. Spark marks a
+finished write with ``_SUCCESS``; readers take each bucket from its highest
+finished version, so a merge stopped midway is never visible. A version is
+never written twice. Merging the same rows again, or older ones, changes
 nothing, because the newest row per key wins.
 """
 
@@ -14,11 +14,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foodlens.functions.current import latest_per_key
+from foodlens.session import checkpoint_root
 
 _VERSION = re.compile(r"^version=(\d+)$")
+_BUCKET = re.compile(r"^bucket=(\d+-of-(\d+))$")
 
 
 def file_system(spark: SparkSession, path: str):
@@ -34,61 +37,76 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
-    """Every snapshot's number, and whether its write finished."""
-    fs, root = file_system(spark, store)
-    if not fs.exists(root):
-        return {}
-    found = {}
-    for status in fs.listStatus(root):
-        match = _VERSION.match(status.getPath().getName())
-        if match and status.isDirectory():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            found[int(match.group(1))] = fs.exists(marker)
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = file_system(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def version_path(store: str, version: int) -> str:
+    return f"{store.rstrip('/')}/version={version:010d}"
+
+
+def _versions(spark: SparkSession, store: str) -> dict[int, set[str] | None]:
+    """The buckets in every version, ascending; None where the write didn't finish."""
+    found: dict[int, set[str] | None] = {}
+    for number in sorted(int(m[1]) for m in map(_VERSION.match, _names(spark, store)) if m):
+        names = _names(spark, version_path(store, number))
+        found[number] = {m[1] for m in map(_BUCKET.match, names) if m} if "_SUCCESS" in names else None
     return found
 
 
 def finished_versions(spark: SparkSession, store: str) -> list[int]:
-    """Numbers of the snapshots whose write finished, ascending."""
-    return sorted(number for number, finished in _versions(spark, store).items() if finished)
+    """Numbers of the versions whose write finished, ascending."""
+    return [number for number, buckets in _versions(spark, store).items() if buckets is not None]
 
 
-def version_path(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/version={version:010d}"
+def _places(versions: dict[int, set[str] | None], until: int | None = None) -> dict[str, int]:
+    """The version that each bucket is read from, as things stood after version ``until``."""
+    return {bucket: number for number, buckets in versions.items() if until is None or number <= until for bucket in buckets or ()}
 
 
-def read_version(spark: SparkSession, store: str, version: int, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(version_path(store, version))
+def _read(spark: SparkSession, store: str, places: dict[str, int], schema: StructType) -> DataFrame:
+    if not places:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{version_path(store, number)}/bucket={bucket}" for bucket, number in places.items()))
 
 
 def read_current(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """The latest finished snapshot, or an empty table with ``schema``."""
-    versions = finished_versions(spark, store)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, store, versions[-1], schema)
+    """The rows after the latest finished merge; none, with ``schema``, before the first."""
+    return _read(spark, store, _places(_versions(spark, store)), schema)
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, keys: list[str], order: str,
-                made: list[int] | None = None) -> int:
-    """Upsert ``batch`` into the store as a new snapshot and return its number.
+                made: list[int] | None = None, buckets: int = 16) -> int:
+    """Upsert ``batch`` into the store as a new version and return its number; an empty batch makes none.
 
     Per key the row with the greatest ``order`` value wins; rows that tie on
-    keys and order must be copies.
-
-    ``made`` lists the snapshots that one run has written so far. The new one
-    is added to it, and of those listed all but the latest two are removed.
-    Snapshots of other runs are never touched.
+    keys and order must be copies. ``buckets`` is how many the store is cut
+    into by its first merge; later ones keep that. Choose it so that a bucket
+    is worth rewriting for one changed row.
+
+    ``made`` lists the versions that one run has written so far. The new one
+    is added to it, and those listed that neither the current rows nor the
+    ones before this merge need are removed. Versions of other runs are never
+    touched.
     """
-    done = finished_versions(spark, store)
-    rows = batch
-    if done:
-        rows = read_version(spark, store, done[-1], batch.schema).select(*batch.columns).unionByName(batch)
-    version = max(_versions(spark, store), default=0) + 1
-    latest_per_key(rows, keys, order).write.parquet(version_path(store, version))
-    if made is not None:
-        made.append(version)
-        while len(made) > 2:
-            fs, path = file_system(spark, version_path(store, made.pop(0)))
+    versions = _versions(spark, store)
+    places = _places(versions)
+    total = int(_BUCKET.match(f"bucket={next(iter(places))}")[2]) if places else buckets
+    bucket = F.concat(F.pmod(F.xxhash64(*keys), F.lit(total)), F.lit(f"-of-{total}"))
+    checkpoint_root(spark)
+    batch = batch.checkpoint()  # read twice, and a stream's batch may be costly
+    touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+    version = max(versions, default=0) + bool(touched)
+    if touched:
+        old = _read(spark, store, {b: n for b, n in places.items() if b in touched}, batch.schema)
+        (latest_per_key(old.select(*batch.columns).unionByName(batch), keys, order).withColumn("bucket", bucket)
+         .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(version_path(store, version)))
+    if made is not None and touched:
+        needed = set(places.values())
+        for old_version in [n for n in made if n not in needed]:
+            fs, path = file_system(spark, version_path(store, old_version))
             fs.delete(path, True)
+            made.remove(old_version)
+        made.append(version)
     return version

@@ -1,5 +1,5 @@
-"""The three streaming jobs: current unemployment series, daily release
-volume, and per-county partner capacity."""
+"""The streaming jobs: current unemployment series, daily release volume,
+unemployment alerts, and per-county partner capacity."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from foodlens.functions.current import MONTH_KEY
 from foodlens.functions.sql import CURRENT_PARTNERS_SQL
+from foodlens.operators.unemployment import spike_alerts
 from foodlens.plans.merges import UNEMPLOYMENT_RELEASE_MERGE_SQL
 from foodlens.sources.schemas import PARTNER_ORGS, UNEMPLOYMENT_MONTHLY
 from foodlens.sources.upsert import is_folder, merge_batch, read_current
@@ -43,8 +44,8 @@ GROUP BY county
 """
 
 
-# Files taken per micro-batch. Each batch rewrites the current table once,
-# so batches should be large enough that this rewrite is rare.
+# Files taken per micro-batch. Each batch rewrites the buckets of the current
+# table that it touches, so batches should be large enough that this is rare.
 FILES_PER_BATCH = 100
 
 
@@ -135,6 +136,19 @@ def release_volume_stream(spark: SparkSession, folder: str, store: str, checkpoi
     return release_volume(read_current(spark, store, RELEASE_COUNT_SCHEMA))
 
 
+def unemployment_spike_alerts(spark: SparkSession, folder: str, store: str, checkpoint: str,
+                              file_glob: str = "unemployment_monthly*.parquet",
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream unemployment releases into a store of all of them; return the alerts they give.
+
+    Every release is kept once, whenever it arrives, so a stop and a new start
+    neither lose nor double an alert.
+    """
+    stream = feed_stream(spark, folder, UNEMPLOYMENT_MONTHLY, file_glob, files_per_batch)
+    _run(stream, store, [*MONTH_KEY, "released_at"], "released_at", checkpoint, UNEMPLOYMENT_MONTHLY.fieldNames())
+    return spike_alerts(read_current(spark, store, UNEMPLOYMENT_MONTHLY))
+
+
 def partner_capacity(current: DataFrame) -> DataFrame:
     """Partner count and meals per county value of the current partners."""
     return (current.groupBy("county")

@@ -2,6 +2,8 @@
 idempotent reruns, and restarts that lose or double nothing."""
 
 import os
+import random
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 
 from foodlens.functions.current import current_months, current_partners
 from foodlens.plans import merges, queries
-from foodlens.sources.schemas import UNEMPLOYMENT_MONTHLY
+from foodlens.sources.schemas import PARTNER_ORGS, UNEMPLOYMENT_MONTHLY
 from foodlens.sources.tables import read_inputs
-from foodlens.sources.upsert import finished_versions, read_current, version_path
+from foodlens.sources.upsert import finished_versions, merge_batch, read_current, version_path
 from foodlens.streaming import jobs
 from tests.conftest import data_root
 
@@ -41,7 +43,7 @@ def test_stopped_merge_is_invisible_and_redone(spark, scratch_dir):
         merges.merge_unemployment_releases(spark, store, batch)
     before = _rows(merges.current_unemployment(spark, store))
     # A stopped third merge: files written, no _SUCCESS marker (made up by this test).
-    batches[2][1].write.parquet(version_path(store, 3))
+    batches[2][1].withColumn("bucket", F.lit("0-of-16")).write.partitionBy("bucket").parquet(version_path(store, 3))
     os.remove(os.path.join(version_path(store, 3), "_SUCCESS"))
     assert _rows(merges.current_unemployment(spark, store)) == before
     for _, batch in batches:
@@ -136,11 +138,6 @@ def test_empty_store_reads_empty(spark, scratch_dir):
 
 
 def test_older_row_in_a_later_batch_does_not_win(spark, scratch_dir):
-    from datetime import datetime, timezone
-
-    from foodlens.sources.schemas import PARTNER_ORGS
-    from foodlens.sources.upsert import merge_batch
-
     def row(pid, meals, day, name="Pantry"):
         return (pid, name, "Veltmoor", "food_bank", 1000, meals, 10, 0.5, 2000, 3,
                 datetime(2024, 1, day, tzinfo=timezone.utc))
@@ -154,3 +151,62 @@ def test_older_row_in_a_later_batch_does_not_win(spark, scratch_dir):
     got = {r.partner_id: (r.annual_meals_delivered, r.partner_name)
            for r in read_current(spark, store, PARTNER_ORGS).collect()}
     assert got == {1: (500, "Pantry"), 2: (70, "Pantry"), 3: (9, " Café ")}
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    schema = "id long, at int, what string"
+
+    def files():
+        return set(read_current(spark, store, spark.createDataFrame([], schema).schema).inputFiles())
+
+    merge_batch(spark, store, spark.range(1000).selectExpr("id", "1 as at", "'old' as what"), ["id"], "at", buckets=20)
+    before = files()
+    assert len(before) == 20
+    made = []
+    for at in (2, 3, 4):
+        merge_batch(spark, store, spark.createDataFrame([(7, at, "new"), (2000, at, "new")], schema), ["id"], "at", made)
+    assert len(files() & before) >= 18
+    assert made == [3, 4] and finished_versions(spark, store) == [1, 3, 4]
+    assert merge_batch(spark, store, spark.createDataFrame([], schema), ["id"], "at", made) == 4
+    got = {r["id"]: (r["at"], r["what"]) for r in read_current(spark, store, spark.createDataFrame([], schema).schema).collect()}
+    assert got == {k: (1, "old") for k in range(1000)} | {7: (4, "new"), 2000: (4, "new")}
+
+
+def plain_alerts(rows):
+    """Alerts by going through all releases for each of them."""
+    rows, found = {r for r in rows if 1 <= r[2] <= 12}, {}
+    for county, year, month, rate, at in sorted(rows, key=lambda r: r[4]):
+        known = []
+        for back in range(1, 13):
+            y, m = divmod(year * 12 + month - 1 - back, 12)
+            earlier = [r for r in rows if r[:3] == (county, y, m + 1) and r[4] <= at]
+            if earlier and (last := max(earlier, key=lambda r: r[4])[3]) is not None:
+                known.append(last)
+        if rate is not None and known and round(rate - sum(known) / len(known), 4) > 2:
+            found.setdefault((county, year, month), (at, rate, pytest.approx(sum(known) / len(known))))
+    return found
+
+
+def test_spike_alerts_in_any_order_of_arrival(spark, scratch_dir):
+    """Made-up releases: revisions, gaps, repeats, a month that isn't one."""
+    rng = random.Random(8)
+    start = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    rows = []
+    for county in "AB":
+        for k in range(40):
+            for _ in range(rng.choice((0, 1, 1, 2, 3))):
+                rate = rng.choice((None, 3.0, 4.0, 4.5, 8.0, 9.1))
+                rows.append((county, 2020 + k // 12, k % 12 + 1, rate, start + timedelta(days=30 * k + rng.randrange(400), seconds=len(rows))))
+    rows += rows[:9] + [("A", 2021, 13, 50.0, start)]
+    want = plain_alerts(rows)
+    assert want
+    for run in range(2):
+        rng.shuffle(rows)
+        for k in range(3):
+            part = [(c, y, m, rate, 1, 1, 1, at) for c, y, m, rate, at in rows[k::3]]
+            spark.createDataFrame(part, UNEMPLOYMENT_MONTHLY).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{run}/feed")
+            if k:  # the first time with two files, then once more with the third
+                got = jobs.unemployment_spike_alerts(spark, f"{scratch_dir}/{run}", f"{scratch_dir}/{run}/store", f"{scratch_dir}/{run}/ckpt", "feed", 1)
+        assert {(r["county_name"], r["year"], r["month"]): (r["released_at"].astimezone(timezone.utc), r["unemployment_rate"], r["baseline"])
+                for r in got.collect()} == want
