@@ -35,11 +35,15 @@ def _by_place(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those surely in none of the languages that ``lang`` names."""
+    """Drop documents without letters and those surely in none of the languages that ``lang`` names.
+
+    A text shorter than what the network reads at once is too short to be sure.
+    """
     network = language.fit(docs.select("doc_id", "text", "lang"), F.lit(True), others=True)
     if not network.languages:
         return docs
-    known = (F.col("lang_pred") != language.UNKNOWN) | F.col("score").between(0.01, LEAST_FOREIGN)
+    in_doubt = (F.col("score") > 0) & ((F.col("score") < LEAST_FOREIGN) | (F.length(TEXT) < language.WINDOW))
+    known = (F.col("lang_pred") != language.UNKNOWN) | in_doubt
     return _by_place(docs, lambda rows: language.predict(rows, network).filter(known))
 
 
