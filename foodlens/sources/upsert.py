@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foodlens.functions.current import latest_per_key
-from foodlens.session import checkpoint_root
 
 _VERSION = re.compile(r"^version=(\d+)$")
 _BUCKET = re.compile(r"^bucket=(\d+-of-(\d+))$")
@@ -83,7 +82,8 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, keys: list[st
     Per key the row with the greatest ``order`` value wins; rows that tie on
     keys and order must be copies. ``buckets`` is how many the store is cut
     into by its first merge; later ones keep that. Choose it so that a bucket
-    is worth rewriting for one changed row.
+    is worth rewriting for one changed row. The batch is read twice, so store
+    or checkpoint one that is costly to compute.
 
     ``made`` lists the versions that one run has written so far. The new one
     is added to it, and those listed that neither the current rows nor the
@@ -94,8 +94,6 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, keys: list[st
     places = _places(versions)
     total = int(_BUCKET.match(f"bucket={next(iter(places))}")[2]) if places else buckets
     bucket = F.concat(F.pmod(F.xxhash64(*keys), F.lit(total)), F.lit(f"-of-{total}"))
-    checkpoint_root(spark)
-    batch = batch.checkpoint()  # read twice, and a stream's batch may be costly
     touched = {r[0] for r in batch.select(bucket).distinct().collect()}
     version = max(versions, default=0) + bool(touched)
     if touched:

@@ -12,6 +12,7 @@ from foodlens.functions.current import MONTH_KEY
 from foodlens.functions.sql import CURRENT_PARTNERS_SQL
 from foodlens.operators.unemployment import spike_alerts
 from foodlens.plans.merges import UNEMPLOYMENT_RELEASE_MERGE_SQL
+from foodlens.session import checkpoint_root
 from foodlens.sources.schemas import PARTNER_ORGS, UNEMPLOYMENT_MONTHLY
 from foodlens.sources.upsert import is_folder, merge_batch, read_current
 
@@ -73,10 +74,11 @@ def _latest_struct(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
 def _run(changes: DataFrame, store: str, keys: list[str], order: str, checkpoint: str,
          columns: list[str]) -> None:
     spark = changes.sparkSession
+    checkpoint_root(spark)
     made: list[int] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, store, batch.select(*columns), keys, order, made)
+        merge_batch(spark, store, batch.select(*columns).checkpoint(), keys, order, made)
 
     query = (changes.writeStream.outputMode("update")
                     .foreachBatch(upsert)
