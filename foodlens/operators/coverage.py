@@ -22,10 +22,11 @@ def unreached_people(zips: DataFrame, locations: DataFrame, blocks: DataFrame, r
     risky = zip_risk(zips).where("risk_quartile = 1").select("zip_code")
     people = (blocks.where(is_located() & (F.col("population") > 0)).join(risky, "zip_code", "left_semi")
               .groupBy(*_PLACE).agg(F.sum("population").alias("people")).select("*", *cube(size)))
-    partners = with_cubes_around(locations.where(is_located()).select(*_PLACE).distinct().select("*", *cube(size)))
-    partners = partners.withColumnsRenamed(_THERE | {axis: f"to_{axis}" for axis in "xyz"})
+    partners = (locations.where(is_located()).select(*_PLACE).distinct().select("*", *cube(size))
+                .withColumnsRenamed(_THERE | {axis: f"to_{axis}" for axis in "xyz"}))
     near = distance_km("latitude", "longitude", "to_latitude", "to_longitude") <= reach_km
-    return people.join(partners, [*(F.col(a) == F.col(f"to_{a}") for a in "xyz"), near], "left_anti").drop(*"xyz")
+    reached = with_cubes_around(people).join(partners, [*(F.col(a) == F.col(f"to_{a}") for a in "xyz"), near], "left_semi")
+    return people.drop(*"xyz").join(reached.select(*_PLACE).distinct(), _PLACE, "left_anti")
 
 
 def partner_coverage_gaps(zips: DataFrame, locations: DataFrame, blocks: DataFrame, reach_km: float = 16.0) -> DataFrame:
