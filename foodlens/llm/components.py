@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,26 @@ def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
+def _with_least(links: DataFrame, parts: int) -> DataFrame:
+    """``a, b`` and the least ``b`` among all links of the same ``a``, as ``low``.
+
+    The links of one ``a`` are spread over ``parts`` parts, so none of them
+    meet in one task but the least ones of each part.
+    """
+    links = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(parts)))
+    some = links.groupBy("a", "part").agg(F.min("b").alias("low"))
+    low = some.groupBy("a").agg(F.min("low").alias("low"))
+    return links.join(some.select("a", "part").join(low, "a"), ["a", "part"]).select("a", "b", "low")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (columns a, b) that isn't its component's smallest.
 
     Alternates two steps until nothing changes: every node links its larger
     neighbours to its smallest one, then its smaller neighbours too. The
     number of rounds grows with the logarithm of the component size, not
-    with the length of its longest chain. Each round is checkpointed.
+    with the length of its longest chain. Each round is checkpointed. Of n
+    links, about the square root of n share a key, however many one node has.
     """
     checkpoint_root(edges.sparkSession)
 
@@ -38,12 +53,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     edges, state = frozen(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while state[0]:
+        parts = isqrt(state[0]) + 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges, now = frozen(smaller.unionByName(low.select("a", F.col("low").alias("b"))))
+        larger = _with_least(both, parts).filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        smaller = _with_least(larger, parts)
+        edges, now = frozen(smaller.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                            .unionByName(smaller.select("a", F.col("low").alias("b"))))
         if now == state:
             break
         state = now

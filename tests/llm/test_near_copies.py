@@ -1,9 +1,11 @@
+import random
 import re
 
 import numpy as np
 import xxhash
 
 from foodlens.llm import near_copies
+from foodlens.llm.components import connected_components
 from tests.llm.rows import SCHEMA, documents, frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,3 +78,18 @@ def test_rows_that_share_an_id_are_told_apart(spark):
 
 def test_empty_table(spark):
     assert near_copies.near_copy_groups(frame(spark, [], SCHEMA)).collect() == []
+
+
+def test_components_of_large_stars_and_chains(spark):
+    rng = random.Random(4)
+    links = [(0, k) for k in range(1, 400)] + [(k, k + 1) for k in range(1000, 1060)] + [(5000, k) for k in range(4000, 4300)]
+    links += [(rng.randrange(6000, 6200), rng.randrange(6000, 6200)) for _ in range(120)] + [(7, 7), (8, 0)]
+    root = {k: k for link in links for k in link}
+    while True:
+        low = [min(root[a], root[b]) for a, b in links]
+        if all(root[a] == root[b] for a, b in links):
+            break
+        for (a, b), r in zip(links, low):
+            root[a], root[b] = min(root[a], r), min(root[b], r)
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r["node"], r["root"]) for r in got) == sorted((k, r) for k, r in root.items() if k != r)
