@@ -37,6 +37,7 @@ class Rule:
 RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
          Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
 FEATURES = ("url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "dots", "hyphens", "suffix_share", "suffix_length")
+SUFFIXES = 10_000
 
 
 def with_parts(urls: DataFrame, url_col: str = "url") -> DataFrame:
@@ -55,7 +56,11 @@ def with_rule(urls: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def with_features(urls: DataFrame, url_col: str = "url") -> DataFrame:
-    """Add the lexical features. The suffix is the host's last label; its share is that among all rows."""
+    """Add the lexical features. The suffix is the host's last label; its share is that among all rows.
+
+    A share below ``1 / SUFFIXES`` counts as none. No more than ``SUFFIXES``
+    suffixes can have a larger one, so these few are sent to the rows.
+    """
     u = f"coalesce(`{url_col}`, '')"
     counted = f"transform(array_distinct(split({u}, '')), c -> length({u}) - length(replace({u}, c, '')))"
     count = lambda text, what: F.length(text) - F.length(F.replace(text, F.lit(what), F.lit("")))
@@ -63,8 +68,9 @@ def with_features(urls: DataFrame, url_col: str = "url") -> DataFrame:
     urls = urls.withColumn("suffix", F.substring_index("host", ".", -1))
     suffixes = urls.groupBy("suffix").count()
     total = suffixes.agg(F.sum("count").alias("total"))
-    suffixes = suffixes.join(F.broadcast(total)).select("suffix", (F.col("count") / F.col("total")).alias("suffix_share"))
-    return (urls.join(suffixes, "suffix")
+    usual = suffixes.join(F.broadcast(total)).filter(F.col("count") * SUFFIXES >= F.col("total"))
+    usual = usual.select("suffix", (F.col("count") / F.col("total")).alias("suffix_share"))
+    return (urls.join(F.broadcast(usual), "suffix", "left").withColumn("suffix_share", F.coalesce("suffix_share", F.lit(0.0)))
             .withColumn("url_length", F.length(whole)).withColumn("host_length", F.length("host")).withColumn("depth", count(F.col("path"), "/"))
             .withColumn("digit_ratio", F.length(F.regexp_replace(whole, "[^0-9]", "")) / F.greatest(F.length(whole), F.lit(1)))
             .withColumn("entropy", F.expr(f"aggregate({counted}, 0D, (sum, n) -> if(n > 0, sum - n / length({u}) * log2(n / length({u})), sum))"))
