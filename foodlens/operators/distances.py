@@ -78,7 +78,9 @@ def nearest_partners(zips: DataFrame, partners: DataFrame, locations: DataFrame,
     asked = (places.join(reach, "zip_code", "left")
              .withColumn("level", F.least(F.coalesce(F.col("level") + 1, top), top)).select("*", *cube(size)))
     asked = with_cubes_around(asked).withColumnsRenamed({"latitude": "zip_latitude", "longitude": "zip_longitude"})
-    near = (asked.join(in_cubes(found, "partner_id"), ["level", "x", "y", "z"])
+    # Partners go only into cubes of sizes that some ZIP asks for.
+    sizes = F.broadcast(asked.select("level").distinct())
+    near = (asked.join(in_cubes(found, "partner_id").join(sizes, "level", "left_semi"), ["level", "x", "y", "z"])
             .select("zip_code", "partner_id", distance_km("zip_latitude", "zip_longitude", "latitude", "longitude").alias("distance_km")))
     first = Window.partitionBy("zip_code").orderBy("distance_km", "partner_id")
     near = near.withColumn("position", F.row_number().over(first)).where(F.col("position") <= k)
