@@ -177,14 +177,10 @@ def search(docs: DataFrame, queries: Column, k: int = 10, block_terms: int = 4_0
     sample = None
     if step > 1:
         sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).repartition(total // step // shard_docs + 1).checkpoint()
-    blocks = asked.select("block").distinct().orderBy("block").collect()
-    parts = [_search_block(texts, sample, asked.filter(F.col("block") == r["block"]), mean, k) for r in blocks]
-    if not parts:
-        return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionAll(part)
-    return _ranked(found).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    found = docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
+    for row in asked.select("block").distinct().orderBy("block").collect():
+        found = found.unionByName(_search_block(texts, sample, asked.filter(F.col("block") == row["block"]), mean, k))
+    return found
 
 
 def _ranked(found: DataFrame) -> DataFrame:
@@ -193,19 +189,23 @@ def _ranked(found: DataFrame) -> DataFrame:
 
 
 def _search_block(texts: DataFrame, sample: DataFrame | None, asked: DataFrame, mean: float, k: int) -> DataFrame:
-    """The documents of every shard that may be among the best for one block of queries."""
+    """The best documents for one block of queries."""
     rows = asked.select("query_id", "terms.term", "terms.weight").orderBy("query_id").toArrow()
     queries = Queries(rows["query_id"].to_numpy(), np.array([len(x) for x in rows["term"]], np.int64),
                       rows["term"].combine_chunks().flatten().to_numpy(), rows["weight"].combine_chunks().flatten().to_numpy())
     if sample is not None:
-        reached = _ranked(_search_shards(sample, queries, mean, k)).filter(F.col("rank") == k).toArrow()
+        reached = _search_shards(sample, queries, mean, k).filter(F.col("rank") == k).toArrow()
         at = np.searchsorted(queries.ids, reached["query_id"].to_numpy())
         queries.least[at], queries.last[at] = reached["score"].to_numpy(), reached["doc_id"].to_numpy()
     return _search_shards(texts, queries, mean, k)
 
 
 def _search_shards(texts: DataFrame, queries: Queries, mean: float, k: int) -> DataFrame:
-    """Index every shard and ask it all queries."""
+    """Index every shard, ask it all queries and merge what the shards find.
+
+    The result is written down at once, so that the driver and the executors
+    hold the queries of one block only.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(queries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,4 +223,7 @@ def _search_shards(texts: DataFrame, queries: Queries, mean: float, k: int) -> D
                 shard = Shard(shared.value, batch["id"].to_numpy(), *map(np.concatenate, zip(*found)))
                 yield pa.RecordBatch.from_arrays([*map(pa.array, shard.search(k))], ["query_id", "doc_id", "score"])
 
-    return texts.select("id", "text").mapInArrow(run, "query_id long, doc_id long, score double")
+    found = _ranked(texts.select("id", "text").mapInArrow(run, "query_id long, doc_id long, score double"))
+    found = found.filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score").checkpoint()
+    shared.destroy()
+    return found
