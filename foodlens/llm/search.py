@@ -2,10 +2,11 @@
 
 Document counts, document frequencies and the mean length are those of the
 whole corpus, so the scores of all shards compare and the best of all shards
-are the best of the corpus. A shard scores all its documents for many queries
-at once: frequent terms by a product of matrices, the others by their postings.
-These sums are rounded, so every document that could be among the best within
-the rounding error is then scored again in full precision.
+are the best of the corpus. A shard keeps its documents in small blocks of like
+length, and each frequent term's largest score in every block. These maxima and
+the postings of rare terms bound what a document can reach; blocks in which no
+document can be among the best are skipped. The sums are rounded, so what could
+be among the best within the rounding error is scored again in full precision.
 
 A sample of the documents is searched first. The k-th result there is a score
 that the k best of the corpus reach as well, so a shard returns only what may
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ from foodlens.llm.text_arrays import find_words, ragged, slices, word_codes
 from foodlens.session import checkpoint_root
 
 K1, B = 1.2, 0.75
-# A multiplication in a matrix product costs about this share of adding one posting.
-_PRODUCT_COST = 0.002
+BLOCK = 8  # documents that share their maxima
+# A term is frequent if its postings, times its queries, are more than this share of all documents times all queries.
+_FREQUENT = 0.002
 _SCORES = 1 << 20  # scores held at a time
 _NO_ID = np.iinfo(np.int64).max
 
@@ -74,11 +77,13 @@ class Shard:
         n_terms = len(queries.vocabulary)
         self.sizes = np.bincount(term, minlength=n_terms)
         asked = np.bincount(queries.terms, minlength=n_terms)
-        frequent = self.sizes * asked > _PRODUCT_COST * len(ids) * len(queries.ids)
+        frequent = self.sizes * asked > _FREQUENT * len(ids) * len(queries.ids)
         self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        self.matrix = np.zeros((frequent.sum(), len(ids)), np.float32)
+        self.blocks = -(-len(ids) // BLOCK)
         inside = frequent[term]
-        self.matrix[self.column[term[inside]], doc[inside]] = score[inside]
+        self.matrix = np.zeros((frequent.sum(), self.blocks, BLOCK), np.float32)
+        self.matrix[self.column[term[inside]], doc[inside] // BLOCK, doc[inside] % BLOCK] = score[inside]
+        self.highest = self.matrix.max(axis=2)
         self.sizes[frequent] = 0
         rest = np.flatnonzero(~inside)
         rest = rest[np.argsort(term[rest], kind="stable")]
@@ -93,13 +98,15 @@ class Shard:
         asked = np.zeros(len(self.queries.vocabulary), bool)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for start in range(0, len(self.queries.ids), step):
-            for query, rough in enumerate(self._rough_scores(start, min(start + step, len(self.queries.ids))), start):
+            at, scores = self._rough_scores(start, min(start + step, len(self.queries.ids)), k)
+            for query, rough in enumerate(scores, start):
                 least, last = self.queries.least[query], self.queries.last[query]
-                docs = np.flatnonzero((rough > 0) & (rough >= least * (1 - self.slack)))
-                if len(docs) > k:
-                    docs = docs[rough[docs] >= np.partition(rough[docs], -k)[-k] * (1 - self.slack)]
-                if not len(docs):
+                near = np.flatnonzero((rough > 0) & (rough >= least * (1 - self.slack)))
+                if len(near) > k:
+                    near = near[rough[near] >= np.partition(rough[near], -k)[-k] * (1 - self.slack)]
+                if not len(near):
                     continue
+                docs = at[near]
                 terms = self.queries.terms[self.queries.begins[query]:self.queries.begins[query + 1]]
                 asked[terms] = True
                 total = self._scores(docs, asked)
@@ -111,8 +118,11 @@ class Shard:
         query, docs, total = map(np.concatenate, zip(*found))
         return query, docs, total
 
-    def _rough_scores(self, start: int, stop: int) -> np.ndarray:
-        """Rounded scores of all documents, a row for each query from ``start`` to ``stop - 1``."""
+    def _rough_scores(self, start: int, stop: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Documents that may be among the best for the queries from ``start`` to ``stop - 1``, and their rounded scores, a row for each query.
+
+        Blocks that can't hold one of the ``k`` best for any of these queries are skipped.
+        """
         begins = self.queries.begins[start:stop + 1]
         terms, row = self.queries.terms[begins[0]:begins[-1]], np.repeat(np.arange(stop - start), np.diff(begins))
         column = self.column[terms]
@@ -120,9 +130,19 @@ class Shard:
         chosen[row[column >= 0], column[column >= 0]] = 1
         sizes = self.sizes[terms]
         at = ragged(self.rest_begins[terms], sizes)
-        place = np.repeat(row * len(self.ids), sizes) + self.rest_doc[at]
-        rest = np.bincount(place, self.rest_score[at], (stop - start) * len(self.ids))
-        return chosen @ self.matrix + rest.reshape(stop - start, len(self.ids))
+        place = np.repeat(row * self.blocks * BLOCK, sizes) + self.rest_doc[at]
+        rare = np.bincount(place, self.rest_score[at], (stop - start) * self.blocks * BLOCK).reshape(stop - start, self.blocks, BLOCK)
+
+        most = np.maximum.reduce([rare[:, :, i] for i in range(BLOCK)])
+        least = self.queries.least[start:stop, None]
+        if self.blocks > k:
+            # Each of the k blocks with the highest single contribution of rare terms holds a document that reaches it.
+            least = np.maximum(least, np.partition(most, -k, axis=1)[:, -k, None])
+        bound = chosen @ self.highest + most
+        blocks = np.flatnonzero(((bound > 0) & (bound * (1 + self.slack) >= least * (1 - self.slack))).any(axis=0))
+        scores = chosen @ np.take(self.matrix, blocks, axis=1).reshape(len(self.matrix), len(blocks) * BLOCK)
+        scores += np.take(rare, blocks, axis=1).reshape(scores.shape)
+        return (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel(), scores
 
     def _scores(self, docs: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """Scores in full precision; terms are added in the same order in every shard, so equal texts score the same."""
@@ -211,6 +231,7 @@ def _search_shards(texts: DataFrame, queries: Queries, mean: float, k: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value.vocabulary, shared.value.weights
         for batch in batches:
+            batch = batch.take(pc.sort_indices(pc.binary_length(batch["text"])))
             found, first = [], 0
             for part in slices(batch, "text"):
                 text, term, times, lengths = term_counts(part["text"])
