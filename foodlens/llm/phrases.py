@@ -9,15 +9,15 @@ names of one level: about one phrase in four to six words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodlens.llm.text_arrays import BLOCK_BYTES, mix, text_bytes
+from foodlens.llm.text_arrays import mix, slices, text_bytes
 
 LEVELS = 3
 NAMES = 64
@@ -106,46 +106,76 @@ def edited(text: str, after: str) -> str:
     return text[:len(text) - quarter] + after[:quarter]
 
 
-def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _sort_keys(ids: pa.Array, hashes: pa.Array) -> np.ndarray:
+    """17 bytes for each row that sort like the id, nulls last, and then the hash."""
+    keys = np.zeros((len(ids), 17), np.uint8)
+    keys[:, 0] = ids.is_null().to_numpy(zero_copy_only=False)
+    for place, column in ((1, pc.fill_null(ids, 0)), (9, hashes)):
+        unsigned = column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ np.uint64(1 << 63)
+        keys[:, place:place + 8] = unsigned.astype(">u8").view(np.uint8).reshape(-1, 8)
+    return keys.view("S17").ravel()
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the one after it. Rows marked ``guest`` come last and are only compared with."""
+    names = ["id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+
+    def compared(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        pairs = [(a, b) for a, b in zip(rows, rows[1:]) if not a[3]]
+        if pairs:
+            changed = [edited(a[1], b[1]) for a, b in pairs]
+            new = fingerprints(changed)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([a[0] for a, _ in pairs], pa.int64()), pa.array([len(a[1]) for a, _ in pairs], pa.int64()), pa.array(changed, pa.string()),
+                pa.array([written(a[2]) for a, _ in pairs], pa.string()), pa.array(map(written, new), pa.string()),
+                pa.array([likeness(a[2], x) for (a, _), x in zip(pairs, new)], pa.float64()),
+                pa.array([likeness(a[2], b[2]) for a, b in pairs], pa.float64())], names)
+
+    first, rows = None, []
+    for batch in batches:
+        for part in slices(batch, "text"):
+            texts = part["text"].to_pylist()
+            rows = rows[-1:] + list(zip(part["id"].to_pylist(), texts, fingerprints(texts), part["guest"].to_pylist()))
+            first = first or rows[0]
+            yield from compared(rows)
+    if rows:
+        yield from compared([rows[-1], first])
+
+
+def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:
     """Fingerprint every text and its edited version, and compare both and the next document.
 
     The next document is that of the next larger id, and the first one after
-    the last. Null ids come last, equal ids are ordered by text; a null text is
-    empty. Returns the id, ``n_chars``, ``edited`` (the edited text),
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
-
-    The texts are shuffled once, into ranges of ids. The first document of
-    each range is also sent to the range before.
+    the last. Null ids come last, equal ids are ordered by a hash of the text;
+    a null text is empty. Returns the id, ``n_chars``, ``edited`` (the edited
+    text), ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
+    ``near_next``.
+
+    The texts are shuffled once, into ``ranges`` sorted ranges (by default as
+    many as the session has shuffle partitions). Tasks read them row by row, so
+    a range may be larger than memory. The first document of each range is
+    also sent to the range before; its id and hash are all that the driver
+    sees.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = int(total // block_bytes) + 1
-    cuts = docs.agg(F.percentile_approx("id", [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges)).first()[0] or []
-    inner = sorted({float(c) for c in cuts}) or [0.0]
-    split = Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol="id", outputCol="range")
-    docs = split.transform(docs).withColumn("range", F.coalesce("range", F.lit(float(len(inner) + 1))))
-    firsts = docs.groupBy("range").agg(F.min("id").alias("first_id")).orderBy("range").collect()
-    before = [(r["range"], r["first_id"], firsts[k - 1]["range"]) for k, r in enumerate(firsts)]
-    before = docs.sparkSession.createDataFrame(before, "range double, first_id long, range_before double")
-    guest = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("range") != F.col("range_before"))
-    places = F.when(guest, F.array("range", "range_before")).otherwise(F.array("range"))
-    dealt = docs.join(F.broadcast(before), "range").select("id", "text", "range", F.explode(places).alias("place"))
-
-    def compare(part: pa.Table) -> pa.Table:
-        order = part.append_column("guest", pa.array(part["range"].to_numpy() != part["place"].to_numpy())).sort_by(
-            [("guest", "ascending"), ("id", "ascending"), ("text", "ascending")])
-        guests = int(np.sum(order["guest"].to_numpy()))
-        own = order.num_rows - guests
-        texts = order["text"].to_pylist()[:own + min(guests, 1)]
-        if not guests:
-            texts.append(texts[0])
-        changed = [edited(a, b) for a, b in zip(texts, texts[1:])]
-        prints, new = fingerprints(texts), fingerprints(changed)
-        return pa.table([
-            order["id"][:own], pa.array([len(t) for t in texts[:own]], pa.int64()), pa.array(changed, pa.string()),
-            pa.array(map(written, prints[:own]), pa.string()), pa.array(map(written, new), pa.string()),
-            pa.array(map(likeness, prints[:own], new), pa.float64()), pa.array(map(likeness, prints[:own], prints[1:]), pa.float64())],
-            names=[id_col, "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    return dealt.groupBy("place").applyInArrow(compare, f"`{id_col}` long, n_chars long, edited string, fingerprint string, "
-                                               "edited_fingerprint string, near_edited double, near_next double")
+    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    firsts = (docs.select("id", "hash").repartitionByRange(ranges, F.asc_nulls_last("id"), "hash").groupBy(F.spark_partition_id())
+              .agg(F.min(F.struct(F.col("id").isNull(), "id", "hash")).alias("first")).select("first.id", "first.hash").collect())
+    starts = np.sort(_sort_keys(pa.array([r["id"] for r in firsts], pa.int64()), pa.array([r["hash"] for r in firsts], pa.int64())))
+
+    @F.arrow_udf("array<int>")
+    def places(ids: pa.Array, hashes: pa.Array) -> pa.Array:
+        keys = _sort_keys(ids, hashes)
+        own = np.searchsorted(starts, keys, "right") - 1
+        shared = (starts[own] == keys) & (len(starts) > 1)
+        ends = np.cumsum(1 + shared)
+        every = np.repeat(own, 1 + shared)
+        every[ends[shared] - 1] = (own[shared] - 1) % len(starts)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(every, pa.int32()))
+
+    dealt = (docs.withColumn("places", places("id", "hash")).select("id", "text", "hash", F.posexplode("places").alias("guest", "place"))
+             .withColumn("guest", F.col("guest") > 0).repartitionById(max(len(starts), 1), "place")
+             .sortWithinPartitions("guest", F.asc_nulls_last("id"), "hash", "text"))
+    return dealt.select("id", "text", "guest").mapInArrow(
+        _compare, "id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    ).withColumnRenamed("id", id_col)

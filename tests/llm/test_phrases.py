@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from foodlens.llm import phrases
 from tests.llm.rows import SCHEMA, documents, frame, sentence
@@ -27,10 +28,10 @@ def test_runs_and_short_texts():
     assert [p.tobytes() for p in phrases.fingerprints(texts[::-1])] == [p.tobytes() for p in prints][::-1]
 
 
-@pytest.mark.parametrize("block_bytes", [5_000, 1 << 23])
-def test_next_documents(spark, block_bytes):
+@pytest.mark.parametrize("ranges", [1, 2, 30])
+def test_next_documents(spark, ranges):
     rows = sorted(documents(9))
-    got = {r["doc_id"]: r for r in phrases.compare_with_next(frame(spark, rows), block_bytes=block_bytes).collect()}
+    got = {r["doc_id"]: r for r in phrases.compare_with_next(frame(spark, rows), ranges=ranges).collect()}
     assert len(got) == len(rows)
     for (doc_id, text, *_), (_, after, *_) in zip(rows, rows[1:] + rows[:1]):
         text, after, r = text or "", after or "", got[doc_id]
@@ -48,3 +49,12 @@ def test_one_row_null_ids_and_empty_table(spark):
     two = phrases.compare_with_next(frame(spark, [(None, "xxxx"), (4, "abcd"), (4, "abcd")], "doc_id long, text string")).collect()
     assert sorted((str(r["doc_id"]), r["edited"]) for r in two) == [("4", "abca"), ("4", "abcx"), ("None", "xxxa")]
     assert phrases.compare_with_next(frame(spark, [], SCHEMA)).collect() == []
+
+
+def test_many_rows_of_one_id_fill_several_ranges(spark):
+    rows = [(None if k % 3 else -7, f"text {k} of many") for k in range(300)] + [(2**62 + k, f"large {k}") for k in range(5)]
+    got = phrases.compare_with_next(frame(spark, rows, "doc_id long, text string"), ranges=8)
+    assert got.select(F.spark_partition_id()).distinct().count() == 8
+    rows_back = got.collect()
+    assert len(rows_back) == len(rows)
+    assert [r["edited"] for r in rows_back if r["doc_id"] == 2**62 + 3] == ["large l"]
