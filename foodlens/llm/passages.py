@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodlens.llm.text_arrays import (BLOCK_BYTES, Words, find_words, join_words, string_array,
+from foodlens.llm.text_arrays import (BLOCK_BYTES, Words, find_words, join_words, release_memory, string_array,
                                       window_codes, window_inside, word_codes)
 
 # For every difference d modulo the period, the cover holds two positions that lie d apart.
@@ -120,6 +120,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
         order = ["bucket", "block", "codes", "ids"]
         if not part.num_rows:
             return table([], **kinds).select(order)
+        release_memory()
         words = find_words(part[text_col])
         codes, ids = word_codes(words), _ids(part, id_col)
         at, anchors = _anchors(words, codes, window)
@@ -155,6 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     def remove(part: pa.Table, earlier: pa.Table) -> pa.Table:
         if not part.num_rows:
             return counted(part, [], [])
+        release_memory()
         words = find_words(part[text_col])
         ids = _ids(part, id_col)
         inside = np.flatnonzero(window_inside(words, window))

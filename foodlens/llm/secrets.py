@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foodlens.llm.text_arrays import slices
+
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
@@ -206,13 +208,14 @@ def scan(docs: DataFrame, text_col: str = "text", replace: bool = False) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch[text_col].to_pylist()
-            found = [find_secrets(x) for x in texts]
-            if replace:
-                clean = pa.array(map(redact, texts, found), pa.string())
-                batch = batch.set_column(batch.schema.get_field_index(text_col), text_col, clean)
-            spans = pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in x] for x in found], kind)
-            yield batch.select(kept).append_column("secrets", spans)
+            for part in slices(batch, text_col):
+                texts = part[text_col].to_pylist()
+                found = [find_secrets(x) for x in texts]
+                if replace:
+                    clean = pa.array(map(redact, texts, found), pa.string())
+                    part = part.set_column(part.schema.get_field_index(text_col), text_col, clean)
+                spans = pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in x] for x in found], kind)
+                yield part.select(kept).append_column("secrets", spans)
 
     schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.expr(
         "cast(array() as array<struct<kind: string, start: bigint, end: bigint>>)").alias("secrets")).schema

@@ -27,6 +27,12 @@ _BYTE_CODES[_SPACE] = 0
 _powers: dict[int, np.ndarray] = {}
 
 
+def release_memory() -> None:
+    """Give what Arrow, numpy and Python have freed back to the system; workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds at most ``max_bytes`` of text, or a single row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -36,7 +42,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = BLOCK_BYTES) ->
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield batch.slice(start, stop - start)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         start = stop
 
 
