@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from foodlens.operators.coverage import partner_coverage_gaps
+from foodlens.operators.coverage import partner_coverage_gaps, unclear_cubes, without_reach
 from foodlens.sources.schemas import CENSUS_BLOCKS, PARTNER_LOCATIONS, ZIP_INDICATORS
 from tests.test_distances import is_place, km
 
@@ -60,3 +60,17 @@ def test_equals_placing_one_by_one(spark, seed):
 def test_nobody_left_out(spark):
     frames, _, _ = feeds(spark, 3, 30)
     assert partner_coverage_gaps(*frames[:2], frames[2].limit(0)).collect() == []
+
+
+def test_crowds_are_compared_as_a_whole(spark):
+    """Two crowds whose members lie 15 to 17 km apart, and one at the partners' own place."""
+    rng = random.Random(5)
+    people = [(round(40 + rng.random() * 0.01, 4), round(-100 + rng.random() * 0.01, 4)) for _ in range(600)]
+    people += [(round(40.149 + rng.random() * 0.01, 4), round(-100 + rng.random() * 0.01, 4)) for _ in range(600)]
+    partners = [(round(40.149 + rng.random() * 0.01, 4), round(-100 + rng.random() * 0.01, 4)) for _ in range(600)]
+    here, there = (spark.createDataFrame(sorted(set(p)), "latitude double, longitude double") for p in (people, partners))
+    _, _, unclear, _ = unclear_cubes(here, there, 16.0)
+    assert sum(r["tests"] for r in unclear.collect()) <= here.count() + there.count()
+    want = {p for p in people if all(km(p, q) > 16 for q in partners)}
+    assert 0 < len(want) < 600
+    assert {tuple(r) for r in without_reach(here, there, 16.0).collect()} == want
