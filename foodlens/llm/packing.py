@@ -31,12 +31,39 @@ from foodlens.llm.text_arrays import ASCII_LOWER, BLOCK_BYTES, slices, string_ar
 from foodlens.llm.token_cache import TokenCache
 from foodlens.session import checkpoint_root
 
+# Words encoded as one text.
+_JOINED = 256
+# Every white-space byte as a space.
+_SPACES = np.arange(256, dtype=np.uint8)
+_SPACES[9:14] = 32
+
+
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> TokenCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    return TokenCache(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    special = next(iter(tokenizer.get_added_tokens_decoder().items()), None)
+
+    def ids_of(text: str) -> list[int]:
+        # A batch of one text keeps to one thread: Spark already runs a task on each core.
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words as one text, with a special token between them to tell their ids apart."""
+        if special is None or any("<|" in word for word in words):
+            found = [ids_of(word) for word in words]
+            return np.array([i for ids in found for i in ids], np.int64), np.array([len(ids) for ids in found])
+        between, token = special
+        ids = np.array(ids_of(f" {token.content} ".join(words)), np.int64)
+        cuts = np.flatnonzero(ids == between)
+        return np.delete(ids, cuts), np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
+
+    def encode_all(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = zip(*[encode(words[k:k + _JOINED]) for k in range(0, len(words), _JOINED)])
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    return TokenCache(encode_all)
 
 
 def token_ids(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +74,9 @@ def token_ids(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray
     """
     data, offsets = text_bytes(texts)
     # Special tokens such as <|endoftext|> are known in lower case only.
-    if b"<|" not in data.tobytes():
-        data = ASCII_LOWER[data]
-    words = pc.split_pattern_regex(string_array(data, offsets), r"[ \t\n\v\f\r]+")
+    data = (_SPACES if b"<|" in data.tobytes() else _SPACES[ASCII_LOWER])[data]
+    # Between two spaces lies an empty word, which has no ids.
+    words = pc.split_pattern(string_array(data, offsets), " ")
     flat = words.flatten()
     ids, lengths = _word_ids(definition)(flat)
     word_ends = np.append(0, np.cumsum(lengths))

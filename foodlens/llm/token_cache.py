@@ -19,9 +19,12 @@ _AT_ONCE = 4096
 
 
 class TokenCache:
-    """``encode`` turns a list of strings into a list of ids each; ``most`` bounds the strings remembered."""
+    """``encode`` turns a list of strings into a list of ids each, or into all ids and how many each string has.
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], most: int = 1_000_000):
+    ``most`` bounds the strings remembered.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]] | tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.forget()
 
@@ -32,13 +35,18 @@ class TokenCache:
 
     def _remember(self, new: list[str]) -> None:
         found = self.encode(new)
-        n, size = len(self.slots), [len(x) for x in found]
+        if isinstance(found, tuple):
+            ids, size = found
+        else:
+            size = [len(x) for x in found]
+            ids = np.fromiter((i for x in found for i in x), np.uint32, int(sum(size)))
+        n = len(self.slots)
         ends = np.cumsum(size) + self.ends[n]
         while n + len(new) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.ends[n]:ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, int(sum(size)))
+        self.ids[self.ends[n]:ends[-1]] = ids
         self.ends[n + 1:n + 1 + len(new)] = ends
         self.slots.update(zip(new, range(n, n + len(new))))
 

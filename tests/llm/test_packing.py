@@ -92,3 +92,30 @@ def test_ids_are_those_of_the_whole_text():
         ids, counts = packing.token_ids(pa.array(some), definition, 2)
         found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
         assert found == [x.ids + [2] for x in tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    """Far fewer texts than words reach the tokenizer, with the same ids."""
+    with open(PATH, encoding="utf-8") as file:
+        definition = file.read()
+    whole, seen = Tokenizer.from_file(PATH), []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    class Loader:
+        from_str = staticmethod(lambda text: Counting(Tokenizer.from_str(text)))
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Loader)
+    words = [f"{a}{b}{k}" for k in range(100) for a in ("é", "can't", "\u0301x") for b in ("", "--", "語")]
+    ids, lengths = packing._word_ids.__wrapped__(definition)(pa.array([*words, ""]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [whole.encode(w, add_special_tokens=False).ids for w in [*words, ""]]
+    assert len(seen) < len(words) / 50
