@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 
 from foodlens.sources.schemas import INPUT_SCHEMAS
 
@@ -26,6 +28,9 @@ BOUNDED_COLUMNS = (("geographic_reach_score", 0.0, 1.0), ("food_desert_score", 1
 # Validation reasons in the order they are tried; the first failing one is kept.
 REASONS = ("null_key", "bad_zip", "bad_month", "rate_out_of_range", "bad_value", "valid")
 
+# Rows whose values one task counts when a table is profiled.
+_ROWS_A_TASK = 100_000
+
 # Which column of each table names a county.
 COUNTY_COLUMNS = {
     "food_access": "county_name",
@@ -40,31 +45,53 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _comparable(df: DataFrame) -> list[Column]:
+    """Every column as text or a whole number that is equal where the values are."""
+    def column(name: str, kind: DataType) -> Column:
+        c = F.col(f"`{name}`")
+        if isinstance(kind, (StringType, LongType)):
+            return c
+        if isinstance(kind, TimestampType):
+            return F.unix_micros(c)
+        # Adding zero makes -0.0 and 0.0 the same text.
+        return (c + F.lit(0.0) if isinstance(kind, DoubleType) else c).cast("string")
+    return [column(f.name, f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)]
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct values of every column, plus distinct whole rows.
 
-    All columns are counted in one aggregation. Spark plans the per-column
-    distinct counts as one expanded aggregation that keeps each value in its
-    own type and collapses repeated values before the shuffle.
+    Values and whole rows are spread over as many tasks as the number of rows
+    asks for, so that what one task holds stays the same when tables grow.
     """
+    def values_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each column's different values in a batch of rows, and how often they occur."""
+        for batch in batches:
+            for i, column in enumerate(batch.columns):
+                values, n = column.value_counts().flatten()
+                nothing = pa.nulls(len(values))
+                number, text = (values, nothing) if pa.types.is_integer(values.type) else (nothing, values)
+                yield pa.RecordBatch.from_arrays([pa.array([i] * len(values), pa.int32()), number.cast(pa.int64()), text.cast(pa.string()), n],
+                                                 ["column", "number", "text", "n"])
+
     cols = df.columns
-    stats = df.agg(F.count(F.lit(1)).alias("_rows"),
-                   *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-                   *[F.countDistinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)])
-    per_column = stats.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                 (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-                 F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(cols)])))
-    whole = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_values"))
-               .select(F.lit("*").alias("column_name"), F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
-                       F.lit(0).cast("long").alias("nulls"), "distinct_values"))
+    rows = df.count()
+    parts = rows // _ROWS_A_TASK + 1
+    plain = df.select(*_comparable(df))
+    value = ["column", "number", "text"]
+    values = (plain.mapInArrow(values_of_batches, "column int, number long, text string, n long")
+              .repartition(parts * (len(cols) // 4 + 1), *value).groupBy(*value).agg(F.sum("n").alias("n")))
+    missing = F.col("number").isNull() & F.col("text").isNull()
+    found = values.groupBy("column").agg(F.sum(F.when(missing, F.col("n"))).alias("nulls"), F.count_if(~missing).alias("distinct_values"))
+    names = df.sparkSession.range(len(cols), numPartitions=1).select(F.col("id").cast("int").alias("column"))
+    per_column = names.join(found, "column", "left").select(
+        F.get(F.array(*[F.lit(c) for c in cols]), F.col("column")).alias("column_name"), "nulls", "distinct_values")
+    whole = (plain.repartition(parts, *plain.columns).groupBy(*plain.columns).agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count(F.lit(1)).alias("distinct_values"))
+             .select(F.lit("*").alias("column_name"), F.lit(0).cast("long").alias("nulls"), "distinct_values"))
     return (per_column.unionByName(whole)
-            .select(F.lit(name).alias("table_name"), "column_name",
-                    F.col("rows").cast("long").alias("rows"),
-                    F.col("nulls").cast("long").alias("nulls"),
-                    F.col("distinct_values").cast("long").alias("distinct_values")))
+            .select(F.lit(name).alias("table_name"), "column_name", F.lit(rows).cast("long").alias("rows"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("nulls", "distinct_values")]))
 
 
 def input_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -27,6 +27,20 @@ def test_input_profile(spark, copy):
     assert got == want
 
 
+def test_profile_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    """No task counts more than its share of the rows, whatever the number of shuffle partitions."""
+    monkeypatch.setattr(quality, "_ROWS_A_TASK", 100)
+    rows = [(k, k % 7 / 2 if k % 5 else None, f"name {k % 900}") for k in range(2000)] + [(0, -0.0, None), (0, 0.0, None), (0, float("nan"), None)]
+    profile = quality.profile_table("t", spark.createDataFrame(rows, "a long, b double, c string"))
+    assert {(r.column_name, r.rows, r.nulls, r.distinct_values) for r in profile.collect()} == {
+        ("a", 2003, 0, 2000), ("b", 2003, 400, 8), ("c", 2003, 3, 900), ("*", 2003, 0, 2002)}
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    sizes = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert sizes and min(sizes) == 21
+    # Nothing but counts is shuffled otherwise.
+    assert not re.search(r"hashpartitioning\([^)]*(text|c0)#[^)]*\), ENSURE_REQUIREMENTS", plan)
+
+
 def _reason(table, row):
     keys = ["county_name", "year", "month", "released_at", "zip_code", "partner_id", "partner_name",
             "submitted_at"]
